@@ -144,3 +144,14 @@ def compact(spark: SparkSession, name: str, versions_dir: str,
     df = spark.table(name)
     files = max(1, -(-table_bytes(df) // target_file_bytes))
     return replace_rows(spark, name, df, versions_dir, files=files)
+
+
+def register_partitioned_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
+                               partition_col: str) -> DataFrame:
+    """Like :func:`register_table`, for a folder partitioned by ``partition_col`` (``col=value`` sub-folders)."""
+    cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}) USING parquet "
+        f"PARTITIONED BY ({_quote(partition_col)}) LOCATION {_sql_str(path)}"
+    )
+    return spark.table(name)

@@ -196,3 +196,29 @@ def report_lines(totals: DataFrame, by_type: DataFrame) -> DataFrame:
         ).alias("line"),
     )
     return total_lines.unionByName(type_lines)
+
+
+def fill_window_totals(
+    spark: SparkSession, totals: DataFrame, specs: Sequence[WindowSpec] = REPORT_SPECS
+) -> DataFrame:
+    """``spec, window_end_s, n`` with a 0 row for every empty window between a spec's first and last.
+
+    ``totals`` holds the non-empty windows. The bounds are one row per spec,
+    brought to the driver to size a distributed ``spark.range`` grid.
+    """
+    by_name = {s.name: s for s in specs}
+    bounds = totals.groupBy("spec").agg(F.min("window_end_s").alias("lo"), F.max("window_end_s").alias("hi"))
+    grids = []
+    for row in bounds.collect():
+        s = by_name[row["spec"]]
+        grids.append(
+            spark.range(row["lo"] // s.slide, row["hi"] // s.slide + 1).select(
+                F.lit(s.name).alias("spec"),
+                (F.col("id") * F.lit(s.slide)).alias("window_end_s"),
+                F.lit(0).cast("long").alias("n"),
+            )
+        )
+    out = totals.select("spec", "window_end_s", F.col("n").cast("long").alias("n"))
+    for g in grids:
+        out = out.unionByName(g)
+    return out.groupBy("spec", "window_end_s").agg(F.sum("n").cast("long").alias("n"))

@@ -9,10 +9,19 @@ parsing each copy gives the same answer.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddy.functions.json import field_text, parse_messages, reject_reason
+from eddy.functions.json import (
+    JSON_OPTIONS,
+    accepted_message,
+    field_text,
+    parse_messages,
+    reject_reason,
+    utf8_text,
+)
 from eddy.functions.text import bucket, bucket_start, epoch_seconds
 from eddy.operators import windows as W
 from eddy.session import materialize
@@ -206,18 +215,24 @@ def micro_batch_assign(spark: SparkSession, root: str, interval: int = 5) -> Dat
 
 
 def approx_distinct_orders_per_minute(
-    spark: SparkSession, root: str, rsd: float = 0.01
+    spark: SparkSession, root: str, rsd: float | None = None
 ) -> DataFrame:
-    """Estimated distinct order ids among topic-a messages per one-minute window.
-
-    HyperLogLog++ sketches are merged map-side; repeated records cannot
-    change a distinct count, so no de-duplication is needed.
+    """Distinct order ids among topic-a messages per one-minute window.
+
+    By default the count is exact: Spark de-duplicates (window, order id)
+    pairs map-side and shuffles only the distinct pairs, which meets any
+    stated error bound, also for windows with a handful of orders where a
+    sketch's error is largest in relative terms. With ``rsd`` set, a
+    HyperLogLog++ sketch of that relative standard deviation is used
+    instead. Repeated records cannot change a distinct count, so no
+    de-duplication of records is needed either way.
     """
     parsed = parse_messages(landed_messages(spark, root), text_fields=("topic", "orderId"), int_fields=())
     topic_a = parsed.where(topic_matches(F.col("topic"), "a"))
     minute = (bucket("timestamp", 60) + 1) * 60
+    distinct = F.count_distinct("orderId") if rsd is None else F.approx_count_distinct("orderId", rsd)
     return topic_a.groupBy(minute.alias("window_end_s")).agg(
-        F.approx_count_distinct("orderId", rsd).cast("double").alias("approx_orders")
+        distinct.cast("double").alias("approx_orders")
     )
 
 
@@ -254,3 +269,43 @@ def approx_window_count_quantiles(
     target = F.greatest(F.lit(1), F.ceil(F.col("q") * F.col("m")))
     picked = ranked.where(F.col("upto") >= target)
     return picked.groupBy("q").agg(F.min("n").cast("long").alias("value"))
+
+
+def _as_struct_ddl(variant_schema: str) -> str:
+    """A VARIANT schema (``OBJECT<...>``) as a Spark DDL type; VARIANT leaves become STRING."""
+    ddl = re.sub(r"\bOBJECT<", "STRUCT<", variant_schema)
+    return re.sub(r"\bVARIANT\b", "STRING", ddl)
+
+
+def json_infer_schema(spark: SparkSession, root: str) -> DataFrame:
+    """A table of all accepted messages with columns inferred from the messages themselves.
+
+    Every accepted message is parsed into a VARIANT and the schemas are merged
+    by ``schema_of_variant_agg``, a distributed aggregation; only the merged
+    schema (one string) reaches the driver. Fields whose type differs between
+    messages become text. The messages are then read with that schema.
+    """
+    msgs = landed_messages(spark, root).where(accepted_message("value"))
+    text = utf8_text("value")
+    merged = msgs.select(F.from_json(text, "variant", JSON_OPTIONS).alias("v")).agg(
+        F.schema_of_variant_agg("v")
+    ).first()[0]
+    schema = _as_struct_ddl(merged) if merged and merged.startswith("OBJECT<") else "STRUCT<>"
+    parsed = msgs.select(*SRC_ID, F.from_json(text, schema, JSON_OPTIONS).alias("_j"))
+    return parsed.select(*SRC_ID, "_j.*").dropDuplicates(SRC_ID)
+
+
+# Reference SQL (DuckDB dialect) for the order-message queries that do not parse JSON.
+
+# Each landed record once.
+DISTINCT_RECORDS_SQL = """
+SELECT DISTINCT ON (topic, partition, "offset") key, value, topic, partition, "offset", "timestamp", timestampType
+FROM order_msgs
+"""
+
+# The 5-second micro-batch of every record.
+MICRO_BATCHES_SQL = """
+SELECT DISTINCT topic AS src_topic, partition AS src_partition, "offset" AS src_offset,
+       epoch_us("timestamp") // 5000000 AS batch_id, to_timestamp((epoch_us("timestamp") // 5000000) * 5) AS batch_time
+FROM order_msgs
+"""

@@ -69,21 +69,74 @@ def restart_word_counts(spark: SparkSession, root: str) -> DataFrame:
     return Wd.word_counts(Wd.split_words(Wd.with_batch(decode_values(pending))))
 
 
-def approx_distinct_words_per_batch(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct words per 5-second batch of Kafka text lines.
-
-    A repeated record adds no new word, so the HyperLogLog sketch can read
-    the landed rows directly, without the de-duplication shuffle.
+def approx_distinct_words_per_batch(
+    spark: SparkSession, root: str, rsd: float | None = None
+) -> DataFrame:
+    """Distinct words per 5-second batch of Kafka text lines.
+
+    Exact by default (distinct (batch, word) pairs are combined map-side,
+    then counted), which meets any relative error bound; with ``rsd`` set a
+    HyperLogLog++ sketch is used instead. A repeated record adds no new word,
+    so the landed rows are read directly, without the de-duplication shuffle.
     """
     recs = landed_records(spark, root, LINE_MSGS).where(F.col("value").isNotNull())
     lines = Wd.with_batch(recs.select(decode_utf8("value").alias("value"), F.col("timestamp").alias("ts")))
     words = lines.select("batch_id", F.explode(tokens("value")).alias("name"))
-    return words.groupBy("batch_id").agg(
-        F.approx_count_distinct("name", rsd).cast("double").alias("approx_distinct")
-    )
+    distinct = F.count_distinct("name") if rsd is None else F.approx_count_distinct("name", rsd)
+    return words.groupBy("batch_id").agg(distinct.cast("double").alias("approx_distinct"))
 
 
 def approx_heavy_words(spark: SparkSession, root: str, phi: float = 0.01) -> DataFrame:
     """Words making up at least ``phi`` of all tokens of the Kafka text lines, with counts."""
     words = Wd.split_words(kafka_lines(spark, root, topics=None))
     return Wd.heavy_hitters(words, phi)
+
+
+def kafka_value_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Each Kafka text record's value decoded as UTF-8 and its time; the key is dropped."""
+    recs = landed_records(spark, root, LINE_MSGS).select(*RECORD_ID, "value", "timestamp")
+    return decode_values(distinct_records(recs))
+
+
+# Reference SQL (DuckDB dialect) for the queries over received lines.
+
+# Tokens of each received line with its 5-second batch.
+_SOCKET_TOKENS = """
+WITH lines AS (SELECT value, epoch_us(ts) // 5000000 AS batch_id FROM socket_lines),
+tokens AS (
+  SELECT batch_id, unnest(CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                               ELSE string_split(rtrim(value, ' '), ' ') END) AS name
+  FROM lines)
+"""
+
+SOCKET_TOKENS_SQL = _SOCKET_TOKENS + "SELECT batch_id, name FROM tokens"
+
+# Occurrences of each name per batch.
+SOCKET_WORD_COUNTS_SQL = _SOCKET_TOKENS + """
+SELECT batch_id, to_timestamp(batch_id * 5) AS batch_time, name, CAST(COUNT(*) AS BIGINT) AS "count"
+FROM tokens GROUP BY batch_id, name
+"""
+
+# Lines, tokens, distinct names and empty tokens per batch.
+BATCH_SUMMARY_SQL = _SOCKET_TOKENS + """,
+line_counts AS (SELECT batch_id, COUNT(*) AS n FROM lines GROUP BY batch_id),
+token_stats AS (
+  SELECT batch_id, COUNT(name) AS tokens, COUNT(DISTINCT name) AS distinct_names,
+         COUNT(*) FILTER (WHERE name = '') AS empty_tokens
+  FROM tokens GROUP BY batch_id)
+SELECT l.batch_id, CAST(l.n AS BIGINT) AS lines, CAST(coalesce(t.tokens, 0) AS BIGINT) AS tokens,
+       CAST(coalesce(t.distinct_names, 0) AS BIGINT) AS distinct_names,
+       CAST(coalesce(t.empty_tokens, 0) AS BIGINT) AS empty_tokens
+FROM line_counts l LEFT JOIN token_stats t USING (batch_id)
+"""
+
+# Each word's count per batch and its running total.
+RUNNING_TOTALS_SQL = _SOCKET_TOKENS + """,
+counts AS (SELECT batch_id, name, COUNT(*) AS c FROM tokens GROUP BY batch_id, name)
+SELECT batch_id, name, CAST(c AS BIGINT) AS "count",
+       CAST(SUM(c) OVER (PARTITION BY name ORDER BY batch_id) AS BIGINT) AS running_total
+FROM counts
+"""
+
+# Every received line as it arrived.
+RECEIVED_LINES_SQL = "SELECT value, ts FROM socket_lines"

@@ -7,18 +7,25 @@ sub-folder there, so runs never overwrite each other.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when none is set."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    Taken from ``spark.checkpoint.dir``. In local mode, where driver and
+    executors share one machine, a session without the setting gets a new
+    folder of its own; on a cluster the setting is required.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for checkpoints")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for checkpoints")
+        base = tempfile.mkdtemp(prefix="eddy-")
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
