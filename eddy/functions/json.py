@@ -64,17 +64,40 @@ def _fields_schema(text_fields: Iterable[str], int_fields: Iterable[str]) -> T.S
     return T.StructType(fields)
 
 
-def json_object(text: Column | str, schema: T.StructType) -> Column:
-    """Parse ``text`` leniently; a struct of ``schema`` when it is exactly one object, else null."""
-    text = _col(text)
+def _wrapped(text: Column, schema: T.StructType) -> tuple[Column, Column]:
+    """(array-wrapped parse, closing check) of ``text``; see the module notes."""
     arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
-    one = F.when(F.size(arr) == 1, F.get(arr, 0))
     closed = F.when(F.instr(text, "]") == 0, F.lit(True)).otherwise(
         F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _GUARD, JSON_OPTIONS)
         .getField("v")
         .isNotNull()
     )
-    return F.when(closed, one)
+    return arr, closed
+
+
+def json_object(text: Column | str, schema: T.StructType) -> Column:
+    """Parse ``text`` leniently; a struct of ``schema`` when it is exactly one object, else null.
+
+    As a plain expression this may be evaluated once per use; prefer
+    :func:`with_json_object`, which parses each row exactly once.
+    """
+    arr, closed = _wrapped(_col(text), schema)
+    return F.when(closed & (F.size(arr) == 1), F.get(arr, 0))
+
+
+def with_json_object(df: DataFrame, text: Column, schema: T.StructType, name: str) -> DataFrame:
+    """Add column ``name``: the parsed object of ``text`` (null unless exactly one object).
+
+    The parse runs inside a generator (``inline`` of a one-element array), so
+    its result is a new attribute: the optimizer cannot copy the parse into
+    each filter or projection that reads a field, and every row is parsed
+    once however many fields are used. Unused fields are pruned from the
+    JSON schema by Spark's JSON expression optimization.
+    """
+    arr, closed = _wrapped(text, schema)
+    parsed = df.select("*", F.inline(F.array(F.struct(arr.alias("_arr"), closed.alias("_closed")))))
+    obj = F.when(F.col("_closed") & (F.size("_arr") == 1), F.get(F.col("_arr"), 0))
+    return parsed.withColumn(name, obj).drop("_arr", "_closed")
 
 
 def bigint_or_null(variant: Column) -> Column:
@@ -99,7 +122,7 @@ def parse_messages(
     """
     text_fields, int_fields = list(text_fields), list(int_fields)
     schema = _fields_schema(text_fields, int_fields)
-    parsed = df.withColumn("_msg", json_object(utf8_text(value), schema))
+    parsed = with_json_object(df, utf8_text(value), schema, "_msg")
     cols = [bigint_or_null(F.col("_msg").getField(n)).alias(n) for n in int_fields]
     cols += [F.col("_msg").getField(n).alias(n) for n in text_fields]
     out = parsed.select("*", *cols, F.col("_msg").isNotNull().alias("accepted"))

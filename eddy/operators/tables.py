@@ -11,7 +11,7 @@ place for the caller to remove once no reader needs them.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +82,7 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def new_version_dir(base: str) -> str:
-    return f"{base.rstrip('/')}/v-{datetime.utcnow():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{base.rstrip('/')}/v-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def replace_rows(spark: SparkSession, name: str, rows: DataFrame, versions_dir: str,

@@ -70,7 +70,7 @@ def parsed_messages(spark: SparkSession, root: str) -> DataFrame:
         "orderId",
         "messageType",
     )
-    return parsed.dropDuplicates(SRC_ID)
+    return parsed.distinct()
 
 
 def json_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +82,7 @@ def json_reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every record that is not an accepted message, with its bytes and the reason."""
     raw = landed_records(spark, root, ORDER_MSGS)
     reasons = raw.select(*_src_ids(), F.col("value").alias("raw"), reject_reason("value").alias("reason"))
-    return reasons.where(F.col("reason").isNotNull()).dropDuplicates(SRC_ID)
+    return reasons.where(F.col("reason").isNotNull()).distinct()
 
 
 def json_extract_string(spark: SparkSession, root: str, field: str = "messageType") -> DataFrame:
@@ -92,7 +92,7 @@ def json_extract_string(spark: SparkSession, root: str, field: str = "messageTyp
     return (
         got.where(F.col("_f").isNotNull())
         .select(*SRC_ID, F.col("_f.v").alias("value"))
-        .dropDuplicates(SRC_ID)
+        .distinct()
     )
 
 
@@ -107,7 +107,7 @@ def filter_topic_ignore_case(spark: SparkSession, root: str, wanted: str = "a")
     return (
         parsed.where(topic_matches(F.col("topic"), wanted))
         .select(*SRC_ID, "topic")
-        .dropDuplicates(SRC_ID)
+        .distinct()
     )
 
 
@@ -117,13 +117,15 @@ def topic_messages(
     """Distinct accepted messages of one JSON topic: ``src ids, timestamp, sec, *fields``.
 
     The filter runs on each landed row before the de-duplication, so only
-    matching records, reduced to a few columns, reach the shuffle.
+    matching records, reduced to a few columns, reach the shuffle. Copies of
+    a record are identical, so ``distinct`` over these columns keeps one row
+    per record with a hash aggregation.
     """
     parsed = parse_messages(landed_messages(spark, root), text_fields=("topic", *fields), int_fields=())
     return (
         parsed.where(topic_matches(F.col("topic"), wanted))
         .select(*SRC_ID, "timestamp", *fields)
-        .dropDuplicates(SRC_ID)
+        .distinct()
         .withColumn("sec", epoch_seconds("timestamp"))
     )
 
@@ -208,7 +210,7 @@ def micro_batch_assign(spark: SparkSession, root: str, interval: int = 5) -> Dat
     """The micro-batch of every record: ``floor(epoch seconds / interval)`` and its start."""
     recs = landed_records(spark, root, ORDER_MSGS).select(*RECORD_ID, "timestamp")
     return (
-        recs.dropDuplicates(RECORD_ID)
+        recs.distinct()
         .select(*_src_ids(), bucket("timestamp", interval).alias("batch_id"))
         .withColumn("batch_time", bucket_start(F.col("batch_id"), interval))
     )
@@ -285,14 +287,14 @@ def json_infer_schema(spark: SparkSession, root: str) -> DataFrame:
     schema (one string) reaches the driver. Fields whose type differs between
     messages become text. The messages are then read with that schema.
     """
-    msgs = landed_messages(spark, root).where(accepted_message("value"))
+    msgs = landed_messages(spark, root).select(*SRC_ID, "value").distinct().where(accepted_message("value"))
     text = utf8_text("value")
     merged = msgs.select(F.from_json(text, "variant", JSON_OPTIONS).alias("v")).agg(
         F.schema_of_variant_agg("v")
     ).first()[0]
     schema = _as_struct_ddl(merged) if merged and merged.startswith("OBJECT<") else "STRUCT<>"
     parsed = msgs.select(*SRC_ID, F.from_json(text, schema, JSON_OPTIONS).alias("_j"))
-    return parsed.select(*SRC_ID, "_j.*").dropDuplicates(SRC_ID)
+    return parsed.select(*SRC_ID, "_j.*")
 
 
 # Reference SQL (DuckDB dialect) for the order-message queries that do not parse JSON.

@@ -74,8 +74,26 @@ def subscribe(
 
 
 def landed_records(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of a landed copy of Kafka topics, stored as table ``name``."""
-    return read_table(spark, root, name).select(*KAFKA_COLUMNS)
+    """Batch read of a landed copy of Kafka topics, stored as table ``name``.
+
+    See :func:`spread` for inputs stored in too few files to keep every core busy.
+    """
+    return spread(read_table(spark, root, name).select(*KAFKA_COLUMNS))
+
+
+def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Hash-partition records by id when the scan yields fewer tasks than the cluster has cores.
+
+    A landed table stored as one small file is scanned by one task, which
+    would then parse every message alone. Spreading by record id costs one
+    shuffle, which the later de-duplication by record id reuses instead of
+    shuffling again. Large inputs already scan in many tasks and are left as
+    they are, so their parse runs map-side before any shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * 2, *(keys or RECORD_ID))
 
 
 def stream_landed_records(
@@ -98,13 +116,14 @@ def select_topics(df: DataFrame, topics: str | Iterable[str] | None) -> DataFram
     return df if names is None else df.where(F.col("topic").isin(names))
 
 
-def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
+def distinct_records(df: DataFrame) -> DataFrame:
     """One row per Kafka record; whole repeats from an at-least-once landing collapse.
 
-    Only the record id is hashed for the shuffle, and the copies are
-    identical, so whatever row survives is the record.
+    Rows equal in ``(topic, partition, offset)`` are copies of one record and
+    equal in every column, so de-duplicating on all columns keeps the same
+    rows while letting Spark use a hash aggregation with map-side combining.
     """
-    return df.dropDuplicates(id_cols or RECORD_ID)
+    return df.distinct()
 
 
 def decode_values(df: DataFrame) -> DataFrame:
