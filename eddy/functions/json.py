@@ -159,6 +159,21 @@ def _single_value(text: Column) -> Column:
     return F.coalesce((F.size(arr) == 1) & closed, F.lit(False))
 
 
+def with_columns_once(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add expensive columns computed exactly once per row.
+
+    The expressions are evaluated inside a generator, so later filters and
+    projections read the stored result instead of re-evaluating a copy.
+    """
+    packed = F.struct(*[e.alias(n) for n, e in exprs.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
+def with_reject_reason(df: DataFrame, value: str = "value", name: str = "reason") -> DataFrame:
+    """Add ``name``: why each row's ``value`` is rejected, null when accepted (computed once)."""
+    return with_columns_once(df, **{name: reject_reason(value)})
+
+
 def reject_reason(value: Column | str) -> Column:
     """Why a message is not accepted: null, not_utf8, empty, not_object or malformed.
 

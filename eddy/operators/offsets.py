@@ -21,7 +21,11 @@ PARTITION = ["topic", "partition"]
 
 
 def _blocked(df: DataFrame, block: int) -> DataFrame:
-    return df.withColumn("_blk", floor_div(F.col("offset"), block))
+    # The not-null filter is stated once here, so every branch built on the
+    # result has the same plan and Spark computes the shared input once.
+    return df.withColumn("_blk", floor_div(F.col("offset"), block)).where(
+        F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("_blk").isNotNull()
+    )
 
 
 def offset_gaps(ids: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
@@ -162,11 +166,14 @@ def hot_keys(recs: DataFrame, k: int = 10) -> DataFrame:
     """
     per_key = recs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     totals = per_key.groupBy("topic").agg(F.sum("records").alias("_all"))
-    w = Window.partitionBy("topic").orderBy(F.desc("records"), F.asc("key"))
+    # The null key ranks after every real key and is dropped after ranking,
+    # so both branches read the same per-key counts.
+    w = Window.partitionBy("topic").orderBy(
+        F.col("key").isNull().asc(), F.desc("records"), F.asc("key")
+    )
     top = (
-        per_key.where(F.col("key").isNotNull())
-        .withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
+        per_key.withColumn("rank", F.row_number().over(w))
+        .where((F.col("rank") <= k) & F.col("key").isNotNull())
     )
     return top.join(totals, "topic").select(
         "topic",

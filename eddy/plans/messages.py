@@ -19,8 +19,8 @@ from eddy.functions.json import (
     accepted_message,
     field_text,
     parse_messages,
-    reject_reason,
     utf8_text,
+    with_reject_reason,
 )
 from eddy.functions.text import bucket, bucket_start, epoch_seconds
 from eddy.operators import windows as W
@@ -80,8 +80,8 @@ def json_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def json_reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every record that is not an accepted message, with its bytes and the reason."""
-    raw = landed_records(spark, root, ORDER_MSGS)
-    reasons = raw.select(*_src_ids(), F.col("value").alias("raw"), reject_reason("value").alias("reason"))
+    raw = landed_records(spark, root, ORDER_MSGS).select(*_src_ids(), "value")
+    reasons = with_reject_reason(raw).select(*SRC_ID, F.col("value").alias("raw"), "reason")
     return reasons.where(F.col("reason").isNotNull()).distinct()
 
 

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from eddy.functions.json import parse_messages, reject_reason
+from eddy.functions.json import parse_messages, with_reject_reason
 from eddy.functions.text import bucket, decode_utf8, epoch_seconds
 from eddy.operators import tables as Tb
 from eddy.operators import windows as W
 from eddy.operators import words as Wd
+from eddy.sources.kafka import spread
 from eddy.streaming.sinks import EpochTable, append_files_once, summed
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -214,6 +215,19 @@ def topic_a(records: DataFrame, wanted: str = "a", fields: tuple[str, ...] = ("m
     )
 
 
+def quarantined(records: DataFrame) -> DataFrame:
+    """Records whose value is not an accepted message, with Kafka ids, bytes and reason."""
+    ids = records.select(
+        F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
+        F.col("offset").alias("src_offset"), "value",
+    )
+    return (
+        with_reject_reason(ids)
+        .where(F.col("reason").isNotNull())
+        .select("src_topic", "src_partition", "src_offset", F.col("value").alias("raw"), "reason")
+    )
+
+
 def window_counts_table(path: str, view: str | None) -> EpochTable:
     return EpochTable(path, view, summed(["spec", "kind", "window_end_s", "messageType"], ["n"]))
 
@@ -232,15 +246,10 @@ def topic_a_window_job(
     sink = window_counts_table(table_dir, view)
 
     def write(df: DataFrame, epoch: int) -> None:
-        df = df.persist()
+        df = spread(df).persist()
         try:
             if quarantine_dir:
-                rejects = df.select(
-                    F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
-                    F.col("offset").alias("src_offset"), F.col("value").alias("raw"),
-                    reject_reason("value").alias("reason"),
-                ).where(F.col("reason").isNotNull())
-                EpochTable(quarantine_dir).write(rejects, epoch)
+                EpochTable(quarantine_dir).write(quarantined(df), epoch)
             per_second = W.counts_per_second(topic_a(df), keys=("messageType",))
             by_type = W.expand_to_windows(per_second, specs, keys=("messageType",))
             rows = by_type.select(
@@ -337,15 +346,10 @@ def message_archive_job(
     Tb.register_partitioned_table(spark, table, archive_dir, ARCHIVE_SCHEMA, "epoch")
 
     def write(df: DataFrame, epoch: int) -> None:
-        df = df.persist()
+        df = spread(df).persist()
         try:
             if quarantine_dir:
-                rejects = df.select(
-                    F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
-                    F.col("offset").alias("src_offset"), F.col("value").alias("raw"),
-                    reject_reason("value").alias("reason"),
-                ).where(F.col("reason").isNotNull())
-                EpochTable(quarantine_dir).write(rejects, epoch)
+                EpochTable(quarantine_dir).write(quarantined(df), epoch)
             if sink.write(archive_rows(df), epoch):
                 df.sparkSession.catalog.recoverPartitions(table)
                 df.sparkSession.catalog.refreshTable(table)
@@ -387,7 +391,7 @@ def window_sql_group_count_job(
         F.sum("n").cast("long").alias("n")).select("window_end_s", "n"))
 
     def write(df: DataFrame, epoch: int) -> None:
-        msgs = df.select("timestamp", "value")
+        msgs = spread(df).select("timestamp", "value")
         parsed = parse_messages(msgs, text_fields=(field,), int_fields=()).select(
             (epoch_seconds("timestamp") + 1).alias("window_end_s"), F.col(field).alias("value")
         )
