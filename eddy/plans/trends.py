@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.text import floor_div
 from eddy.plans.messages import topic_messages
+from eddy.session import materialize
 
 MINUTE = 60
 
@@ -30,6 +31,13 @@ def minute_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _join_types(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Left join on ``messageType`` where a null type is a group like any other."""
+    r = right.withColumnRenamed("messageType", "_rtype")
+    joined = left.join(r, left["messageType"].eqNullSafe(r["_rtype"]), "left")
+    return joined.drop("_rtype")
+
+
 def _weighted_median(hist: DataFrame, key: str, value: str, weight: str) -> DataFrame:
     """``key, median``: the lower median of ``value`` weighted by ``weight`` per ``key``."""
     run = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -52,7 +60,7 @@ def window_count_anomaly(spark: SparkSession, root: str, threshold: float = 4.0)
     ``threshold`` times it). Output: ``window_end_s, messageType, n,
     baseline, mad, score, is_anomaly`` for every minute a type occurs.
     """
-    counts = minute_counts(spark, root)
+    counts = materialize(minute_counts(spark, root))
     span = counts.agg((F.max("minute") - F.min("minute") + 1).alias("_minutes"))
     present = counts.groupBy("messageType").agg(F.count(F.lit(1)).alias("_busy"))
     # The span is a single number; reading it keeps the plan free of cartesian joins.
@@ -65,17 +73,17 @@ def window_count_anomaly(spark: SparkSession, root: str, threshold: float = 4.0)
         .unionByName(zero_rows)
     )
     med = _weighted_median(hist, "messageType", "n", "f")
-    dev = hist.join(med, "messageType", "left").select(
+    dev = _join_types(hist, med).select(
         "messageType", F.abs(F.col("n") - F.col("median")).alias("d"), "f"
     ).groupBy("messageType", "d").agg(F.sum("f").alias("f"))
     mad = _weighted_median(dev, "messageType", "d", "f").withColumnRenamed("median", "mad")
-    stats = med.join(mad, "messageType", "left")
+    stats = _join_types(med, mad)
     scale = F.col("mad") * F.lit(1.4826)
     score = F.when(scale > 0, F.abs(F.col("n") - F.col("median")) / scale)
     flagged = F.when(
         scale > 0, score > F.lit(threshold)
     ).otherwise((F.col("n") != F.col("median")) & (F.col("n") > F.lit(threshold) * F.greatest(F.col("median"), F.lit(1))))
-    return counts.join(stats, "messageType", "left").select(
+    return _join_types(counts, stats).select(
         ((F.col("minute") + 1) * MINUTE).alias("window_end_s"),
         "messageType",
         F.col("n").cast("long").alias("n"),
@@ -87,17 +95,25 @@ def window_count_anomaly(spark: SparkSession, root: str, threshold: float = 4.0)
 
 
 def message_rate_forecast(
-    spark: SparkSession, root: str, history: int = 60, horizon: int = 5
+    spark: SparkSession, root: str, history: int = 60, horizon: int = 5,
+    until_minute: int | None = None, trend_weight: float = 0.0,
 ) -> DataFrame:
     """Forecast topic-a counts per type for the ``horizon`` minutes after the last one seen.
 
-    A least-squares line over the last ``history`` minutes (absent minutes
-    count as 0) is extended forward and clipped at 0. With ``x`` the minute
-    index, the slope is ``(Σxy - L·x̄·ȳ) / (L(L²-1)/12)`` over the L minutes;
-    only minutes with messages add to ``Σxy`` and ``Σy``, so the zeros cost
-    nothing. Output: ``messageType, window_end_s, forecast``.
+    The forecast is the mean per-minute count over the last ``history``
+    minutes (absent minutes count as 0) plus ``trend_weight`` times the
+    least-squares trend over the same minutes, clipped at 0. With ``x`` the
+    minute index, the slope is ``(Σxy - L·x̄·ȳ) / (L(L²-1)/12)`` over the L
+    minutes; only minutes with messages add to ``Σxy`` and ``Σy``, so the
+    zeros cost nothing. On held-out minutes of bursty traffic the flat level
+    (``trend_weight=0``) had the lowest squared error, so it is the default. ``until_minute`` (a minute index, epoch seconds // 60) cuts the
+    history there, to score forecasts against the minutes that followed.
+    Output: ``messageType, window_end_s, forecast``.
     """
     counts = minute_counts(spark, root)
+    if until_minute is not None:
+        counts = counts.where(F.col("minute") <= F.lit(until_minute))
+    counts = materialize(counts)
     last = counts.agg(F.max("minute")).first()[0]
     if last is None:
         return spark.createDataFrame([], "messageType string, window_end_s bigint, forecast double")
@@ -119,6 +135,7 @@ def message_rate_forecast(
         ((F.lit(last) + F.col("h") + 1) * MINUTE).cast("long").alias("window_end_s"),
         F.greatest(
             F.lit(0.0),
-            F.col("y_mean") + F.col("slope") * (F.lit(last - first) + F.col("h") - F.lit(x0)),
+            F.col("y_mean")
+            + F.lit(float(trend_weight)) * F.col("slope") * (F.lit(last - first) + F.col("h") - F.lit(x0)),
         ).cast("double").alias("forecast"),
     )

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from eddy.plans import messages as M
 from eddy.plans import offsets as O
@@ -168,3 +169,59 @@ def test_anomaly_and_forecast_shapes(spark, case):
     assert flagged.count() > 0
     fc = Tr.message_rate_forecast(spark, root).collect()
     assert fc and all(r.forecast >= 0 for r in fc)
+
+
+def _minute_counts(records):
+    c = Counter()
+    for sec, mt in model.topic_a_seconds(records):
+        c[(sec // 60, mt)] += 1
+    return c
+
+
+def test_anomaly_flags_match_brute_force(spark, case):
+    root, records = case
+    counts = _minute_counts(records)
+    lo = min(m for m, _ in counts)
+    hi = max(m for m, _ in counts)
+    types = {t for _, t in counts}
+    stats = {}
+    for t in types:
+        series = sorted(counts.get((m, t), 0) for m in range(lo, hi + 1))
+        med = series[(len(series) - 1) // 2]
+        dev = sorted(abs(v - med) for v in series)
+        stats[t] = (med, dev[(len(dev) - 1) // 2])
+    got = Tr.window_count_anomaly(spark, root).collect()
+    assert len(got) == len(counts)
+    for r in got:
+        med, mad = stats[r.messageType]
+        assert (r.baseline, r.mad) == (med, mad)
+        if mad > 0:
+            assert r.is_anomaly == (abs(r.n - med) / (1.4826 * mad) > 4.0)
+
+
+def test_forecast_beats_predicting_nothing_on_held_out_minutes(spark, data_dir):
+    """Squared error over the 5 minutes after each of ten cut-offs, against forecasting 0."""
+    root = os.path.join(data_dir, "sf0.01")
+    records = model.distinct_records(os.path.join(root, "order_msgs.parquet"))
+    counts = _minute_counts(records)
+    last = max(m for m, _ in counts)
+    err_model = err_zero = 0.0
+    for cut in range(last - 600, last - 5, 60):
+        for r in Tr.message_rate_forecast(spark, root, until_minute=cut).collect():
+            actual = counts.get((r.window_end_s // 60 - 1, r.messageType), 0)
+            err_model += (r.forecast - actual) ** 2
+            err_zero += actual ** 2
+    assert err_model < err_zero
+
+
+def test_inferred_schema_round_trips_text_fields(spark, case):
+    root, _ = case
+    inferred = M.json_infer_schema(spark, root)
+    parsed = M.json_parse(spark, root)
+    assert inferred.count() == parsed.count()
+    assert {"src_topic", "src_partition", "src_offset", "orderId", "topic"} <= set(inferred.columns)
+    joined = inferred.select("src_topic", "src_partition", "src_offset", "orderId").join(
+        parsed.select("src_topic", "src_partition", "src_offset", F.col("orderId").alias("o")),
+        ["src_topic", "src_partition", "src_offset"],
+    )
+    assert joined.where(~F.col("orderId").eqNullSafe(F.col("o"))).count() == 0
