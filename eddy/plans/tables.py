@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eddy.functions.text import bucket
 from eddy.operators import tables as Tb
 from eddy.session import run_dir
 from eddy.sources.tables import read_table, table_path
@@ -94,7 +95,9 @@ def compact_word_table(spark: SparkSession, root: str,
 def hourly_word_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Hourly totals per word, with the number of distinct batches behind each."""
     df = word_table(spark, root).where(F.col("batch_time").isNotNull())
-    return df.groupBy(F.date_trunc("hour", "batch_time").alias("hour"), "name").agg(
+    # The UTC hour from epoch arithmetic, whatever the session time zone.
+    hour = F.timestamp_seconds(bucket("batch_time", 3600) * F.lit(3600))
+    return df.groupBy(hour.alias("hour"), "name").agg(
         F.sum("count").cast("long").alias("total"),
         F.count_distinct(F.struct("run_id", "batch_id")).cast("long").alias("batches"),
     )

@@ -87,3 +87,13 @@ def test_live_view_sees_each_write(spark, root, scratch_dir):
     rows.limit(5).write.mode("append").parquet(folder)
     Tb.publish_view(spark, "live_counts", "live_counts_view")
     assert spark.table("global_temp.live_counts_view").count() == 15
+
+
+def test_hourly_rollup_ignores_session_time_zone(spark, root):
+    utc = _rows(Tp.hourly_word_rollup(spark, root))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = _rows(Tp.hourly_word_rollup(spark, root))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
