@@ -301,13 +301,15 @@ def json_infer_schema(spark: SparkSession, root: str) -> DataFrame:
 
 # Each landed record once.
 DISTINCT_RECORDS_SQL = """
-SELECT DISTINCT ON (topic, partition, "offset") key, value, topic, partition, "offset", "timestamp", timestampType
+SELECT DISTINCT ON (topic, partition, "offset") key, value, topic, partition, "offset",
+       CAST("timestamp" AS TIMESTAMP) AS "timestamp", timestampType
 FROM order_msgs
 """
 
 # The 5-second micro-batch of every record.
 MICRO_BATCHES_SQL = """
 SELECT DISTINCT topic AS src_topic, partition AS src_partition, "offset" AS src_offset,
-       epoch_us("timestamp") // 5000000 AS batch_id, to_timestamp((epoch_us("timestamp") // 5000000) * 5) AS batch_time
+       epoch_us("timestamp") // 5000000 AS batch_id,
+       CAST(to_timestamp((epoch_us("timestamp") // 5000000) * 5) AS TIMESTAMP) AS batch_time
 FROM order_msgs
 """

@@ -112,7 +112,7 @@ BACKLOG_SQL = _RESUME + """,
 recs AS (SELECT DISTINCT topic, partition, "offset", "timestamp" FROM line_msgs)
 SELECT r.topic, r.partition, r.resume_offset, max(x."offset") AS latest_offset,
        CAST(COUNT(*) FILTER (WHERE x."offset" >= r.resume_offset) AS BIGINT) AS backlog,
-       min(x."timestamp") FILTER (WHERE x."offset" >= r.resume_offset) AS oldest_ts
+       CAST(min(x."timestamp") FILTER (WHERE x."offset" >= r.resume_offset) AS TIMESTAMP) AS oldest_ts
 FROM resume r JOIN recs x USING (topic, partition) GROUP BY 1, 2, 3
 """
 

@@ -136,7 +136,9 @@ def top_words_last_24h(spark: SparkSession, root: str, k: int = 20, as_of=None)
 # states what each query above returns; the tests compare the two.
 
 # Every stored row of the word-count table.
-STORED_ROWS_SQL = "SELECT name, \"count\", run_id, batch_id, batch_time FROM prior_counts"
+STORED_ROWS_SQL = (
+    "SELECT name, \"count\", run_id, batch_id, CAST(batch_time AS TIMESTAMP) AS batch_time FROM prior_counts"
+)
 
 # Each word's total over all rows.
 WORD_TOTAL_SQL = (
@@ -145,21 +147,23 @@ WORD_TOTAL_SQL = (
 
 # Rows of the 24 hours up to the newest batch.
 RETAINED_ROWS_SQL = """
-SELECT name, "count", run_id, batch_id, batch_time FROM prior_counts
+SELECT name, "count", run_id, batch_id, CAST(batch_time AS TIMESTAMP) AS batch_time FROM prior_counts
 WHERE batch_time > (SELECT max(batch_time) FROM prior_counts) - INTERVAL 24 HOUR
   AND batch_time <= (SELECT max(batch_time) FROM prior_counts)
 """
 
 # The table without second copies of replayed batches.
 REPLAY_FREE_ROWS_SQL = """
-SELECT DISTINCT name, "count", run_id, batch_id, batch_time FROM prior_counts WHERE run_id IS NOT NULL
+SELECT DISTINCT name, "count", run_id, batch_id, CAST(batch_time AS TIMESTAMP) AS batch_time
+FROM prior_counts WHERE run_id IS NOT NULL
 UNION ALL
-SELECT name, "count", run_id, batch_id, batch_time FROM prior_counts WHERE run_id IS NULL
+SELECT name, "count", run_id, batch_id, CAST(batch_time AS TIMESTAMP) AS batch_time
+FROM prior_counts WHERE run_id IS NULL
 """
 
 # Hourly totals and distinct batches per word.
 HOURLY_TOTALS_SQL = """
-SELECT date_trunc('hour', batch_time) AS hour, name, CAST(SUM("count") AS BIGINT) AS total,
+SELECT CAST(to_timestamp((epoch_us(batch_time) // 3600000000) * 3600) AS TIMESTAMP) AS hour, name, CAST(SUM("count") AS BIGINT) AS total,
        CAST(COUNT(DISTINCT (run_id, batch_id)) AS BIGINT) AS batches
 FROM prior_counts WHERE batch_time IS NOT NULL GROUP BY 1, 2
 """
@@ -167,7 +171,7 @@ FROM prior_counts WHERE batch_time IS NOT NULL GROUP BY 1, 2
 # One summary row per streaming run.
 RUN_SUMMARY_SQL = """
 SELECT run_id, CAST(COUNT(*) AS BIGINT) AS "rows", CAST(COUNT(DISTINCT batch_id) AS BIGINT) AS batches,
-       min(batch_time) AS first_batch_time, max(batch_time) AS last_batch_time,
+       CAST(min(batch_time) AS TIMESTAMP) AS first_batch_time, CAST(max(batch_time) AS TIMESTAMP) AS last_batch_time,
        min(batch_id) AS min_batch_id, max(batch_id) AS max_batch_id,
        CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM prior_counts d WHERE d.run_id = p.run_id)) AS BIGINT) AS repeated_rows
 FROM prior_counts p WHERE run_id IS NOT NULL GROUP BY run_id

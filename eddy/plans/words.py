@@ -113,7 +113,8 @@ SOCKET_TOKENS_SQL = _SOCKET_TOKENS + "SELECT batch_id, name FROM tokens"
 
 # Occurrences of each name per batch.
 SOCKET_WORD_COUNTS_SQL = _SOCKET_TOKENS + """
-SELECT batch_id, to_timestamp(batch_id * 5) AS batch_time, name, CAST(COUNT(*) AS BIGINT) AS "count"
+SELECT batch_id, CAST(to_timestamp(batch_id * 5) AS TIMESTAMP) AS batch_time, name,
+       CAST(COUNT(*) AS BIGINT) AS "count"
 FROM tokens GROUP BY batch_id, name
 """
 
@@ -139,4 +140,4 @@ FROM counts
 """
 
 # Every received line as it arrived.
-RECEIVED_LINES_SQL = "SELECT value, ts FROM socket_lines"
+RECEIVED_LINES_SQL = "SELECT value, CAST(ts AS TIMESTAMP) AS ts FROM socket_lines"
