@@ -228,6 +228,36 @@ def quarantined(records: DataFrame) -> DataFrame:
     )
 
 
+HEARTBEAT = "_heartbeat"
+
+
+def with_heartbeats(records: DataFrame, rows_per_second: int = 1) -> DataFrame:
+    """Add wall-clock heartbeat rows to a stream of Kafka records.
+
+    Heartbeats come from Spark's ``rate`` source and carry only a time; the
+    boolean column ``_heartbeat`` marks them. They let window totals report
+    0 for windows in which nothing arrived, while the input is idle. The
+    ``rate`` source runs on processing-time triggers only, so a replay of
+    stored records (``availableNow``) goes without.
+    """
+    beats = (
+        records.sparkSession.readStream.format("rate")
+        .option("rowsPerSecond", str(rows_per_second))
+        .load()
+        .select(
+            F.lit(None).cast("binary").alias("key"),
+            F.lit(None).cast("binary").alias("value"),
+            F.lit(None).cast("string").alias("topic"),
+            F.lit(-1).cast("int").alias("partition"),
+            F.col("value").cast("long").alias("offset"),
+            F.col("timestamp"),
+            F.lit(-1).cast("int").alias("timestampType"),
+            F.lit(True).alias(HEARTBEAT),
+        )
+    )
+    return records.withColumn(HEARTBEAT, F.lit(False)).unionByName(beats)
+
+
 def window_counts_table(path: str, view: str | None) -> EpochTable:
     return EpochTable(path, view, summed(["spec", "kind", "window_end_s", "messageType"], ["n"]))
 
@@ -235,27 +265,40 @@ def window_counts_table(path: str, view: str | None) -> EpochTable:
 def topic_a_window_job(
     records: DataFrame, table_dir: str, quarantine_dir: str | None, checkpoint: str,
     specs=W.REPORT_SPECS, view: str | None = "topic_a_windows", trigger: dict | None = None,
+    heartbeat_rows_per_second: int | None = None,
 ) -> Job:
     """Topic-a totals and by-type counts for each window size, per micro-batch.
 
     Each micro-batch adds its per-window counts (kind ``type`` per message
     type, kind ``total`` per window); readers sum them, so a record arriving
     late still lands in its own windows. Rejected values go to the quarantine
-    with their Kafka ids.
+    with their Kafka ids. With ``heartbeat_rows_per_second`` (processing-time
+    triggers only), heartbeat rows add 0 totals for the windows around the
+    current time, so idle windows are reported as 0 while nothing arrives.
     """
     sink = window_counts_table(table_dir, view)
 
     def write(df: DataFrame, epoch: int) -> None:
         df = spread(df).persist()
         try:
+            beats = None
+            if HEARTBEAT in df.columns:
+                beats = df.where(F.col(HEARTBEAT)).select(epoch_seconds("timestamp").alias("sec"))
+                df = df.where(~F.col(HEARTBEAT)).drop(HEARTBEAT)
             if quarantine_dir:
                 EpochTable(quarantine_dir).write(quarantined(df), epoch)
             per_second = W.counts_per_second(topic_a(df), keys=("messageType",))
             by_type = W.expand_to_windows(per_second, specs, keys=("messageType",))
+            totals = by_type.groupBy("spec", "window_end_s").agg(F.sum("n").cast("long").alias("n"))
+            if beats is not None:
+                idle = W.expand_to_windows(beats.withColumn("n", F.lit(0).cast("long")), specs)
+                totals = totals.unionByName(idle).groupBy("spec", "window_end_s").agg(
+                    F.sum("n").cast("long").alias("n")
+                )
             rows = by_type.select(
                 "spec", F.lit("type").alias("kind"), "window_end_s", "messageType", "n"
             ).unionByName(
-                by_type.groupBy("spec", "window_end_s").agg(F.sum("n").cast("long").alias("n")).select(
+                totals.select(
                     "spec", F.lit("total").alias("kind"), "window_end_s",
                     F.lit(None).cast("string").alias("messageType"), "n",
                 )
@@ -264,6 +307,8 @@ def topic_a_window_job(
         finally:
             df.unpersist()
 
+    if heartbeat_rows_per_second:
+        records = with_heartbeats(records, heartbeat_rows_per_second)
     stream = distinct_arrivals(records)
     return Job(start(stream.writeStream.foreachBatch(write), checkpoint, trigger), sink)
 

@@ -169,3 +169,23 @@ def test_late_records_still_count_in_live_windows(spark, scratch_dir):
     job = J.topic_a_window_job(stream, f"{scratch_dir}/w", None, f"{scratch_dir}/c", specs=[W.ONE_SECOND]).run_to_end()
     got = {r.window_end_s: r.n for r in job.sink.result(spark).where("kind = 'total'").collect()}
     assert got == {101: 1, 301: 1, 106: 1}
+
+
+def test_idle_input_still_reports_zero_windows(spark, scratch_dir):
+    """No records at all: heartbeats alone give 0 totals for the current windows."""
+    import time
+
+    inbox = f"{scratch_dir}/inbox"
+    os.makedirs(inbox)
+    stream = stream_landed_records(spark, inbox, "*.parquet")
+    job = J.topic_a_window_job(
+        stream, f"{scratch_dir}/w", None, f"{scratch_dir}/c", specs=[W.ONE_SECOND],
+        trigger={"processingTime": "1 second"}, heartbeat_rows_per_second=2,
+    )
+    deadline = time.time() + 60
+    while time.time() < deadline and not os.path.exists(f"{scratch_dir}/w"):
+        time.sleep(1)
+    time.sleep(3)
+    job.query.stop()
+    totals = job.sink.result(spark).where("kind = 'total'").collect()
+    assert totals and all(r.n == 0 for r in totals)
