@@ -262,10 +262,60 @@ def window_counts_table(path: str, view: str | None) -> EpochTable:
     return EpochTable(path, view, summed(["spec", "kind", "window_end_s", "messageType"], ["n"]))
 
 
+def report_closed_windows(
+    spark: SparkSession, counts: EpochTable, lines: EpochTable, epoch: int, specs, delay_s: int = 0
+) -> None:
+    """Render the report lines of windows that closed with micro-batch ``epoch``.
+
+    A window of a spec is closed once its end lies at least one window
+    length plus ``delay_s`` behind the newest window end stored for that
+    spec. Lines for windows closed up to ``epoch`` and not reported by an
+    earlier micro-batch are stored under ``epoch``, so a replay rewrites the
+    same lines. Counts come from all micro-batches so far, with 0 totals
+    for empty windows; a window still open when the input stops is never
+    reported.
+    """
+    stored = counts.rows(spark).where(F.col("epoch") <= F.lit(int(epoch)))
+    newest = {r["spec"]: r["hi"] for r in stored.groupBy("spec").agg(F.max("window_end_s").alias("hi")).collect()}
+    first = {r["spec"]: r["lo"] for r in stored.where("kind = 'total' AND n > 0").groupBy("spec")
+             .agg(F.min("window_end_s").alias("lo")).collect()}
+    done = {}
+    if lines.exists(spark):
+        earlier = lines.rows(spark).where(F.col("epoch") < F.lit(int(epoch)))
+        done = {r["spec"]: r["hi"] for r in earlier.groupBy("spec").agg(F.max("window_end_s").alias("hi")).collect()}
+    summed_counts = stored.drop("epoch").groupBy("spec", "kind", "window_end_s", "messageType").agg(
+        F.sum("n").cast("long").alias("n")
+    )
+    parts = []
+    for spec in specs:
+        if spec.name not in newest or spec.name not in first:
+            continue
+        horizon = newest[spec.name] - spec.length - delay_s
+        lo = max(first[spec.name], (done.get(spec.name) or first[spec.name] - spec.slide) + spec.slide)
+        if horizon < lo:
+            continue
+        window = (F.col("spec") == spec.name) & F.col("window_end_s").between(lo, horizon)
+        part = summed_counts.where(window)
+        grid = spark.range(lo // spec.slide, horizon // spec.slide + 1).select(
+            F.lit(spec.name).alias("spec"), (F.col("id") * spec.slide).alias("window_end_s"),
+            F.lit(0).cast("long").alias("n"),
+        )
+        totals = part.where("kind = 'total'").select("spec", "window_end_s", "n").unionByName(grid).groupBy(
+            "spec", "window_end_s").agg(F.sum("n").cast("long").alias("n"))
+        by_type = part.where("kind = 'type'").select("spec", "window_end_s", "messageType", "n")
+        parts.append(W.report_lines(totals, by_type))
+    if parts:
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        lines.write(out, epoch)
+
+
 def topic_a_window_job(
     records: DataFrame, table_dir: str, quarantine_dir: str | None, checkpoint: str,
     specs=W.REPORT_SPECS, view: str | None = "topic_a_windows", trigger: dict | None = None,
-    heartbeat_rows_per_second: int | None = None,
+    heartbeat_rows_per_second: int | None = None, report_dir: str | None = None,
+    report_delay_s: int = 0,
 ) -> Job:
     """Topic-a totals and by-type counts for each window size, per micro-batch.
 
@@ -275,7 +325,10 @@ def topic_a_window_job(
     with their Kafka ids. With ``heartbeat_rows_per_second`` (processing-time
     triggers only), heartbeat rows add 0 totals for the windows around the
     current time, so idle windows are reported as 0 while nothing arrives.
+    With ``report_dir``, the labelled report lines of each window are stored
+    once the window closes (see :func:`report_closed_windows`).
     """
+    report = EpochTable(report_dir) if report_dir else None
     sink = window_counts_table(table_dir, view)
 
     def write(df: DataFrame, epoch: int) -> None:
@@ -304,6 +357,8 @@ def topic_a_window_job(
                 )
             )
             sink.write(rows, epoch)
+            if report is not None:
+                report_closed_windows(df.sparkSession, sink, report, epoch, specs, report_delay_s)
         finally:
             df.unpersist()
 

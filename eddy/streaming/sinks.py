@@ -61,6 +61,11 @@ class EpochTable:
             self.publish(rows.sparkSession)
         return True
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether anything has been stored yet (on any Hadoop-compatible file system)."""
+        fs, path = _fs(spark, self.path)
+        return bool(fs.exists(path))
+
     def rows(self, spark: SparkSession) -> DataFrame:
         """Every stored row, with its ``epoch``."""
         return spark.read.parquet(self.path)

@@ -67,8 +67,10 @@ def test_archive_and_sql_group_count(spark, root):
     assert counts.agg(F.sum("n")).first()[0] == parsed.count()
 
 
-def _split_table(src: str, folder: str, name: str, parts: int) -> None:
+def _split_table(src: str, folder: str, name: str, parts: int, order_by: str | None = None) -> None:
     t = pq.read_table(src)
+    if order_by:
+        t = t.sort_by(order_by)
     step = -(-t.num_rows // parts)
     os.makedirs(folder, exist_ok=True)
     for i in range(parts):
@@ -189,3 +191,20 @@ def test_idle_input_still_reports_zero_windows(spark, scratch_dir):
     job.query.stop()
     totals = job.sink.result(spark).where("kind = 'total'").collect()
     assert totals and all(r.n == 0 for r in totals)
+
+
+def test_report_lines_stored_as_windows_close(spark, root, scratch_dir):
+    """Three slices in time order, one per trigger: stored lines equal the batch report of closed windows."""
+    inbox = f"{scratch_dir}/inbox"
+    _split_table(f"{root}/order_msgs.parquet", inbox, "order_msgs", 3, order_by="timestamp")
+    stream = stream_landed_records(spark, inbox, "order_msgs-*.parquet", max_files_per_trigger=1)
+    job = J.topic_a_window_job(
+        stream, f"{scratch_dir}/w", None, f"{scratch_dir}/c", report_dir=f"{scratch_dir}/lines"
+    ).run_to_end()
+    stored = spark.read.parquet(f"{scratch_dir}/lines")
+    assert stored.count() > 0
+    expected = M.window_report_lines(spark, root)
+    closed = stored.groupBy("spec").agg(F.max("window_end_s").alias("hi"))
+    want = expected.join(closed, "spec").where(F.col("window_end_s") <= F.col("hi")).drop("hi")
+    got = stored.select("spec", "window_end_s", "line")
+    assert _rows(got) == _rows(want)
