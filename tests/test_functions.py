@@ -94,3 +94,24 @@ def test_message_id_only_from_integers(spark):
     df = spark.createDataFrame([(p.encode(),) for p in payloads], "value binary")
     got = [r.messageId for r in parse_messages(df).collect()]
     assert got == [12, None, None, None, -3, None]
+
+
+def test_batches_before_the_epoch_round_down(spark):
+    from datetime import datetime, timezone
+
+    from eddy.functions.text import bucket, epoch_seconds
+
+    times = [datetime(1969, 12, 31, 23, 59, 59, 500000, tzinfo=timezone.utc),
+             datetime(1970, 1, 1, 0, 0, 4, 999999, tzinfo=timezone.utc),
+             datetime(1970, 1, 1, 0, 0, 5, tzinfo=timezone.utc)]
+    df = spark.createDataFrame([(t,) for t in times], "ts timestamp")
+    got = [(r.s, r.b) for r in df.select(epoch_seconds("ts").alias("s"), bucket("ts", 5).alias("b")).collect()]
+    assert got == [(-1, -1), (4, 0), (5, 1)]
+
+
+def test_socket_source_shape_without_connecting(spark):
+    from eddy.sources import socket_lines
+
+    lines = socket_lines(spark, "localhost", 9999)
+    assert lines.isStreaming
+    assert [(f.name, f.dataType.simpleString()) for f in lines.schema] == [("value", "string"), ("ts", "timestamp")]
