@@ -21,13 +21,12 @@ from eddy.operators import windows as W
 from eddy.session import run_dir
 from eddy.sources.kafka import landed_records, parse_topics, stream_landed_records
 from eddy.sources.socket import stream_landed_lines
-from eddy.sources.tables import read_table, table_path
+from eddy.sources.tables import read_table
 from eddy.streaming import jobs as J
 
 ORDER_MSGS = "order_msgs"
 LINE_MSGS = "line_msgs"
 SOCKET_LINES = "socket_lines"
-PRIOR_COUNTS = "prior_counts"
 OFFSET_COMMITS = "offset_commits"
 
 
@@ -83,16 +82,17 @@ def kafka_word_count_job(spark: SparkSession, root: str, topics: str = "test,lin
     return spark.table(f"global_temp.{view}").select("batch_id", "batch_time", "name", "count")
 
 
-def kafka_word_count_parquet_job(spark: SparkSession, root: str, run_id: int = 3) -> DataFrame:
-    """The word-count table after a new run appended its per-batch counts.
+def kafka_word_count_parquet_job(
+    spark: SparkSession, root: str, table_dir: str, run_id: int = 3, table: str | None = None
+) -> DataFrame:
+    """The existing word-count table in ``table_dir`` after a new run appended its counts.
 
-    The stored table is read-only here, so the run works on a copy of it in
-    its own folder; the job itself only registers the folder and appends.
+    The folder is registered as a catalog table (explicit schema), the Kafka
+    text lines of ``root`` are counted per 5-second batch by run ``run_id``,
+    and each micro-batch is appended once; the table is returned read back.
     """
     base = run_dir(spark, "kafka_word_count_parquet_job")
-    table_dir = f"{base}/word_counts"
-    read_table(spark, root, PRIOR_COUNTS).write.parquet(table_dir)
-    t = f"word_counts_{uuid.uuid4().hex[:8]}"
+    t = table or f"word_counts_{uuid.uuid4().hex[:8]}"
     Tb.register_table(spark, t, table_dir, Tb.WORD_TABLE_SCHEMA)
     J.append_word_counts_job(spark, _lines(spark, root), t, run_id, f"{base}/checkpoint").run_to_end()
     return Tb.refresh(spark, t)
