@@ -215,19 +215,35 @@ def topic_a(records: DataFrame, wanted: str = "a", fields: tuple[str, ...] = ("m
     )
 
 
-def quarantined(records: DataFrame) -> DataFrame:
-    """Records whose value is not an accepted message, with Kafka ids, bytes and reason."""
-    ids = records.select(
+def parse_batch(df: DataFrame, text_fields: tuple[str, ...], int_fields: tuple[str, ...] = ()) -> DataFrame:
+    """One micro-batch's records parsed once, accepted or not, and cached.
+
+    ``src_topic, src_partition, src_offset, timestamp, value, *fields, accepted``.
+    The quarantine and the counts both read this cached result, so each
+    message is parsed once per micro-batch.
+    """
+    msgs = df.select(
         F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
-        F.col("offset").alias("src_offset"), "value",
+        F.col("offset").alias("src_offset"), "timestamp", "value",
     )
-    return (
-        with_reject_reason(ids)
-        .where(F.col("reason").isNotNull())
-        .select("src_topic", "src_partition", "src_offset", F.col("value").alias("raw"), "reason")
+    return parse_messages(msgs, text_fields=text_fields, int_fields=int_fields, keep_rejected=True).persist()
+
+
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """The quarantine rows of a parsed batch; the reason is worked out for rejected rows only."""
+    bad = parsed.where(~F.col("accepted")).select("src_topic", "src_partition", "src_offset", "value")
+    return with_reject_reason(bad).select(
+        "src_topic", "src_partition", "src_offset", F.col("value").alias("raw"), "reason"
     )
 
 
+def topic_a_rows(parsed: DataFrame, wanted: str = "a") -> DataFrame:
+    """Accepted rows of a parsed batch whose JSON topic equals ``wanted`` ignoring case, with ``sec``."""
+    return parsed.where(
+        F.col("accepted") & F.col("topic").isNotNull() & (F.lower("topic") == F.lower(F.lit(wanted)))
+    ).withColumn("sec", epoch_seconds("timestamp"))
+
+
 HEARTBEAT = "_heartbeat"
 
 
@@ -332,15 +348,18 @@ def topic_a_window_job(
     sink = window_counts_table(table_dir, view)
 
     def write(df: DataFrame, epoch: int) -> None:
-        df = spread(df).persist()
+        if df.isEmpty():
+            return
+        df = spread(df)
+        beats = None
+        if HEARTBEAT in df.columns:
+            beats = df.where(F.col(HEARTBEAT)).select(epoch_seconds("timestamp").alias("sec"))
+            df = df.where(~F.col(HEARTBEAT)).drop(HEARTBEAT)
+        parsed = parse_batch(df, ("topic", "messageType"))
         try:
-            beats = None
-            if HEARTBEAT in df.columns:
-                beats = df.where(F.col(HEARTBEAT)).select(epoch_seconds("timestamp").alias("sec"))
-                df = df.where(~F.col(HEARTBEAT)).drop(HEARTBEAT)
             if quarantine_dir:
-                EpochTable(quarantine_dir).write(quarantined(df), epoch)
-            per_second = W.counts_per_second(topic_a(df), keys=("messageType",))
+                EpochTable(quarantine_dir).write(rejected_rows(parsed), epoch)
+            per_second = W.counts_per_second(topic_a_rows(parsed), keys=("messageType",))
             by_type = W.expand_to_windows(per_second, specs, keys=("messageType",))
             totals = by_type.groupBy("spec", "window_end_s").agg(F.sum("n").cast("long").alias("n"))
             if beats is not None:
@@ -360,7 +379,7 @@ def topic_a_window_job(
             if report is not None:
                 report_closed_windows(df.sparkSession, sink, report, epoch, specs, report_delay_s)
         finally:
-            df.unpersist()
+            parsed.unpersist()
 
     if heartbeat_rows_per_second:
         records = with_heartbeats(records, heartbeat_rows_per_second)
@@ -415,19 +434,14 @@ ARCHIVE_SCHEMA = T.StructType(
 )
 
 
-def archive_rows(df: DataFrame, seconds: int = 5) -> DataFrame:
-    """Accepted messages with their Kafka ids, time, ``window_end_s`` and fields as text."""
-    msgs = df.select(
-        F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
-        F.col("offset").alias("src_offset"), "timestamp", "value",
-    )
-    parsed = parse_messages(
-        msgs, text_fields=("messageId", "topic", "brokerId", "orderId", "messageType"), int_fields=()
-    )
+ARCHIVE_TEXT_FIELDS = ("messageId", "topic", "brokerId", "orderId", "messageType")
+
+
+def archive_rows(parsed: DataFrame, seconds: int = 5) -> DataFrame:
+    """Accepted, parsed messages with Kafka ids, time, ``window_end_s`` and fields as text."""
     return parsed.select(
         ((bucket("timestamp", seconds) + 1) * seconds).alias("window_end_s"),
-        "src_topic", "src_partition", "src_offset", "timestamp",
-        "messageId", "topic", "brokerId", "orderId", "messageType",
+        "src_topic", "src_partition", "src_offset", "timestamp", *ARCHIVE_TEXT_FIELDS,
     )
 
 
@@ -446,15 +460,17 @@ def message_archive_job(
     Tb.register_partitioned_table(spark, table, archive_dir, ARCHIVE_SCHEMA, "epoch")
 
     def write(df: DataFrame, epoch: int) -> None:
-        df = spread(df).persist()
+        if df.isEmpty():
+            return
+        parsed = parse_batch(spread(df), ARCHIVE_TEXT_FIELDS)
         try:
             if quarantine_dir:
-                EpochTable(quarantine_dir).write(quarantined(df), epoch)
-            if sink.write(archive_rows(df), epoch):
+                EpochTable(quarantine_dir).write(rejected_rows(parsed), epoch)
+            if sink.write(archive_rows(parsed.where("accepted")), epoch):
                 df.sparkSession.catalog.recoverPartitions(table)
                 df.sparkSession.catalog.refreshTable(table)
         finally:
-            df.unpersist()
+            parsed.unpersist()
 
     stream = distinct_arrivals(records)
     return Job(start(stream.writeStream.foreachBatch(write), checkpoint, trigger), sink)
