@@ -63,10 +63,10 @@ def counts_per_second(df: DataFrame, sec: str = "sec", keys: Sequence[str] = ())
 
 
 def _window_ends(sec: Column, spec: WindowSpec) -> Column:
+    """The ends of the windows holding second ``sec``: ``length / slide`` values, ``slide`` apart."""
     first = (floor_div(sec, spec.slide) + F.lit(1)) * F.lit(spec.slide)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(spec.per_record - 1)), lambda k: first + k * F.lit(spec.slide)
-    )
+    last = first + F.lit((spec.per_record - 1) * spec.slide)
+    return F.sequence(first, last, F.lit(spec.slide).cast("long"))
 
 
 def expand_to_windows(
