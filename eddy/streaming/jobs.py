@@ -9,6 +9,7 @@ replayed from stored records gives the same answer as the batch query.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from eddy.operators import tables as Tb
 from eddy.operators import windows as W
 from eddy.operators import words as Wd
 from eddy.sources.kafka import spread
-from eddy.streaming.sinks import EpochTable, append_files_once, summed
+from eddy.streaming.sinks import ClosedBatchAppender, EpochTable, summed
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -33,13 +34,20 @@ class Job:
 
     query: StreamingQuery
     sink: EpochTable | None = None
+    on_end: Callable[[], None] | None = None
 
     def run_to_end(self) -> "Job":
-        """Block until the query stops (an ``availableNow`` run stops by itself)."""
+        """Block until the query stops (an ``availableNow`` run stops by itself).
+
+        Work that waits for the input to end, such as appending batches still
+        open, runs afterwards.
+        """
         self.query.awaitTermination()
         err = self.query.exception()
         if err is not None:
             raise RuntimeError(f"streaming query failed: {err}")
+        if self.on_end is not None:
+            self.on_end()
         return self
 
 
@@ -127,29 +135,35 @@ def word_totals_job(
 
 def append_word_counts_job(
     spark: SparkSession, records: DataFrame, table: str, run_id: int, checkpoint: str,
-    trigger: dict | None = None,
+    trigger: dict | None = None, close_after: int = 1,
 ) -> Job:
     """Append per-batch word counts of Kafka lines to the existing word-count table ``table``.
 
-    Rows are cast by column name to the table's types and added with
-    :func:`append_files_once`, tagged with the run and micro-batch, then the
-    table is refreshed so SQL sees them.
+    Each 5-second batch is appended once, as one row per name with its final
+    count, when it closes (see :class:`~eddy.streaming.sinks.ClosedBatchAppender`);
+    rows are cast by column name to the table's types and the table is
+    refreshed so SQL sees them. :meth:`Job.run_to_end` appends the batches
+    still open when a bounded input ends.
     """
     table_dir = Tb.table_location(spark, table)
     target = spark.table(table).schema
 
+    def to_table(counts: DataFrame) -> DataFrame:
+        rows = counts.withColumn("run_id", F.lit(run_id).cast("long"))
+        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+
+    appender = ClosedBatchAppender(table_dir, run_id, WORD_COUNT_KEYS, "count", to_table, close_after)
+
     def write(df: DataFrame, epoch: int) -> None:
-        counts = _count_lines(df)
-        if counts.isEmpty():
-            return
-        rows = counts.withColumn("run_id", F.lit(run_id).cast("long")).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]
-        )
-        append_files_once(rows, table_dir, f"{run_id}-{epoch}")
+        appender.write(_count_lines(df), epoch)
         df.sparkSession.catalog.refreshTable(table)
 
+    def finish() -> None:
+        appender.flush(spark)
+        spark.catalog.refreshTable(table)
+
     lines = kafka_lines(distinct_arrivals(records))
-    return Job(start(lines.writeStream.foreachBatch(write), checkpoint, trigger))
+    return Job(start(lines.writeStream.foreachBatch(write), checkpoint, trigger), on_end=finish)
 
 
 def restart_word_count_job(

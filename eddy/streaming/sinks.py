@@ -18,6 +18,7 @@ checkpoint (one run).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,3 +122,71 @@ def append_files_once(rows: DataFrame, table_dir: str, tag: str) -> int:
             fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}"), target)
             added += 1
     return added
+
+
+class ClosedBatchAppender:
+    """Append each time batch's final rows to an existing, unpartitioned table exactly once.
+
+    Micro-batches store partial counts per ``batch_id`` in a pending
+    :class:`EpochTable` inside the table folder (``_pending``, hidden from
+    readers). A batch is *closed* once a batch at least ``close_after``
+    batches newer has been seen; closed batches not yet appended are summed
+    over all micro-batches and added as one file named
+    ``part-<run>-<epoch>-<last batch>.parquet``. The name records how far the
+    table is complete, so a replayed micro-batch neither appends twice nor
+    skips a batch. Records arriving after their batch was appended stay in
+    the pending rows only. ``flush`` appends the batches still open, when a
+    bounded input has ended.
+    """
+
+    def __init__(self, table_dir: str, run_id: int, keys: Sequence[str], value: str,
+                 to_table: Callable[[DataFrame], DataFrame], close_after: int = 1) -> None:
+        self.table_dir = table_dir.rstrip("/")
+        self.run_id = int(run_id)
+        self.keys = list(keys)
+        self.value = value
+        self.to_table = to_table
+        self.close_after = close_after
+        self.pending = EpochTable(f"{self.table_dir}/_pending/run-{self.run_id}")
+        self._name = re.compile(rf"^part-{self.run_id}-(\d+)-(-?\d+)(-flush)?\.parquet$")
+
+    def _appended_upto(self, spark: SparkSession, before_epoch: int | None) -> int | None:
+        fs, path = _fs(spark, self.table_dir)
+        done = []
+        for st in fs.listStatus(path):
+            m = self._name.match(st.getPath().getName())
+            if m and (before_epoch is None or int(m.group(1)) < before_epoch):
+                done.append(int(m.group(2)))
+        return max(done) if done else None
+
+    def _append(self, spark: SparkSession, upto_epoch: int, after: int | None, last: int, tag: str) -> None:
+        rows = self.pending.rows(spark).where(F.col(EPOCH) <= F.lit(upto_epoch))
+        window = F.col("batch_id") <= F.lit(last)
+        if after is not None:
+            window = window & (F.col("batch_id") > F.lit(after))
+        final = rows.where(window).groupBy(*self.keys).agg(F.sum(self.value).alias(self.value))
+        append_files_once(self.to_table(final), self.table_dir, tag)
+
+    def write(self, counts: DataFrame, epoch: int) -> None:
+        """Store micro-batch ``epoch``'s partial counts and append the batches it closed."""
+        spark = counts.sparkSession
+        if not self.pending.write(counts, epoch):
+            return
+        newest = self.pending.rows(spark).where(F.col(EPOCH) <= F.lit(int(epoch))).agg(
+            F.max("batch_id")).first()[0]
+        last = newest - self.close_after
+        after = self._appended_upto(spark, int(epoch))
+        if after is None or last > after:
+            self._append(spark, int(epoch), after, last, f"{self.run_id}-{int(epoch)}-{last}")
+
+    def flush(self, spark: SparkSession) -> None:
+        """Append every batch not appended yet (call once the input has ended)."""
+        if not self.pending.exists(spark):
+            return
+        stats = self.pending.rows(spark).agg(F.max("batch_id"), F.max(EPOCH)).first()
+        newest, epoch = stats[0], stats[1]
+        if newest is None:
+            return
+        after = self._appended_upto(spark, None)
+        if after is None or newest > after:
+            self._append(spark, int(epoch), after, newest, f"{self.run_id}-{int(epoch)}-{newest}-flush")

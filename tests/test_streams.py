@@ -222,3 +222,21 @@ def test_record_repeated_in_a_later_micro_batch_counts_once(spark, root, scratch
     got = spark.table("global_temp.repeat_counts").select("batch_id", "batch_time", "name", "count")
     assert _rows(got) == _rows(Wp.kafka_word_counts(spark, root, topics=None))
     assert job.sink.rows(spark).select("epoch").distinct().count() >= 1
+
+
+def test_append_job_writes_one_final_row_per_batch_and_name(spark, root, scratch_dir):
+    """Three time-ordered slices, one per trigger: batches close and are appended as the stream goes."""
+    inbox = f"{scratch_dir}/inbox"
+    _split_table(f"{root}/line_msgs.parquet", inbox, "lines", 3, order_by="timestamp")
+    table_dir = f"{scratch_dir}/word_counts"
+    spark.read.parquet(f"{root}/prior_counts.parquet").limit(5).write.parquet(table_dir)
+    Tb.register_table(spark, "closed_batches", table_dir, Tb.WORD_TABLE_SCHEMA)
+    stream = stream_landed_records(spark, inbox, "lines-*.parquet", max_files_per_trigger=1)
+    J.append_word_counts_job(spark, stream, "closed_batches", 9, f"{scratch_dir}/c").run_to_end()
+    appended = [f for f in os.listdir(table_dir) if f.startswith("part-9-")]
+    assert len(appended) >= 3
+    new = Tb.refresh(spark, "closed_batches").where("run_id = 9")
+    keys = Counter((r.batch_id, r.name) for r in new.collect())
+    assert max(keys.values()) == 1
+    expected = Wp.kafka_word_counts(spark, root, topics=None)
+    assert _rows(new, ["batch_id", "name", "count"]) == _rows(expected, ["batch_id", "name", "count"])
