@@ -50,11 +50,18 @@ def subscribe(
     group_id_prefix: str | None = None,
     min_partitions: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Stream a list of Kafka topics as one stream of records.
 
     Offsets are tracked per partition in the query's checkpoint, so a
-    restarted query resumes where the last committed batch ended. Needs the
+    restarted query resumes where the last committed batch ended.
+    ``starting_offsets`` may also be a JSON map of per-partition offsets,
+    as :func:`resume_offsets_json` builds from an offset log.
+    ``min_partitions`` splits large Kafka partitions over more tasks, and
+    ``max_offsets_per_trigger`` bounds a micro-batch. With
+    ``fail_on_data_loss`` the query stops when offsets it still needed were
+    deleted by retention, instead of skipping them. Needs the
     ``spark-sql-kafka`` connector on the cluster's class path.
     """
     reader = (
@@ -62,7 +69,7 @@ def subscribe(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(parse_topics(topics)))
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
     if group_id_prefix:
         reader = reader.option("groupIdPrefix", group_id_prefix)
@@ -73,6 +80,20 @@ def subscribe(
     return reader.load().select(*KAFKA_COLUMNS)
 
 
+def resume_offsets_json(resume: DataFrame) -> str:
+    """Kafka ``startingOffsets`` JSON from ``topic, partition, resume_offset`` rows.
+
+    One row per Kafka partition, so the map is small; it is the only thing
+    brought to the driver.
+    """
+    import json
+
+    offsets: dict[str, dict[str, int]] = {}
+    for r in resume.select("topic", "partition", "resume_offset").collect():
+        offsets.setdefault(r["topic"], {})[str(r["partition"])] = int(r["resume_offset"])
+    return json.dumps(offsets, sort_keys=True)
+
+
 def landed_records(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of a landed copy of Kafka topics, stored as table ``name``.
 

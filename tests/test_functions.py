@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from eddy.functions.json import parse_messages, reject_reason
 from eddy.functions.text import decode_utf8, tokens
@@ -115,3 +114,17 @@ def test_socket_source_shape_without_connecting(spark):
     lines = socket_lines(spark, "localhost", 9999)
     assert lines.isStreaming
     assert [(f.name, f.dataType.simpleString()) for f in lines.schema] == [("value", "string"), ("ts", "timestamp")]
+
+
+def test_resume_offsets_as_kafka_starting_offsets(spark):
+    import json
+
+    from eddy.sources.kafka import resume_offsets_json
+
+    resume = spark.createDataFrame(
+        [("test", 0, 38125), ("test", 1, 116000), ("lines", 0, 776318)],
+        "topic string, partition int, resume_offset bigint",
+    )
+    assert json.loads(resume_offsets_json(resume)) == {
+        "lines": {"0": 776318}, "test": {"0": 38125, "1": 116000}
+    }
