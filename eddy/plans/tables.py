@@ -184,3 +184,10 @@ totals AS (SELECT name, CAST(SUM("count") AS BIGINT) AS total FROM recent GROUP
 SELECT CAST(row_number() OVER (ORDER BY total DESC, encode(name) ASC) AS INTEGER) AS "rank", name, total
 FROM totals QUALIFY "rank" <= 20
 """
+
+
+def publish_live_view(spark: SparkSession, root: str, view: str = LIVE_VIEW) -> DataFrame:
+    """Every stored word-count row, read through the global view published over the table."""
+    t = _fresh_name("word_counts")
+    Tb.register_table(spark, t, table_path(root, PRIOR_COUNTS), Tb.WORD_TABLE_SCHEMA)
+    return Tb.publish_view(spark, t, view)

@@ -141,3 +141,18 @@ FROM counts
 
 # Every received line as it arrived.
 RECEIVED_LINES_SQL = "SELECT value, CAST(ts AS TIMESTAMP) AS ts FROM socket_lines"
+
+
+def union_all_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The accumulated word-count table: every batch's ``name, count`` rows, never merged.
+
+    A name counted in three batches has three rows; the table is the union
+    of the per-batch counts, duplicates kept.
+    """
+    return socket_word_counts(spark, root).select("name", "count")
+
+
+# All batches' rows of the accumulated word-count table.
+ACCUMULATED_ROWS_SQL = _SOCKET_TOKENS + """
+SELECT name, CAST(COUNT(*) AS BIGINT) AS "count" FROM tokens GROUP BY batch_id, name
+"""

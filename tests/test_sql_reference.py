@@ -35,6 +35,8 @@ CASES = [
     ("hot_keys_by_topic", offsets.hot_keys_by_topic, offsets.HOT_KEYS_SQL),
     ("dedupe_kafka_records", messages.dedupe_kafka_records, messages.DISTINCT_RECORDS_SQL),
     ("micro_batch_assign", messages.micro_batch_assign, messages.MICRO_BATCHES_SQL),
+    ("publish_live_view", tables.publish_live_view, tables.STORED_ROWS_SQL),
+    ("union_all_batches", words.union_all_batches, words.ACCUMULATED_ROWS_SQL),
 ]
 
 
