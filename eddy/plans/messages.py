@@ -13,13 +13,14 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eddy.functions.json import (
     JSON_OPTIONS,
     accepted_message,
-    field_text,
     parse_messages,
     utf8_text,
+    with_json_object,
     with_reject_reason,
 )
 from eddy.functions.text import bucket, bucket_start, epoch_seconds
@@ -87,11 +88,12 @@ def json_reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def json_extract_string(spark: SparkSession, root: str, field: str = "messageType") -> DataFrame:
     """One top-level field of each accepted message as text."""
-    raw = landed_records(spark, root, ORDER_MSGS)
-    got = raw.select(*_src_ids(), field_text("value", field).alias("_f"))
+    raw = landed_messages(spark, root)
+    schema = T.StructType([T.StructField(field, T.StringType())])
+    got = with_json_object(raw, utf8_text("value"), schema, "_f")
     return (
         got.where(F.col("_f").isNotNull())
-        .select(*SRC_ID, F.col("_f.v").alias("value"))
+        .select(*SRC_ID, F.col("_f").getField(field).alias("value"))
         .distinct()
     )
 

@@ -23,7 +23,7 @@ from eddy.operators import tables as Tb
 from eddy.operators import windows as W
 from eddy.operators import words as Wd
 from eddy.sources.kafka import spread
-from eddy.streaming.sinks import ClosedBatchAppender, EpochTable, summed
+from eddy.streaming.sinks import ClosedBatchAppender, EpochTable
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -80,7 +80,7 @@ WORD_COUNT_KEYS = ["batch_id", "batch_time", "name"]
 
 def word_count_table(path: str, view: str | None) -> EpochTable:
     """Per-micro-batch word counts; readers see the counts summed per batch and name."""
-    return EpochTable(path, view, summed(WORD_COUNT_KEYS, ["count"]))
+    return EpochTable(path, view, keys=WORD_COUNT_KEYS, values=["count"])
 
 
 def _count_lines(lines: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def word_totals_job(
     trigger: dict | None = None,
 ) -> Job:
     """Each word's total over all Kafka text lines, kept in a live table."""
-    sink = EpochTable(table_dir, view, summed(["name"], ["total"]))
+    sink = EpochTable(table_dir, view, keys=["name"], values=["total"])
 
     def write(df: DataFrame, epoch: int) -> None:
         words = Wd.split_words(Wd.with_batch(df))
@@ -289,7 +289,7 @@ def with_heartbeats(records: DataFrame, rows_per_second: int = 1) -> DataFrame:
 
 
 def window_counts_table(path: str, view: str | None) -> EpochTable:
-    return EpochTable(path, view, summed(["spec", "kind", "window_end_s", "messageType"], ["n"]))
+    return EpochTable(path, view, keys=["spec", "kind", "window_end_s", "messageType"], values=["n"])
 
 
 def report_closed_windows(
@@ -495,7 +495,7 @@ def archive_window_job(
     view: str | None = None, trigger: dict | None = None,
 ) -> Job:
     """By-type topic-a counts of one window size, read from the message archive as a stream."""
-    sink = EpochTable(table_dir, view, summed(["spec", "window_end_s", "messageType"], ["n"]))
+    sink = EpochTable(table_dir, view, keys=["spec", "window_end_s", "messageType"], values=["n"])
 
     def write(df: DataFrame, epoch: int) -> None:
         a = df.where(F.col("topic").isNotNull() & (F.lower("topic") == F.lit("a")))
@@ -517,8 +517,10 @@ def window_sql_group_count_job(
     skipped. Readers sum the stored counts per window and field value and
     keep only window and count.
     """
-    sink = EpochTable(table_dir, None, lambda df: df.groupBy("window_end_s", "value").agg(
-        F.sum("n").cast("long").alias("n")).select("window_end_s", "n"))
+    sink = EpochTable(
+        table_dir, None, keys=["window_end_s", "value"], values=["n"],
+        project=lambda df: df.select("window_end_s", "n"),
+    )
 
     def write(df: DataFrame, epoch: int) -> None:
         msgs = spread(df).select("timestamp", "value")

@@ -7,7 +7,8 @@ input. Every sink here is idempotent per micro-batch:
   ``epoch=<batch id>`` with dynamic partition overwrite, so a replay replaces
   exactly the rows it wrote before. Readers aggregate over epochs, so counts
   that a late record adds to an old window simply arrive in a later epoch;
-  no streaming state has to hold every window forever.
+  no streaming state has to hold every window forever. Completed shards of
+  micro-batches are rolled up so reads stay bounded on long runs.
 * :func:`append_files_once` adds a micro-batch's files to an existing,
   unpartitioned Parquet table under names derived from the run and batch;
   a replay finds the names taken and adds nothing.
@@ -25,39 +26,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EPOCH = "epoch"
+SHARD = "shard"
 
 
 class EpochTable:
-    """A Parquet folder of per-micro-batch rows, partitioned by ``epoch``.
+    """A Parquet folder of per-micro-batch rows, one partition per micro-batch.
+
+    Plain tables (no ``keys``) keep rows as written, in ``epoch=<id>``
+    partitions. Summable tables (``keys`` and ``values`` given) are read as
+    ``values`` summed per ``keys`` over all micro-batches, then passed through
+    ``project``. Their partitions are grouped into shards of ``shard_size``
+    micro-batches (``shard=<k>/epoch=<id>``); when a shard is complete, its
+    sums are folded into a rolled-up version (``_rolled/upto=<id>``, hidden
+    from readers of the folder). Readers take the newest rolled-up version and
+    only the shards after it, so the files listed per read stay bounded
+    however long the stream runs. Roll-ups are deterministic, so a replayed
+    micro-batch rewrites the same version.
 
     ``view``, when given, is re-registered as a global temporary view after
-    every write, over ``summarize(rows of all epochs)``, so that SQL from any
-    session sees each micro-batch as soon as it is written.
+    every write, so that SQL from any session sees each micro-batch as soon
+    as it is written.
     """
 
     def __init__(
         self,
         path: str,
         view: str | None = None,
-        summarize: Callable[[DataFrame], DataFrame] | None = None,
+        keys: Sequence[str] | None = None,
+        values: Sequence[str] | None = None,
+        project: Callable[[DataFrame], DataFrame] | None = None,
         skip_empty: bool = True,
+        shard_size: int = 1000,
     ) -> None:
-        self.path = path
+        self.path = path.rstrip("/")
         self.view = view
-        self.summarize = summarize or (lambda df: df)
+        self.keys = list(keys) if keys else None
+        self.values = list(values or [])
+        self.project = project or (lambda df: df)
         self.skip_empty = skip_empty
+        self.shard_size = shard_size
+
+    @property
+    def summable(self) -> bool:
+        return self.keys is not None
 
     def write(self, rows: DataFrame, epoch_id: int) -> bool:
         """Store ``rows`` as micro-batch ``epoch_id``; False when skipped as empty."""
         if self.skip_empty and rows.isEmpty():
             return False
+        epoch_id = int(epoch_id)
+        out = rows.withColumn(EPOCH, F.lit(epoch_id).cast("long"))
+        parts = [EPOCH]
+        if self.summable:
+            out = out.withColumn(SHARD, F.lit(epoch_id // self.shard_size).cast("long"))
+            parts = [SHARD, EPOCH]
         (
-            rows.withColumn(EPOCH, F.lit(int(epoch_id)).cast("long"))
-            .write.mode("overwrite")
+            out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(EPOCH)
+            .partitionBy(*parts)
             .parquet(self.path)
         )
+        if self.summable and epoch_id % self.shard_size == self.shard_size - 1:
+            self.roll_up(rows.sparkSession, epoch_id)
         if self.view:
             self.publish(rows.sparkSession)
         return True
@@ -67,27 +97,68 @@ class EpochTable:
         fs, path = _fs(spark, self.path)
         return bool(fs.exists(path))
 
+    def _children(self, spark: SparkSession, folder: str, prefix: str) -> list[int]:
+        fs, path = _fs(spark, folder)
+        if not fs.exists(path):
+            return []
+        found = []
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(prefix):
+                found.append(int(name[len(prefix):]))
+        return sorted(found)
+
+    def _rolled_upto(self, spark: SparkSession) -> int | None:
+        fs, _ = _fs(spark, self.path)
+        done = [
+            m for m in self._children(spark, f"{self.path}/_rolled", "upto=")
+            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_rolled/upto={m}/_SUCCESS"))
+        ]
+        return max(done) if done else None
+
     def rows(self, spark: SparkSession) -> DataFrame:
-        """Every stored row, with its ``epoch``."""
-        return spark.read.parquet(self.path)
+        """Every stored row, with its ``epoch`` (a rolled-up version carries its last epoch)."""
+        if not self.summable:
+            return spark.read.parquet(self.path)
+        upto = self._rolled_upto(spark)
+        first_shard = 0 if upto is None else (upto + 1) // self.shard_size
+        shards = [k for k in self._children(spark, self.path, f"{SHARD}=") if k >= first_shard]
+        parts = []
+        if shards:
+            deltas = (
+                spark.read.option("basePath", self.path)
+                .parquet(*[f"{self.path}/{SHARD}={k}" for k in shards])
+                .drop(SHARD)
+                .withColumn(EPOCH, F.col(EPOCH).cast("long"))
+            )
+            parts.append(deltas if upto is None else deltas.where(F.col(EPOCH) > F.lit(upto)))
+        if upto is not None:
+            parts.append(spark.read.parquet(f"{self.path}/_rolled/upto={upto}"))
+        if not parts:
+            raise FileNotFoundError(f"nothing stored in {self.path} yet")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _summed(self, df: DataFrame) -> DataFrame:
+        return df.groupBy(*self.keys).agg(*[F.sum(v).cast("long").alias(v) for v in self.values])
+
+    def roll_up(self, spark: SparkSession, upto: int) -> None:
+        """Fold every micro-batch up to ``upto`` into one rolled-up version."""
+        stored = self.rows(spark).where(F.col(EPOCH) <= F.lit(int(upto)))
+        rolled = self._summed(stored).withColumn(EPOCH, F.lit(int(upto)).cast("long"))
+        rolled.write.mode("overwrite").parquet(f"{self.path}/_rolled/upto={int(upto)}")
 
     def result(self, spark: SparkSession) -> DataFrame:
-        """The summarized table as of now."""
-        return self.summarize(self.rows(spark).drop(EPOCH))
+        """The table as readers see it now."""
+        rows = self.rows(spark).drop(EPOCH)
+        return self.project(self._summed(rows) if self.summable else rows)
 
     def publish(self, spark: SparkSession) -> None:
         self.result(spark).createOrReplaceGlobalTempView(self.view)
 
 
-def summed(keys: Sequence[str], values: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A summarizer adding ``values`` per ``keys`` over all micro-batches."""
-
-    def go(df: DataFrame) -> DataFrame:
-        return df.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
-
-    return go
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -147,7 +218,8 @@ class ClosedBatchAppender:
         self.value = value
         self.to_table = to_table
         self.close_after = close_after
-        self.pending = EpochTable(f"{self.table_dir}/_pending/run-{self.run_id}")
+        self.pending = EpochTable(f"{self.table_dir}/_pending/run-{self.run_id}", keys=self.keys,
+                                  values=[value])
         self._name = re.compile(rf"^part-{self.run_id}-(\d+)-(-?\d+)(-flush)?\.parquet$")
 
     def _appended_upto(self, spark: SparkSession, before_epoch: int | None) -> int | None:

@@ -240,3 +240,17 @@ def test_append_job_writes_one_final_row_per_batch_and_name(spark, root, scratch
     assert max(keys.values()) == 1
     expected = Wp.kafka_word_counts(spark, root, topics=None)
     assert _rows(new, ["batch_id", "name", "count"]) == _rows(expected, ["batch_id", "name", "count"])
+
+
+def test_epoch_table_rolls_up_completed_shards(spark, scratch_dir):
+    from eddy.streaming.sinks import EpochTable
+
+    table = EpochTable(f"{scratch_dir}/t", keys=["k"], values=["n"], shard_size=2)
+    batches = {e: spark.createDataFrame([("a", 1), (f"b{e % 2}", e)], "k string, n long") for e in range(5)}
+    for e in [0, 1, 2, 3, 3, 4]:
+        table.write(batches[e], e)
+    got = {r.k: r.n for r in table.result(spark).collect()}
+    assert got == {"a": 5, "b0": 0 + 2 + 4, "b1": 1 + 3}
+    assert os.path.exists(f"{scratch_dir}/t/_rolled/upto=1") and os.path.exists(f"{scratch_dir}/t/_rolled/upto=3")
+    recent = table.rows(spark).select("epoch").distinct().collect()
+    assert sorted(r.epoch for r in recent) == [3, 4]
