@@ -181,11 +181,13 @@ def reject_reason(value: Column | str) -> Column:
     """
     value = _col(value)
     text = value.cast("string")
+    # An accepted value is never null, invalid or blank, so testing
+    # acceptance first gives the same answer and spares accepted rows the rest.
     return (
-        F.when(value.isNull(), F.lit("null"))
+        F.when(accepted_message(value), F.lit(None).cast("string"))
+        .when(value.isNull(), F.lit("null"))
         .when(~F.is_valid_utf8(value), F.lit("not_utf8"))
         .when(text.rlike(r"^[ \t\r\n]*$"), F.lit("empty"))
-        .when(accepted_message(value), F.lit(None).cast("string"))
         .when(_single_value(text), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )

@@ -134,10 +134,24 @@ def stream_window_totals_zero_fill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_window_counts_watermark(spark: SparkSession, root: str, delay: str = "2 minutes") -> DataFrame:
-    """Topic-a last-minute counts by type, each window emitted once when the watermark closes it."""
+    """Topic-a counts by type for the three window sizes, each window emitted once when it closes.
+
+    One streaming query per window size (a streaming query holds one
+    windowed aggregation); records later than ``delay`` behind the newest
+    time seen are dropped, and windows still open when the input ends are
+    not reported.
+    """
     base = run_dir(spark, "stream_window_counts_watermark")
-    J.watermarked_window_job(_orders(spark, root), f"{base}/windows", f"{base}/checkpoint", delay=delay).run_to_end()
-    return spark.read.parquet(f"{base}/windows")
+    out = None
+    for spec in W.REPORT_SPECS:
+        # Each file sink keeps its own commit log, so each size has its own folder.
+        folder = f"{base}/windows_{spec.name}"
+        J.watermarked_window_job(
+            _orders(spark, root), folder, f"{base}/checkpoint_{spec.name}", spec=spec, delay=delay
+        ).run_to_end()
+        part = spark.read.parquet(folder)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def stream_word_totals(spark: SparkSession, root: str) -> DataFrame:
