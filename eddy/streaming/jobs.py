@@ -523,17 +523,22 @@ def window_sql_group_count_job(
     )
 
     def write(df: DataFrame, epoch: int) -> None:
-        msgs = spread(df).select("timestamp", "value")
-        parsed = parse_messages(msgs, text_fields=(field,), int_fields=()).select(
-            (epoch_seconds("timestamp") + 1).alias("window_end_s"), F.col(field).alias("value")
+        msgs = spread(df).select(F.col("timestamp").alias("_ts"), F.col("value").alias("_raw"))
+        parsed = (
+            parse_messages(msgs, value="_raw", text_fields=(field,), int_fields=())
+            .select((epoch_seconds("_ts") + 1).alias("window_end_s"), F.col(field).alias("value"))
+            .persist()
         )
-        if parsed.isEmpty():
-            return
-        parsed.createOrReplaceTempView(view_name)
-        counted = df.sparkSession.sql(
-            f"SELECT window_end_s, value, COUNT(*) AS n FROM {view_name} GROUP BY window_end_s, value"
-        )
-        sink.write(counted, epoch)
+        try:
+            if parsed.isEmpty():
+                return
+            parsed.createOrReplaceTempView(view_name)
+            counted = df.sparkSession.sql(
+                f"SELECT window_end_s, value, COUNT(*) AS n FROM {view_name} GROUP BY window_end_s, value"
+            )
+            sink.write(counted, epoch)
+        finally:
+            parsed.unpersist()
 
     stream = distinct_arrivals(records)
     return Job(start(stream.writeStream.foreachBatch(write), checkpoint, trigger), sink)
