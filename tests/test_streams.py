@@ -254,3 +254,12 @@ def test_epoch_table_rolls_up_completed_shards(spark, scratch_dir):
     assert os.path.exists(f"{scratch_dir}/t/_rolled/upto=1") and os.path.exists(f"{scratch_dir}/t/_rolled/upto=3")
     recent = table.rows(spark).select("epoch").distinct().collect()
     assert sorted(r.epoch for r in recent) == [3, 4]
+
+
+def test_sql_group_count_matches_batch_grouping(spark, root):
+    got = S.window_sql_group_count_job(spark, root, field="messageType")
+    parsed = M.parsed_messages(spark, root)
+    from eddy.functions.text import epoch_seconds
+
+    want = parsed.groupBy((epoch_seconds("timestamp") + 1).alias("window_end_s"), "messageType").count()
+    assert _rows(got, ["window_end_s", "n"]) == _rows(want.withColumnRenamed("count", "n"), ["window_end_s", "n"])
