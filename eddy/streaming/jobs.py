@@ -292,53 +292,104 @@ def window_counts_table(path: str, view: str | None) -> EpochTable:
     return EpochTable(path, view, keys=["spec", "kind", "window_end_s", "messageType"], values=["n"])
 
 
+class ReportProgress:
+    """How far the report has got, one small record per micro-batch.
+
+    Per spec: the newest window end seen, the first non-empty window end and
+    the last window end reported, all cumulative. Records are grouped in
+    shards of micro-batches like the counts, so finding the previous record
+    lists at most two small folders, and a replayed micro-batch reads the
+    same predecessor and writes the same record.
+    """
+
+    SCHEMA = "spec string, newest long, first long, reported long"
+
+    def __init__(self, path: str, shard_size: int = 1000) -> None:
+        self.path = path.rstrip("/")
+        self.shard_size = shard_size
+        self._epochs = EpochTable(self.path)
+
+    def _epochs_in(self, spark: SparkSession, shard: int) -> list[int]:
+        return self._epochs._children(spark, f"{self.path}/shard={shard}", "epoch=")
+
+    def before(self, spark: SparkSession, epoch: int) -> dict[str, tuple]:
+        """The cumulative record of the newest micro-batch before ``epoch`` (empty if none)."""
+        shard = epoch // self.shard_size
+        shards = [shard, shard - 1] + sorted(self._epochs._children(spark, self.path, "shard="), reverse=True)
+        for k in shards:
+            found = [e for e in self._epochs_in(spark, k) if e < epoch] if k >= 0 else []
+            if found:
+                rows = spark.read.parquet(f"{self.path}/shard={k}/epoch={max(found)}").collect()
+                return {r["spec"]: (r["newest"], r["first"], r["reported"]) for r in rows}
+        return {}
+
+    def save(self, spark: SparkSession, epoch: int, state: dict[str, tuple]) -> None:
+        rows = [(spec, *vals) for spec, vals in state.items()]
+        (
+            spark.createDataFrame(rows, self.SCHEMA).coalesce(1)
+            .write.mode("overwrite")
+            .parquet(f"{self.path}/shard={epoch // self.shard_size}/epoch={int(epoch)}")
+        )
+
+
 def report_closed_windows(
-    spark: SparkSession, counts: EpochTable, lines: EpochTable, epoch: int, specs, delay_s: int = 0
+    spark: SparkSession, counts: EpochTable, batch_rows: DataFrame, lines: EpochTable, epoch: int,
+    specs, delay_s: int = 0,
 ) -> None:
     """Render the report lines of windows that closed with micro-batch ``epoch``.
 
     A window of a spec is closed once its end lies at least one window
-    length plus ``delay_s`` behind the newest window end stored for that
-    spec. Lines for windows closed up to ``epoch`` and not reported by an
-    earlier micro-batch are stored under ``epoch``, so a replay rewrites the
-    same lines. Counts come from all micro-batches so far, with 0 totals
-    for empty windows; a window still open when the input stops is never
-    reported.
+    length plus ``delay_s`` behind the newest window end seen for that spec.
+    Lines for closed windows not reported by an earlier micro-batch are
+    stored under ``epoch``, so a replay rewrites the same lines. Counts are
+    summed over all micro-batches so far, for the closed range only (the
+    range filter reaches the Parquet scan), with 0 totals for empty windows;
+    a window still open when the input stops is never reported. Progress is
+    carried in :class:`ReportProgress`, so no micro-batch rescans history.
     """
-    stored = counts.rows(spark).where(F.col("epoch") <= F.lit(int(epoch)))
-    newest = {r["spec"]: r["hi"] for r in stored.groupBy("spec").agg(F.max("window_end_s").alias("hi")).collect()}
-    first = {r["spec"]: r["lo"] for r in stored.where("kind = 'total' AND n > 0").groupBy("spec")
-             .agg(F.min("window_end_s").alias("lo")).collect()}
-    done = {}
-    if lines.exists(spark):
-        earlier = lines.rows(spark).where(F.col("epoch") < F.lit(int(epoch)))
-        done = {r["spec"]: r["hi"] for r in earlier.groupBy("spec").agg(F.max("window_end_s").alias("hi")).collect()}
-    summed_counts = stored.drop("epoch").groupBy("spec", "kind", "window_end_s", "messageType").agg(
-        F.sum("n").cast("long").alias("n")
-    )
+    progress = ReportProgress(f"{lines.path}/_progress")
+    state = progress.before(spark, int(epoch))
+    seen = {
+        r["spec"]: (r["hi"], r["lo"])
+        for r in batch_rows.groupBy("spec").agg(
+            F.max("window_end_s").alias("hi"),
+            F.min(F.when((F.col("kind") == "total") & (F.col("n") > 0), F.col("window_end_s"))).alias("lo"),
+        ).collect()
+    }
+    stored = counts.rows(spark).where(F.col("epoch") <= F.lit(int(epoch))).drop("epoch")
     parts = []
     for spec in specs:
-        if spec.name not in newest or spec.name not in first:
-            continue
-        horizon = newest[spec.name] - spec.length - delay_s
-        lo = max(first[spec.name], (done.get(spec.name) or first[spec.name] - spec.slide) + spec.slide)
-        if horizon < lo:
+        newest, first, reported = state.get(spec.name, (None, None, None))
+        hi, lo_seen = seen.get(spec.name, (None, None))
+        newest = max(x for x in (newest, hi) if x is not None) if (newest, hi) != (None, None) else None
+        firsts = [x for x in (first, lo_seen) if x is not None]
+        first = min(firsts) if firsts else None
+        if newest is None or first is None:
+            state[spec.name] = (newest, first, reported)
             continue
-        window = (F.col("spec") == spec.name) & F.col("window_end_s").between(lo, horizon)
-        part = summed_counts.where(window)
-        grid = spark.range(lo // spec.slide, horizon // spec.slide + 1).select(
-            F.lit(spec.name).alias("spec"), (F.col("id") * spec.slide).alias("window_end_s"),
-            F.lit(0).cast("long").alias("n"),
-        )
-        totals = part.where("kind = 'total'").select("spec", "window_end_s", "n").unionByName(grid).groupBy(
-            "spec", "window_end_s").agg(F.sum("n").cast("long").alias("n"))
-        by_type = part.where("kind = 'type'").select("spec", "window_end_s", "messageType", "n")
-        parts.append(W.report_lines(totals, by_type))
+        horizon = newest - spec.length - delay_s
+        lo = max(first, (reported if reported is not None else first - spec.slide) + spec.slide)
+        if horizon >= lo:
+            in_range = (F.col("spec") == spec.name) & F.col("window_end_s").between(lo, horizon)
+            part = stored.where(in_range).groupBy("kind", "window_end_s", "messageType").agg(
+                F.sum("n").cast("long").alias("n")
+            ).withColumn("spec", F.lit(spec.name))
+            grid = spark.range(lo // spec.slide, horizon // spec.slide + 1).select(
+                F.lit(spec.name).alias("spec"), (F.col("id") * spec.slide).alias("window_end_s"),
+                F.lit(0).cast("long").alias("n"),
+            )
+            totals = part.where("kind = 'total'").select("spec", "window_end_s", "n").unionByName(grid).groupBy(
+                "spec", "window_end_s").agg(F.sum("n").cast("long").alias("n"))
+            by_type = part.where("kind = 'type'").select("spec", "window_end_s", "messageType", "n")
+            parts.append(W.report_lines(totals, by_type))
+            reported = horizon
+        state[spec.name] = (newest, first, reported)
     if parts:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         lines.write(out, epoch)
+    progress.save(spark, int(epoch), state)
 
 
 def topic_a_window_job(
@@ -389,9 +440,11 @@ def topic_a_window_job(
                     F.lit(None).cast("string").alias("messageType"), "n",
                 )
             )
+            rows = rows.persist()
             sink.write(rows, epoch)
             if report is not None:
-                report_closed_windows(df.sparkSession, sink, report, epoch, specs, report_delay_s)
+                report_closed_windows(df.sparkSession, sink, rows, report, epoch, specs, report_delay_s)
+            rows.unpersist()
         finally:
             parsed.unpersist()
 
