@@ -128,3 +128,14 @@ def test_resume_offsets_as_kafka_starting_offsets(spark):
     assert json.loads(resume_offsets_json(resume)) == {
         "lines": {"0": 776318}, "test": {"0": 38125, "1": 116000}
     }
+
+
+def test_cluster_settings_scale_with_input():
+    from eddy.session import cluster_conf
+
+    small = cluster_conf(10 * 2**20, total_cores=8)
+    big = cluster_conf(100 * 2**40, total_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert big["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
