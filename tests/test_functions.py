@@ -41,6 +41,7 @@ def test_tokens_match_java_split_on_all_short_strings(spark):
 
 
 def test_decode_replaces_invalid_bytes(spark):
+    # Deliberately broken UTF-8, made up for the test.
     samples = [b"ab\xffcd", b"\xff\xfe", b"\xe2\x82", b"\xe2\x82x", b"\xed\xa0\x80", b"ok \r\n"]
     rows = spark.createDataFrame([(b,) for b in samples], "v binary").select("v", decode_utf8("v").alias("s")).collect()
     for r in rows:
@@ -88,6 +89,7 @@ def test_lenient_json_rule(spark):
 
 
 def test_message_id_only_from_integers(spark):
+    # Payloads made up for the test.
     payloads = ['{"messageId":12}', '{"messageId":"12"}', '{"messageId":1.5}',
                 '{"messageId":99999999999999999999}', '{"messageId":-3}', '{"messageId":true}']
     df = spark.createDataFrame([(p.encode(),) for p in payloads], "value binary")
@@ -121,6 +123,7 @@ def test_resume_offsets_as_kafka_starting_offsets(spark):
 
     from eddy.sources.kafka import resume_offsets_json
 
+    # Resume points made up for the test.
     resume = spark.createDataFrame(
         [("test", 0, 38125), ("test", 1, 116000), ("lines", 0, 776318)],
         "topic string, partition int, resume_offset bigint",

@@ -33,6 +33,7 @@ def test_lateness_same_for_any_block_size(spark, root, block):
 
 
 def test_gaps_on_hand_made_offsets(spark):
+    # Offsets made up for the test.
     ids = spark.createDataFrame(
         [("t", 0, o) for o in [5, 6, 9, 10, 11, 20, 21, 40]] + [("t", 1, 3), ("u", 0, 1), ("u", 0, 3)],
         "topic string, partition int, offset bigint",

@@ -93,6 +93,7 @@ def test_restart_and_replay_leave_word_counts_unchanged(spark, root, scratch_dir
 
 def test_replayed_micro_batch_overwrites_only_itself(spark, scratch_dir):
     sink = J.word_count_table(f"{scratch_dir}/t", None)
+    # Lines made up for the test.
     at = datetime(2026, 11, 2, tzinfo=timezone.utc)
     batch0 = spark.createDataFrame([("red blue red", at), ("blue", at)], "value string, ts timestamp")
     batch1 = spark.createDataFrame([("red green", at.replace(second=5))], "value string, ts timestamp")
