@@ -142,3 +142,11 @@ def test_cluster_settings_scale_with_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert big["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
+
+
+def test_command_line_runs_a_query(spark, data_dir, scratch_dir):
+    from eddy.__main__ import main
+
+    out = f"{scratch_dir}/out"
+    main(["query", "messages.window_sliding_60s_10s", "--tables", f"{data_dir}/sf0.001", "--out", out])
+    assert spark.read.parquet(out).count() > 0
