@@ -50,12 +50,13 @@ def offset_gaps(ids: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     )
 
 
-def late_arrivals(recs: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
-    """``topic, partition, records, late, max_late_ms, p_late`` per Kafka partition.
+def lateness(recs: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """``topic, partition, offset, late_ms`` for distinct records; ``late_ms`` null when on time.
 
     A record is late when its timestamp is before the largest timestamp of
-    any record with a smaller offset in its partition. ``recs`` holds
-    distinct records with ``topic, partition, offset, timestamp``.
+    any record with a smaller offset in its partition; ``late_ms`` is that
+    difference in whole milliseconds, rounded down. ``recs`` holds distinct
+    records with ``topic, partition, offset, timestamp``.
     """
     d = _blocked(recs.select(*PARTITION, "offset", "timestamp"), block)
     before = Window.partitionBy(*PARTITION, "_blk").orderBy("offset").rowsBetween(
@@ -66,16 +67,46 @@ def late_arrivals(recs: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     earlier = Window.partitionBy(*PARTITION).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = blocks.select(*PARTITION, "_blk", F.max("_bmax").over(earlier).alias("_prev_blks"))
     prior = F.greatest(F.col("_in_blk"), F.col("_prev_blks"))
-    lateness_ms = F.when(
+    late_ms = F.when(
         F.col("timestamp") < prior,
         F.floor((F.unix_micros(prior) - F.unix_micros(F.col("timestamp"))) / F.lit(1000)),
+    ).cast("long")
+    return rows.join(carried, [*PARTITION, "_blk"]).select(*PARTITION, "offset", late_ms.alias("late_ms"))
+
+
+def late_arrivals(recs: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """``topic, partition, records, late, max_late_ms, p_late`` per Kafka partition (see :func:`lateness`)."""
+    return lateness(recs, block).groupBy(*PARTITION).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("late_ms").alias("late"),
+        F.coalesce(F.max("late_ms"), F.lit(0)).cast("long").alias("max_late_ms"),
+        (F.count("late_ms") / F.count(F.lit(1))).cast("double").alias("p_late"),
     )
-    scored = rows.join(carried, [*PARTITION, "_blk"]).select(*PARTITION, lateness_ms.alias("_late_ms"))
-    return scored.groupBy(*PARTITION).agg(
+
+
+def watermark_delays(recs: DataFrame, quantiles=(0.5, 0.99), block: int = OFFSET_BLOCK) -> DataFrame:
+    """Per Kafka topic: how late its late records are, and a watermark delay that keeps almost all.
+
+    ``topic, records, late, p50_late_ms, p99_late_ms, max_late_ms,
+    suggested_delay_s``: quantiles of the lateness of late records (from a
+    mergeable quantile sketch, rank error 1/10000), and the 0.99 quantile
+    rounded up to whole seconds as the delay that would keep 99% of the late
+    records (0 when nothing is late).
+    """
+    late = lateness(recs, block)
+    q = F.percentile_approx("late_ms", list(quantiles), 10000)
+    stats = late.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count("_late_ms").alias("late"),
-        F.coalesce(F.max("_late_ms"), F.lit(0)).cast("long").alias("max_late_ms"),
-        (F.count("_late_ms") / F.count(F.lit(1))).cast("double").alias("p_late"),
+        F.count("late_ms").alias("late"),
+        q.alias("_q"),
+        F.coalesce(F.max("late_ms"), F.lit(0)).cast("long").alias("max_late_ms"),
+    )
+    return stats.select(
+        "topic", "records", "late",
+        F.col("_q")[0].cast("long").alias("p50_late_ms"),
+        F.col("_q")[1].cast("long").alias("p99_late_ms"),
+        "max_late_ms",
+        F.coalesce(F.ceil(F.col("_q")[1] / F.lit(1000)), F.lit(0)).cast("long").alias("suggested_delay_s"),
     )
 
 

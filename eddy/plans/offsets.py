@@ -29,6 +29,11 @@ def late_arrivals_by_partition(spark: SparkSession, root: str) -> DataFrame:
     return O.late_arrivals(_ids(spark, root, ORDER_MSGS, "timestamp"))
 
 
+def watermark_delay_suggestion(spark: SparkSession, root: str) -> DataFrame:
+    """Per order topic, lateness quantiles of late records and a watermark delay keeping 99% of them."""
+    return O.watermark_delays(_ids(spark, root, ORDER_MSGS, "timestamp"))
+
+
 def resume_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Where each text-line partition resumes after a stop, from the offset log."""
     first = O.partition_first_offsets(landed_records(spark, root, LINE_MSGS))
