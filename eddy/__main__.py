@@ -19,8 +19,10 @@ import importlib
 from pyspark.sql import SparkSession
 
 
-def _session() -> SparkSession:
-    spark = SparkSession.builder.appName("eddy").getOrCreate()
+def _session(ui: bool = False) -> SparkSession:
+    # The web UI opens a port; it stays off unless asked for.
+    builder = SparkSession.builder.appName("eddy").config("spark.ui.enabled", str(ui).lower())
+    spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
@@ -28,7 +30,7 @@ def _session() -> SparkSession:
 def _query(args) -> None:
     module, _, name = args.name.partition(".")
     fn = getattr(importlib.import_module(f"eddy.plans.{module}"), name)
-    df = fn(_session(), args.tables)
+    df = fn(_session(args.ui), args.tables)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
@@ -39,7 +41,7 @@ def _live(args, kind: str) -> None:
     from eddy.sources.kafka import subscribe
     from eddy.streaming import jobs
 
-    spark = _session()
+    spark = _session(args.ui)
     records = subscribe(spark, args.bootstrap, args.topics, starting_offsets=args.starting_offsets)
     trigger = {"processingTime": args.trigger}
     if kind == "windows":
@@ -72,6 +74,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--trigger", default=every)
         p.add_argument("--view", default=view)
         p.add_argument("--starting-offsets", default="latest")
+    for p in sub.choices.values():
+        p.add_argument("--ui", action="store_true", help="serve Spark's web UI")
     args = parser.parse_args(argv)
     if args.command == "query":
         _query(args)
