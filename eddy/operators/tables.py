@@ -59,9 +59,9 @@ def refresh(spark: SparkSession, name: str) -> DataFrame:
 def publish_view(spark: SparkSession, table: str, view: str) -> DataFrame:
     """(Re-)register a global view over the stored table after a write.
 
-    A global temporary view is visible to every session of the application,
-    including the SQL endpoint, and is defined over the table name, so it
-    reads the files present when a query starts.
+    A global temporary view is visible to every session of the application
+    (also to a SQL server started inside it), and it is defined over the
+    table name, so a query reads the files present when it starts.
     """
     spark.catalog.refreshTable(table)
     spark.table(table).createOrReplaceGlobalTempView(view)
