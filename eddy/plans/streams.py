@@ -10,6 +10,7 @@ under the session's checkpoint root. The same job builders in
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from eddy.operators import offsets as O
 from eddy.operators import tables as Tb
 from eddy.operators import windows as W
-from eddy.session import run_dir
+from eddy.session import run_dir, stream_partitions
 from eddy.sources.kafka import landed_records, parse_topics, stream_landed_records
 from eddy.sources.socket import stream_landed_lines
 from eddy.sources.tables import read_table
@@ -30,6 +31,18 @@ SOCKET_LINES = "socket_lines"
 OFFSET_COMMITS = "offset_commits"
 
 
+def _stream_sized(fn):
+    """Run a replay with streaming state partitions sized to the cluster's cores (see
+    :func:`eddy.session.stream_partitions`)."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str, *args, **kwargs):
+        with stream_partitions(spark):
+            return fn(spark, root, *args, **kwargs)
+
+    return run
+
+
 def _orders(spark: SparkSession, root: str) -> DataFrame:
     return stream_landed_records(spark, root, f"{ORDER_MSGS}.parquet")
 
@@ -42,6 +55,7 @@ def _view(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:8]}"
 
 
+@_stream_sized
 def source_socket_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every received line, streamed into a Parquet table and read back unchanged."""
     base = run_dir(spark, "source_socket_lines")
@@ -51,6 +65,7 @@ def source_socket_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/lines")
 
 
+@_stream_sized
 def source_kafka_topics(spark: SparkSession, root: str, topics: str | None = None) -> DataFrame:
     """The records of the listed topics, each Kafka record once, streamed and read back."""
     base = run_dir(spark, "source_kafka_topics")
@@ -63,6 +78,7 @@ def source_kafka_topics(spark: SparkSession, root: str, topics: str | None = Non
     return spark.read.parquet(f"{base}/records")
 
 
+@_stream_sized
 def socket_word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-batch word counts of the received lines, from the live table the job keeps."""
     base = run_dir(spark, "socket_word_count_job")
@@ -72,6 +88,7 @@ def socket_word_count_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(f"global_temp.{view}").select("batch_id", "batch_time", "name", "count")
 
 
+@_stream_sized
 def kafka_word_count_job(spark: SparkSession, root: str, topics: str = "test,lines") -> DataFrame:
     """Per-batch word counts of the Kafka text lines of ``topics``, from the live table."""
     base = run_dir(spark, "kafka_word_count_job")
@@ -82,6 +99,7 @@ def kafka_word_count_job(spark: SparkSession, root: str, topics: str = "test,lin
     return spark.table(f"global_temp.{view}").select("batch_id", "batch_time", "name", "count")
 
 
+@_stream_sized
 def kafka_word_count_parquet_job(
     spark: SparkSession, root: str, table_dir: str, run_id: int = 3, table: str | None = None
 ) -> DataFrame:
@@ -107,6 +125,7 @@ def _topic_a_windows(spark: SparkSession, root: str, specs, name: str) -> DataFr
     return job.sink.result(spark)
 
 
+@_stream_sized
 def topic_a_window_job(spark: SparkSession, root: str) -> DataFrame:
     """Totals (zero-filled) and by-type counts of topic-a messages for the three window sizes."""
     counts = _topic_a_windows(spark, root, W.REPORT_SPECS, "topic_a_window_job")
@@ -121,18 +140,21 @@ def topic_a_window_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@_stream_sized
 def stream_topic_a_last_minute(spark: SparkSession, root: str) -> DataFrame:
     """Topic-a counts by type over the last minute, every 10 seconds, kept current by a stream."""
     counts = _topic_a_windows(spark, root, [W.ONE_MINUTE], "stream_topic_a_last_minute")
     return counts.where(F.col("kind") == "type").select("window_end_s", "messageType", "n")
 
 
+@_stream_sized
 def stream_window_totals_zero_fill(spark: SparkSession, root: str) -> DataFrame:
     """Topic-a totals per window for the three sizes, streamed, with 0 for empty windows."""
     counts = _topic_a_windows(spark, root, W.REPORT_SPECS, "stream_window_totals_zero_fill")
     return W.fill_window_totals(spark, counts.where(F.col("kind") == "total"))
 
 
+@_stream_sized
 def stream_window_counts_watermark(spark: SparkSession, root: str, delay: str = "2 minutes") -> DataFrame:
     """Topic-a counts by type for the three window sizes, each window emitted once when it closes.
 
@@ -154,6 +176,7 @@ def stream_window_counts_watermark(spark: SparkSession, root: str, delay: str =
     return out
 
 
+@_stream_sized
 def stream_word_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each word's total over all Kafka text lines, kept in a live table by a stream."""
     base = run_dir(spark, "stream_word_totals")
@@ -162,6 +185,7 @@ def stream_word_totals(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(f"global_temp.{view}").select("name", "total")
 
 
+@_stream_sized
 def message_archive_job(spark: SparkSession, root: str) -> DataFrame:
     """All accepted messages, archived by the stream and read back through the catalog table."""
     base = run_dir(spark, "message_archive_job")
@@ -176,6 +200,7 @@ def message_archive_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@_stream_sized
 def windows_from_archive(spark: SparkSession, root: str) -> DataFrame:
     """By-type counts of the three window sizes, each computed by a stream over the archive."""
     base = run_dir(spark, "windows_from_archive")
@@ -196,6 +221,7 @@ def windows_from_archive(spark: SparkSession, root: str) -> DataFrame:
     return out.select("spec", "window_end_s", "messageType", "n")
 
 
+@_stream_sized
 def window_sql_group_count_job(spark: SparkSession, root: str, field: str = "topic") -> DataFrame:
     """Per one-second window, counts of accepted messages grouped by ``field``, answered in SQL."""
     base = run_dir(spark, "window_sql_group_count_job")
@@ -206,6 +232,7 @@ def window_sql_group_count_job(spark: SparkSession, root: str, field: str = "top
     return job.sink.result(spark)
 
 
+@_stream_sized
 def word_count_restart_job(spark: SparkSession, root: str, run_id: int = 3) -> DataFrame:
     """Word counts after a restart: each partition resumes after its last committed batch."""
     base = run_dir(spark, "word_count_restart_job")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,3 +76,22 @@ def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = 128
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession, n: int | None = None):
+    """Start streaming queries inside this block with ``n`` shuffle (and state) partitions.
+
+    A streaming query takes its own copy of the session settings when it
+    starts, and the number of state partitions is fixed in its checkpoint
+    from then on; the session's own setting is restored on leaving the
+    block. ``n`` defaults to the cluster's cores: state partitions sized for
+    the stream rather than for the largest batch query.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
