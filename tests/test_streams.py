@@ -264,3 +264,10 @@ def test_sql_group_count_matches_batch_grouping(spark, root):
 
     want = parsed.groupBy((epoch_seconds("timestamp") + 1).alias("window_end_s"), "messageType").count()
     assert _rows(got, ["window_end_s", "n"]) == _rows(want.withColumnRenamed("count", "n"), ["window_end_s", "n"])
+
+
+def test_stream_equals_batch_on_odd_tables(spark, data_dir):
+    odd = os.path.join(data_dir, "odd")
+    assert _rows(S.socket_word_count_job(spark, odd)) == _rows(Wp.socket_word_counts(spark, odd))
+    assert _rows(S.stream_topic_a_last_minute(spark, odd)) == _rows(M.window_sliding_60s_10s(spark, odd))
+    assert _rows(S.source_socket_lines(spark, odd)) == _rows(spark.read.parquet(f"{odd}/socket_lines.parquet"))
