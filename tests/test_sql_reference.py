@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from eddy.plans import messages, offsets, tables, words
+from eddy.plans import messages, offsets, streams, tables, words
 
 TABLES = ["order_msgs", "line_msgs", "socket_lines", "prior_counts", "offset_commits"]
 
@@ -34,6 +34,7 @@ CASES = [
     ("commit_log_check", offsets.commit_log_check, offsets.COMMIT_CHAIN_SQL),
     ("hot_keys_by_topic", offsets.hot_keys_by_topic, offsets.HOT_KEYS_SQL),
     ("dedupe_kafka_records", messages.dedupe_kafka_records, messages.DISTINCT_RECORDS_SQL),
+    ("source_kafka_topics", streams.source_kafka_topics, messages.DISTINCT_RECORDS_SQL),
     ("micro_batch_assign", messages.micro_batch_assign, messages.MICRO_BATCHES_SQL),
     ("publish_live_view", tables.publish_live_view, tables.STORED_ROWS_SQL),
     ("union_all_batches", words.union_all_batches, words.ACCUMULATED_ROWS_SQL),
