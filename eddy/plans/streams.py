@@ -25,6 +25,10 @@ from eddy.sources.socket import stream_landed_lines
 from eddy.sources.tables import read_table
 from eddy.streaming import jobs as J
 
+# Replays read a bounded input, so every record id is remembered: repeats
+# are dropped however far apart they arrive.
+EXACT = None
+
 ORDER_MSGS = "order_msgs"
 LINE_MSGS = "line_msgs"
 SOCKET_LINES = "socket_lines"
@@ -73,7 +77,7 @@ def source_kafka_topics(spark: SparkSession, root: str, topics: str | None = Non
     names = parse_topics(topics)
     if names is not None:
         records = records.where(F.col("topic").isin(names))
-    writer = J.distinct_arrivals(records).writeStream.format("parquet").option("path", f"{base}/records")
+    writer = J.distinct_arrivals(records, EXACT).writeStream.format("parquet").option("path", f"{base}/records")
     J.Job(J.start(writer, f"{base}/checkpoint")).run_to_end()
     return spark.read.parquet(f"{base}/records")
 
@@ -94,7 +98,8 @@ def kafka_word_count_job(spark: SparkSession, root: str, topics: str = "test,lin
     base = run_dir(spark, "kafka_word_count_job")
     view = _view("kafka_word_counts")
     J.kafka_word_count_job(
-        _lines(spark, root), f"{base}/table", f"{base}/checkpoint", view, parse_topics(topics)
+        _lines(spark, root), f"{base}/table", f"{base}/checkpoint", view, parse_topics(topics),
+        dedupe_horizon=EXACT,
     ).run_to_end()
     return spark.table(f"global_temp.{view}").select("batch_id", "batch_time", "name", "count")
 
@@ -112,7 +117,9 @@ def kafka_word_count_parquet_job(
     base = run_dir(spark, "kafka_word_count_parquet_job")
     t = table or f"word_counts_{uuid.uuid4().hex[:8]}"
     Tb.register_table(spark, t, table_dir, Tb.WORD_TABLE_SCHEMA)
-    J.append_word_counts_job(spark, _lines(spark, root), t, run_id, f"{base}/checkpoint").run_to_end()
+    J.append_word_counts_job(
+        spark, _lines(spark, root), t, run_id, f"{base}/checkpoint", dedupe_horizon=EXACT
+    ).run_to_end()
     return Tb.refresh(spark, t)
 
 
@@ -120,7 +127,7 @@ def _topic_a_windows(spark: SparkSession, root: str, specs, name: str) -> DataFr
     base = run_dir(spark, name)
     job = J.topic_a_window_job(
         _orders(spark, root), f"{base}/windows", f"{base}/quarantine", f"{base}/checkpoint",
-        specs=specs, view=_view("topic_a_windows"),
+        specs=specs, view=_view("topic_a_windows"), dedupe_horizon=EXACT,
     ).run_to_end()
     return job.sink.result(spark)
 
@@ -181,7 +188,9 @@ def stream_word_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each word's total over all Kafka text lines, kept in a live table by a stream."""
     base = run_dir(spark, "stream_word_totals")
     view = _view("word_totals")
-    J.word_totals_job(_lines(spark, root), f"{base}/table", f"{base}/checkpoint", view).run_to_end()
+    J.word_totals_job(
+        _lines(spark, root), f"{base}/table", f"{base}/checkpoint", view, dedupe_horizon=EXACT
+    ).run_to_end()
     return spark.table(f"global_temp.{view}").select("name", "total")
 
 
@@ -192,7 +201,7 @@ def message_archive_job(spark: SparkSession, root: str) -> DataFrame:
     table = f"message_archive_{uuid.uuid4().hex[:8]}"
     J.message_archive_job(
         spark, _orders(spark, root), f"{base}/archive", table, f"{base}/checkpoint",
-        quarantine_dir=f"{base}/quarantine",
+        quarantine_dir=f"{base}/quarantine", dedupe_horizon=EXACT,
     ).run_to_end()
     return spark.table(table).select(
         "window_end_s", "src_topic", "src_partition", "src_offset",
@@ -206,7 +215,8 @@ def windows_from_archive(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "windows_from_archive")
     table = f"message_archive_{uuid.uuid4().hex[:8]}"
     J.message_archive_job(
-        spark, _orders(spark, root), f"{base}/archive", table, f"{base}/archive_checkpoint"
+        spark, _orders(spark, root), f"{base}/archive", table, f"{base}/archive_checkpoint",
+        dedupe_horizon=EXACT,
     ).run_to_end()
     results = []
     for spec in W.REPORT_SPECS:
@@ -227,7 +237,7 @@ def window_sql_group_count_job(spark: SparkSession, root: str, field: str = "top
     base = run_dir(spark, "window_sql_group_count_job")
     job = J.window_sql_group_count_job(
         _orders(spark, root), f"{base}/counts", f"{base}/checkpoint", field=field,
-        view_name=_view("windowed"),
+        view_name=_view("windowed"), dedupe_horizon=EXACT,
     ).run_to_end()
     return job.sink.result(spark)
 
@@ -241,6 +251,6 @@ def word_count_restart_job(spark: SparkSession, root: str, run_id: int = 3) -> D
     view = _view("restart_word_counts")
     J.restart_word_count_job(
         _lines(spark, root), resume, f"{base}/table", f"{base}/commits", f"{base}/checkpoint",
-        run_id, view,
+        run_id, view, dedupe_horizon=EXACT,
     ).run_to_end()
     return spark.table(f"global_temp.{view}").select("batch_id", "batch_time", "name", "count")

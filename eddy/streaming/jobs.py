@@ -5,6 +5,10 @@ files standing in for them), wires it to a checkpointed query and returns
 the :class:`~pyspark.sql.streaming.StreamingQuery` plus the sink to read
 results from. Transform logic is shared with the batch queries, so a stream
 replayed from stored records gives the same answer as the batch query.
+
+Jobs reading Kafka records drop repeated records first (see
+:func:`distinct_arrivals`); ``dedupe_horizon=None`` remembers every record
+id, which is exact and suits bounded replays of at-least-once copies.
 """
 
 from __future__ import annotations
@@ -58,13 +62,21 @@ def start(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuer
     return w.start()
 
 
-def distinct_arrivals(records: DataFrame, horizon: str = "10 minutes") -> DataFrame:
-    """Drop repeated Kafka records that arrive within ``horizon`` of each other.
+# How long record ids are remembered to drop repeats, in processing time.
+DEDUPE_HORIZON = "10 minutes"
+
+
+def distinct_arrivals(records: DataFrame, horizon: str | None = DEDUPE_HORIZON) -> DataFrame:
+    """Drop repeated Kafka records (same topic, partition and offset).
 
     A Kafka source never delivers an offset twice to one checkpointed query;
-    repeats come from at-least-once copies of a topic. Their state is kept
-    for ``horizon`` of processing time and then dropped, so it stays bounded.
+    repeats come from at-least-once copies of a topic. With ``horizon``, ids
+    are kept for that long in processing time and then dropped, so state
+    stays bounded on an endless stream. With ``horizon=None`` every id is
+    kept: exact whatever the gap between copies, for bounded replays.
     """
+    if horizon is None:
+        return records.dropDuplicates(RECORD_ID)
     return (
         records.withColumn("_arrival", F.current_timestamp())
         .withWatermark("_arrival", horizon)
@@ -111,16 +123,19 @@ def kafka_lines(records: DataFrame) -> DataFrame:
 def kafka_word_count_job(
     records: DataFrame, table_dir: str, checkpoint: str, view: str | None = "word_counts_live",
     topics: list[str] | None = None, trigger: dict | None = None,
+    dedupe_horizon: str | None = DEDUPE_HORIZON,
 ) -> Job:
     """Word counts of Kafka text lines of the listed topics, per 5-second batch."""
     if topics is not None:
         records = records.where(F.col("topic").isin(topics))
-    return word_count_job(kafka_lines(distinct_arrivals(records)), table_dir, checkpoint, view, trigger)
+    lines = kafka_lines(distinct_arrivals(records, dedupe_horizon))
+    return word_count_job(lines, table_dir, checkpoint, view, trigger)
 
 
 def word_totals_job(
     records: DataFrame, table_dir: str, checkpoint: str, view: str | None = "word_totals_live",
     trigger: dict | None = None,
+    dedupe_horizon: str | None = DEDUPE_HORIZON,
 ) -> Job:
     """Each word's total over all Kafka text lines, kept in a live table."""
     sink = EpochTable(table_dir, view, keys=["name"], values=["total"])
@@ -129,13 +144,14 @@ def word_totals_job(
         words = Wd.split_words(Wd.with_batch(df))
         sink.write(words.groupBy("name").agg(F.count(F.lit(1)).alias("total")), epoch)
 
-    lines = kafka_lines(distinct_arrivals(records))
+    lines = kafka_lines(distinct_arrivals(records, dedupe_horizon))
     return Job(start(lines.writeStream.foreachBatch(write), checkpoint, trigger), sink)
 
 
 def append_word_counts_job(
     spark: SparkSession, records: DataFrame, table: str, run_id: int, checkpoint: str,
     trigger: dict | None = None, close_after: int = 1,
+    dedupe_horizon: str | None = DEDUPE_HORIZON,
 ) -> Job:
     """Append per-batch word counts of Kafka lines to the existing word-count table ``table``.
 
@@ -162,13 +178,14 @@ def append_word_counts_job(
         appender.flush(spark)
         spark.catalog.refreshTable(table)
 
-    lines = kafka_lines(distinct_arrivals(records))
+    lines = kafka_lines(distinct_arrivals(records, dedupe_horizon))
     return Job(start(lines.writeStream.foreachBatch(write), checkpoint, trigger), on_end=finish)
 
 
 def restart_word_count_job(
     records: DataFrame, resume: DataFrame, table_dir: str, commit_log: str, checkpoint: str,
     run_id: int, view: str | None = "word_counts_live", trigger: dict | None = None,
+    dedupe_horizon: str | None = DEDUPE_HORIZON,
 ) -> Job:
     """Word counts of the records at or after each partition's resume point.
 
@@ -181,7 +198,7 @@ def restart_word_count_job(
     sink = word_count_table(table_dir, view)
     points = resume.select("topic", "partition", "resume_offset")
     pending = (
-        distinct_arrivals(records)
+        distinct_arrivals(records, dedupe_horizon)
         .join(points, ["topic", "partition"])
         .where(F.col("offset") >= F.col("resume_offset"))
         .drop("resume_offset")
@@ -397,6 +414,7 @@ def topic_a_window_job(
     specs=W.REPORT_SPECS, view: str | None = "topic_a_windows", trigger: dict | None = None,
     heartbeat_rows_per_second: int | None = None, report_dir: str | None = None,
     report_delay_s: int = 0,
+    dedupe_horizon: str | None = DEDUPE_HORIZON,
 ) -> Job:
     """Topic-a totals and by-type counts for each window size, per micro-batch.
 
@@ -450,7 +468,7 @@ def topic_a_window_job(
 
     if heartbeat_rows_per_second:
         records = with_heartbeats(records, heartbeat_rows_per_second)
-    stream = distinct_arrivals(records)
+    stream = distinct_arrivals(records, dedupe_horizon)
     return Job(start(stream.writeStream.foreachBatch(write), checkpoint, trigger), sink)
 
 
@@ -515,6 +533,7 @@ def archive_rows(parsed: DataFrame, seconds: int = 5) -> DataFrame:
 def message_archive_job(
     spark: SparkSession, records: DataFrame, archive_dir: str, table: str, checkpoint: str,
     quarantine_dir: str | None = None, trigger: dict | None = None,
+    dedupe_horizon: str | None = DEDUPE_HORIZON,
 ) -> Job:
     """Append accepted messages to a Parquet archive each micro-batch, with a table over it.
 
@@ -539,7 +558,7 @@ def message_archive_job(
         finally:
             parsed.unpersist()
 
-    stream = distinct_arrivals(records)
+    stream = distinct_arrivals(records, dedupe_horizon)
     return Job(start(stream.writeStream.foreachBatch(write), checkpoint, trigger), sink)
 
 
@@ -563,6 +582,7 @@ def archive_window_job(
 def window_sql_group_count_job(
     records: DataFrame, table_dir: str, checkpoint: str, field: str = "topic",
     view_name: str = "windowed", trigger: dict | None = None,
+    dedupe_horizon: str | None = DEDUPE_HORIZON,
 ) -> Job:
     """Per micro-batch, expose the accepted messages as a SQL view and count by window and field.
 
@@ -593,5 +613,5 @@ def window_sql_group_count_job(
         finally:
             parsed.unpersist()
 
-    stream = distinct_arrivals(records)
+    stream = distinct_arrivals(records, dedupe_horizon)
     return Job(start(stream.writeStream.foreachBatch(write), checkpoint, trigger), sink)
