@@ -211,7 +211,8 @@ def test_report_lines_stored_as_windows_close(spark, root, scratch_dir):
     assert _rows(got) == _rows(want)
 
 
-def test_record_repeated_in_a_later_micro_batch_counts_once(spark, root, scratch_dir):
+@pytest.mark.parametrize("horizon", [J.DEDUPE_HORIZON, None])
+def test_record_repeated_in_a_later_micro_batch_counts_once(spark, root, scratch_dir, horizon):
     """The second file repeats a third of the first; each Kafka record still counts once."""
     inbox = f"{scratch_dir}/inbox"
     os.makedirs(inbox)
@@ -219,7 +220,9 @@ def test_record_repeated_in_a_later_micro_batch_counts_once(spark, root, scratch
     pq.write_table(t, f"{inbox}/lines-0.parquet")
     pq.write_table(t.slice(0, t.num_rows // 3), f"{inbox}/lines-1.parquet")
     stream = stream_landed_records(spark, inbox, "lines-*.parquet", max_files_per_trigger=1)
-    job = J.kafka_word_count_job(stream, f"{scratch_dir}/t", f"{scratch_dir}/c", "repeat_counts").run_to_end()
+    job = J.kafka_word_count_job(
+        stream, f"{scratch_dir}/t", f"{scratch_dir}/c", "repeat_counts", dedupe_horizon=horizon
+    ).run_to_end()
     got = spark.table("global_temp.repeat_counts").select("batch_id", "batch_time", "name", "count")
     assert _rows(got) == _rows(Wp.kafka_word_counts(spark, root, topics=None))
     assert job.sink.rows(spark).select("epoch").distinct().count() >= 1
