@@ -8,6 +8,8 @@ from eddy.functions.json import (
     field_text,
     parse_messages,
     reject_reason,
+    with_json_object,
+    with_reject_reason,
 )
 
 __all__ = [
@@ -21,4 +23,6 @@ __all__ = [
     "field_text",
     "parse_messages",
     "reject_reason",
+    "with_json_object",
+    "with_reject_reason",
 ]

@@ -141,6 +141,8 @@ def field_text(value: Column | str, field: str) -> Column:
 
     The result is a struct with the single field ``v``: null struct means the
     message was rejected, a null ``v`` means the field was null or missing.
+    As a plain expression it may be evaluated once per use; to filter on it
+    and select it, parse with :func:`with_json_object` instead.
     """
     schema = T.StructType([T.StructField(field, T.StringType())])
     obj = json_object(utf8_text(value), schema)
