@@ -80,9 +80,10 @@ def window_count_anomaly(spark: SparkSession, root: str, threshold: float = 4.0)
     stats = _join_types(med, mad)
     scale = F.col("mad") * F.lit(1.4826)
     score = F.when(scale > 0, F.abs(F.col("n") - F.col("median")) / scale)
-    flagged = F.when(
-        scale > 0, score > F.lit(threshold)
-    ).otherwise((F.col("n") != F.col("median")) & (F.col("n") > F.lit(threshold) * F.greatest(F.col("median"), F.lit(1))))
+    far_from_flat = (F.col("n") != F.col("median")) & (
+        F.col("n") > F.lit(threshold) * F.greatest(F.col("median"), F.lit(1))
+    )
+    flagged = F.when(scale > 0, score > F.lit(threshold)).otherwise(far_from_flat)
     return _join_types(counts, stats).select(
         ((F.col("minute") + 1) * MINUTE).alias("window_end_s"),
         "messageType",
@@ -106,8 +107,9 @@ def message_rate_forecast(
     minute index, the slope is ``(Σxy - L·x̄·ȳ) / (L(L²-1)/12)`` over the L
     minutes; only minutes with messages add to ``Σxy`` and ``Σy``, so the
     zeros cost nothing. On held-out minutes of bursty traffic the flat level
-    (``trend_weight=0``) had the lowest squared error, so it is the default. ``until_minute`` (a minute index, epoch seconds // 60) cuts the
-    history there, to score forecasts against the minutes that followed.
+    (``trend_weight=0``) had the lowest squared error, so it is the default.
+    ``until_minute`` (a minute index, epoch seconds // 60) cuts the history
+    there, to score forecasts against the minutes that followed.
     Output: ``messageType, window_end_s, forecast``.
     """
     counts = minute_counts(spark, root)
