@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from functools import lru_cache
 
-import numpy as np
-
 # White space with the word after it. The control characters 1C-1F are white
 # space to Python but not to the tokenizers, so they count as word characters.
 _PIECES = re.compile(r"\s*(?:\S|[\x1c-\x1f])+|\s+")
@@ -47,19 +46,24 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._remember = remember
         self._known: dict[str, bytes] = {}
+        # Some tokenizers ignore case and the white space before a word.
+        self._plain = len({tuple(self._tokenizer.encode(t, add_special_tokens=False).ids) for t in ("zq", "ZQ", " zq", "\nzq")}) == 1
 
     def _learn(self, pieces: set[str]) -> dict[str, bytes]:
         """Ids of new pieces; a word and the marks after it are looked up apart, as they never merge."""
         known, ids, ends = self._known, {}, {}
         for p in pieces:
             word = p.rstrip(_MARKS)
-            if len(word) < len(p) and word[-1:].isalpha():
-                ends[p] = (word, p[len(word):])
+            marks = p[len(word):]
+            if self._plain and p.isascii():
+                word = word.lstrip(" \n").lower()
+            if word != p and word[-1:].isalpha():
+                ends[p] = (word, marks)
         parts = [p for p in {p for p in pieces if p not in ends}.union(*ends.values()) if p not in known]
         for start in range(0, len(parts), 4096):
             some = parts[start:start + 4096]
             for p, e in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                ids[p] = np.array(e.ids, dtype="<u4").tobytes()
+                ids[p] = struct.pack(f"<{len(e.ids)}I", *e.ids)
         get = lambda p: ids[p] if p in ids else known[p]
         ids.update({p: get(word) + get(marks) for p, (word, marks) in ends.items()})
         known.update((p, x) for p, x in ids.items() if len(p) <= 40)
@@ -69,7 +73,7 @@ class TextEncoder:
         """The ids of each text (null: as empty), followed by ``end_id`` if given."""
         if len(self._known) > self._remember:
             self._known = {}
-        end = b"" if end_id is None else np.array(end_id, dtype="<u4").tobytes()
+        end = b"" if end_id is None else struct.pack("<I", end_id)
         known = self._known
         cut = [_cut(t or "") for t in texts]
         new = self._learn({p for p in set().union(*cut) if p not in known})
