@@ -105,7 +105,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: int, wit
 def pack(pieces: DataFrame, size: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length`` (1 to ``size``).
 
-    Any further columns are kept. An empty table gives an empty result.
+    Any further columns are kept. An empty table gives an empty result. Dealing
+    the pieces in order reads them twice, so they should be stored.
     """
     # In order of length, a piece's rank follows from its row number in its
     # partition and the sizes of the partitions before, however many pieces
@@ -152,4 +153,5 @@ def joined_sequences(packed: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str, tokenizer: str = "byte_bpe_50k.json", end_id: int = 2,
                      size: int = 1024) -> DataFrame:
     """All documents' pieces with their places in sequences of at most ``size`` tokens."""
-    return pack(cut_pieces(read_table(spark, root, "documents"), tokenizer_path(tokenizer), end_id, size), size)
+    pieces = cut_pieces(read_table(spark, root, "documents"), tokenizer_path(tokenizer), end_id, size)
+    return pack(stored(pieces, "token-pieces"), size)
