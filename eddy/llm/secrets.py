@@ -13,7 +13,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm.common import map_rows, whole_text
@@ -119,7 +119,7 @@ def scan_secrets(docs: DataFrame, min_bits: float = 50) -> DataFrame:
                     "n_hex long, n_value long, base_sha256 string, spans string")
 
 
-def mask_secrets(texts: F.Column, mark: str = "[secret]") -> F.Column:
+def mask_secrets(texts: Column, mark: str = "[secret]") -> Column:
     """The text column with every secret replaced by ``mark``; null stays null."""
     @F.pandas_udf("string")
     def masked(column):

@@ -7,8 +7,6 @@ log-likelihoods; a text is as toxic as its most toxic words. Characters
 rather than words let inflected and compound forms count as what they are.
 """
 
-from __future__ import annotations
-
 import math
 import re
 from collections import Counter
@@ -196,6 +194,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 100_000) -> D
                          F.expr("if(score >= 0.5, 1, 0)").alias("predicted"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, rows: int = 100_000) -> DataFrame:
+    """The rows of ``docs`` whose text scores below one half; null texts stay."""
+    models = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, rows))
+
+    @F.pandas_udf("double")
+    def score(texts):
+        return texts.map(lambda t: models.value.score(t or ""))
+
+    return docs.where(score("text") < 0.5)
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out fold."""
     return score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
