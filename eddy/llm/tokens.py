@@ -13,6 +13,7 @@ import re
 import struct
 import zlib
 from functools import lru_cache
+from unicodedata import is_normalized
 
 # White space with the word after it. The control characters 1C-1F are white
 # space to Python but not to the tokenizers, so they count as word characters.
@@ -24,6 +25,12 @@ _UNUSUAL = ["  ", " \n", "\n ", "\n\n", "\0", *(c for c in map(chr, range(0x3001
 _MARKS = ".,;:!?*%$#&|)\""
 
 
+# Byte-level tokenizers write each byte as a character of its own: printable
+# Latin-1 as it is, the others from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_MARKS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 def _cut(text: str) -> list[str]:
     if any(x in text for x in _UNUSUAL):
         return _PIECES.findall(text)
@@ -31,7 +38,7 @@ def _cut(text: str) -> list[str]:
 
 
 class TextEncoder:
-    """Encodes texts with one tokenizer file; ids come as little-endian unsigned 32-bit bytes.
+    """Encodes texts with one byte-level tokenizer file; ids come as little-endian unsigned 32-bit bytes.
 
     Strings that spell special tokens are ordinary text, and no special
     tokens are added. ``remember`` bounds how many short pieces are kept
@@ -59,7 +66,15 @@ class TextEncoder:
                 word = word.lstrip(" \n").lower()
             if word != p and word[-1:].isalpha():
                 ends[p] = (word, marks)
-        parts = [p for p in {p for p in pieces if p not in ends}.union(*ends.values()) if p not in known]
+        parts = []
+        for p in {p for p in pieces if p not in ends}.union(*ends.values()):
+            if p in known:
+                continue
+            if self._is_word(p):
+                tokens = self._tokenizer.model.tokenize(p.encode().decode("latin-1").translate(_BYTE_MARKS))
+                ids[p] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            else:
+                parts.append(p)
         for start in range(0, len(parts), 4096):
             some = parts[start:start + 4096]
             for p, e in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
@@ -69,6 +84,12 @@ class TextEncoder:
         known.update((p, x) for p, x in ids.items() if len(p) <= 40)
         return ids
 
+    def _is_word(self, piece: str) -> bool:
+        """Whether the whole piece is one word to the tokenizer, so that its merges apply as they stand."""
+        word = piece if self._plain else piece[piece[:1] == " ":]
+        return (word.isalpha() and (word.isascii() or max(word) < "\u0530")
+                and (not self._plain or word.islower() and is_normalized("NFC", word)))
+
     def encode(self, texts: list[str | None], end_id: int | None = None) -> list[bytes]:
         """The ids of each text (null: as empty), followed by ``end_id`` if given."""
         if len(self._known) > self._remember:
