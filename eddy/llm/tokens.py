@@ -37,6 +37,13 @@ def _cut(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
+def _words(text: str) -> list[str]:
+    """Pieces for tokenizers that ignore case and white space."""
+    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+        return _PIECES.findall(text)
+    return (text.lower() if text.isascii() else text).split()
+
+
 class TextEncoder:
     """Encodes texts with one byte-level tokenizer file; ids come as little-endian unsigned 32-bit bytes.
 
@@ -96,7 +103,7 @@ class TextEncoder:
             self._known = {}
         end = b"" if end_id is None else struct.pack("<I", end_id)
         known = self._known
-        cut = [_cut(t or "") for t in texts]
+        cut = [(_words if self._plain else _cut)(t or "") for t in texts]
         new = self._learn({p for p in set().union(*cut) if p not in known})
         out = []
         for pieces in cut:
