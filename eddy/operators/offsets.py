@@ -139,8 +139,13 @@ def resume_points(commits: DataFrame, first_offsets: DataFrame) -> DataFrame:
 
 
 def after_resume(recs: DataFrame, resume: DataFrame) -> DataFrame:
-    """Records at or after their partition's resume point."""
-    points = resume.select(*PARTITION, "resume_offset")
+    """Records at or after their partition's resume point.
+
+    The resume points are broadcast: there is one per Kafka partition, however
+    many records there are, and shuffling records by partition would put a
+    whole partition into one task.
+    """
+    points = F.broadcast(resume.select(*PARTITION, "resume_offset"))
     return recs.join(points, PARTITION).where(F.col("offset") >= F.col("resume_offset")).drop(
         "resume_offset"
     )
@@ -151,7 +156,7 @@ def backlog(recs: DataFrame, resume: DataFrame) -> DataFrame:
 
     ``recs`` holds distinct records with ``topic, partition, offset, timestamp``.
     """
-    points = resume.select(*PARTITION, "resume_offset")
+    points = F.broadcast(resume.select(*PARTITION, "resume_offset"))
     pending = F.col("offset") >= F.col("resume_offset")
     return (
         recs.join(points, PARTITION)

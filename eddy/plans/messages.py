@@ -25,7 +25,7 @@ from eddy.functions.json import (
 )
 from eddy.functions.text import bucket, bucket_start, epoch_seconds
 from eddy.operators import windows as W
-from eddy.session import materialize
+from eddy.session import materialize, run_dir
 from eddy.sources.kafka import RECORD_ID, distinct_records, landed_records, select_topics
 
 ORDER_MSGS = "order_msgs"
@@ -79,11 +79,17 @@ def json_parse(spark: SparkSession, root: str) -> DataFrame:
     return parsed_messages(spark, root).drop("timestamp")
 
 
-def json_reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every record that is not an accepted message, with its bytes and the reason."""
+def json_reject_quarantine(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every record that is not an accepted message, with its bytes and the reason.
+
+    The rows are stored as a Parquet table in ``quarantine_dir`` (by default a
+    new folder under the checkpoint root) and returned from there.
+    """
     raw = landed_records(spark, root, ORDER_MSGS).select(*_src_ids(), "value")
     reasons = with_reject_reason(raw).select(*SRC_ID, F.col("value").alias("raw"), "reason")
-    return reasons.where(F.col("reason").isNotNull()).distinct()
+    path = quarantine_dir or run_dir(spark, "quarantine")
+    reasons.where(F.col("reason").isNotNull()).distinct().write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def json_extract_string(spark: SparkSession, root: str, field: str = "messageType") -> DataFrame:
@@ -287,7 +293,8 @@ def json_infer_schema(spark: SparkSession, root: str) -> DataFrame:
     Every accepted message is parsed into a VARIANT and the schemas are merged
     by ``schema_of_variant_agg``, a distributed aggregation; only the merged
     schema (one string) reaches the driver. Fields whose type differs between
-    messages become text. The messages are then read with that schema.
+    messages become text. The messages are then read with that schema. Fields
+    whose names differ only in case are numbered, so that the result can be stored.
     """
     msgs = landed_messages(spark, root).select(*SRC_ID, "value").distinct().where(accepted_message("value"))
     text = utf8_text("value")
@@ -295,8 +302,22 @@ def json_infer_schema(spark: SparkSession, root: str) -> DataFrame:
         F.schema_of_variant_agg("v")
     ).first()[0]
     schema = _as_struct_ddl(merged) if merged and merged.startswith("OBJECT<") else "STRUCT<>"
-    parsed = msgs.select(*SRC_ID, F.from_json(text, schema, JSON_OPTIONS).alias("_j"))
-    return parsed.select(*SRC_ID, "_j.*")
+    parsed = msgs.select(*SRC_ID, F.from_json(text, schema, JSON_OPTIONS).alias("_j")).select(*SRC_ID, "_j.*")
+    return parsed.toDF(*distinct_names(parsed.columns))
+
+
+def distinct_names(names: list[str]) -> list[str]:
+    """Column names that differ in more than case; later ones get a number (``topic``, ``Topic_2``)."""
+    used, out = {n.lower() for n in names}, []
+    seen: set[str] = set()
+    for name in names:
+        new, n = name, 1
+        while new.lower() in seen or (n > 1 and new.lower() in used):
+            n += 1
+            new = f"{name}_{n}"
+        seen.add(new.lower())
+        out.append(new)
+    return out
 
 
 # Reference SQL (DuckDB dialect) for the order-message queries that do not parse JSON.

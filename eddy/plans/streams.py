@@ -20,9 +20,9 @@ from eddy.operators import offsets as O
 from eddy.operators import tables as Tb
 from eddy.operators import windows as W
 from eddy.session import run_dir, stream_partitions
-from eddy.sources.kafka import landed_records, parse_topics, stream_landed_records
-from eddy.sources.socket import stream_landed_lines
-from eddy.sources.tables import read_table
+from eddy.sources.kafka import KAFKA_SCHEMA, landed_records, parse_topics
+from eddy.sources.socket import SOCKET_SCHEMA
+from eddy.sources.tables import read_table, stream_table
 from eddy.streaming import jobs as J
 
 # Replays read a bounded input, so every record id is remembered: repeats
@@ -48,11 +48,11 @@ def _stream_sized(fn):
 
 
 def _orders(spark: SparkSession, root: str) -> DataFrame:
-    return stream_landed_records(spark, root, f"{ORDER_MSGS}.parquet")
+    return stream_table(spark, root, ORDER_MSGS, KAFKA_SCHEMA)
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return stream_landed_records(spark, root, f"{LINE_MSGS}.parquet")
+    return stream_table(spark, root, LINE_MSGS, KAFKA_SCHEMA)
 
 
 def _view(prefix: str) -> str:
@@ -63,7 +63,7 @@ def _view(prefix: str) -> str:
 def source_socket_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every received line, streamed into a Parquet table and read back unchanged."""
     base = run_dir(spark, "source_socket_lines")
-    lines = stream_landed_lines(spark, root, f"{SOCKET_LINES}.parquet")
+    lines = stream_table(spark, root, SOCKET_LINES, SOCKET_SCHEMA)
     writer = lines.writeStream.format("parquet").option("path", f"{base}/lines")
     J.Job(J.start(writer, f"{base}/checkpoint")).run_to_end()
     return spark.read.parquet(f"{base}/lines")
@@ -86,7 +86,7 @@ def source_kafka_topics(spark: SparkSession, root: str, topics: str | None = Non
 def socket_word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-batch word counts of the received lines, from the live table the job keeps."""
     base = run_dir(spark, "socket_word_count_job")
-    lines = stream_landed_lines(spark, root, f"{SOCKET_LINES}.parquet")
+    lines = stream_table(spark, root, SOCKET_LINES, SOCKET_SCHEMA)
     view = _view("socket_word_counts")
     J.word_count_job(lines, f"{base}/table", f"{base}/checkpoint", view).run_to_end()
     return spark.table(f"global_temp.{view}").select("batch_id", "batch_time", "name", "count")
@@ -222,7 +222,7 @@ def windows_from_archive(spark: SparkSession, root: str) -> DataFrame:
     for spec in W.REPORT_SPECS:
         archived = spark.readStream.schema(J.ARCHIVE_SCHEMA).parquet(f"{base}/archive")
         job = J.archive_window_job(
-            archived, f"{base}/windows_{spec.name}", f"{base}/checkpoint_{spec.name}", spec
+            archived, f"{base}/archive", f"{base}/windows_{spec.name}", f"{base}/checkpoint_{spec.name}", spec
         ).run_to_end()
         results.append(job.sink.result(spark))
     out = results[0]

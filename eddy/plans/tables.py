@@ -20,7 +20,6 @@ from eddy.session import run_dir
 from eddy.sources.tables import read_table, table_path
 
 PRIOR_COUNTS = "prior_counts"
-LIVE_VIEW = "word_counts_live"
 
 # Each word's total over every row of the live word-count view.
 WORD_TOTALS_SQL = "SELECT name, CAST(SUM(`count`) AS BIGINT) AS total FROM {view} GROUP BY name"
@@ -51,10 +50,11 @@ def sink_parquet_ignore(spark: SparkSession, root: str, path: str | None = None)
     return spark.read.parquet(path)
 
 
-def sql_over_live_table(spark: SparkSession, root: str, view: str = LIVE_VIEW) -> DataFrame:
+def sql_over_live_table(spark: SparkSession, root: str, view: str | None = None) -> DataFrame:
     """Each word's total across all batches, asked in SQL through the live view."""
     t = _fresh_name("word_counts")
     Tb.register_table(spark, t, table_path(root, PRIOR_COUNTS), Tb.WORD_TABLE_SCHEMA)
+    view = view or _fresh_name("word_counts_live")
     Tb.publish_view(spark, t, view)
     return spark.sql(WORD_TOTALS_SQL.format(view=f"global_temp.{view}"))
 
@@ -186,8 +186,8 @@ FROM totals QUALIFY "rank" <= 20
 """
 
 
-def publish_live_view(spark: SparkSession, root: str, view: str = LIVE_VIEW) -> DataFrame:
+def publish_live_view(spark: SparkSession, root: str, view: str | None = None) -> DataFrame:
     """Every stored word-count row, read through the global view published over the table."""
     t = _fresh_name("word_counts")
     Tb.register_table(spark, t, table_path(root, PRIOR_COUNTS), Tb.WORD_TABLE_SCHEMA)
-    return Tb.publish_view(spark, t, view)
+    return Tb.publish_view(spark, t, view or _fresh_name("word_counts_live"))

@@ -23,11 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.json import parse_messages, with_reject_reason
 from eddy.functions.text import bucket, decode_utf8, epoch_seconds
+from eddy.operators import offsets as O
 from eddy.operators import tables as Tb
 from eddy.operators import windows as W
 from eddy.operators import words as Wd
 from eddy.sources.kafka import spread
-from eddy.streaming.sinks import ClosedBatchAppender, EpochTable
+from eddy.streaming.sinks import BatchAppender, EpochTable
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -150,36 +151,31 @@ def word_totals_job(
 
 def append_word_counts_job(
     spark: SparkSession, records: DataFrame, table: str, run_id: int, checkpoint: str,
-    trigger: dict | None = None, close_after: int = 1,
+    trigger: dict | None = None,
     dedupe_horizon: str | None = DEDUPE_HORIZON,
 ) -> Job:
     """Append per-batch word counts of Kafka lines to the existing word-count table ``table``.
 
-    Each 5-second batch is appended once, as one row per name with its final
-    count, when it closes (see :class:`~eddy.streaming.sinks.ClosedBatchAppender`);
-    rows are cast by column name to the table's types and the table is
-    refreshed so SQL sees them. :meth:`Job.run_to_end` appends the batches
-    still open when a bounded input ends.
+    After every micro-batch the table holds one row per 5-second batch and
+    name with the count so far, late records included (see
+    :class:`~eddy.streaming.sinks.BatchAppender`). Rows are cast by column name
+    to the table's types, and the table is refreshed so SQL sees them.
     """
     table_dir = Tb.table_location(spark, table)
     target = spark.table(table).schema
 
-    def to_table(counts: DataFrame) -> DataFrame:
+    def to_table(counts: DataFrame, *more: str) -> DataFrame:
         rows = counts.withColumn("run_id", F.lit(run_id).cast("long"))
-        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields], *more)
 
-    appender = ClosedBatchAppender(table_dir, run_id, WORD_COUNT_KEYS, "count", to_table, close_after)
+    appender = BatchAppender(table_dir, run_id, WORD_COUNT_KEYS, "count", to_table)
 
     def write(df: DataFrame, epoch: int) -> None:
         appender.write(_count_lines(df), epoch)
         df.sparkSession.catalog.refreshTable(table)
 
-    def finish() -> None:
-        appender.flush(spark)
-        spark.catalog.refreshTable(table)
-
     lines = kafka_lines(distinct_arrivals(records, dedupe_horizon))
-    return Job(start(lines.writeStream.foreachBatch(write), checkpoint, trigger), on_end=finish)
+    return Job(start(lines.writeStream.foreachBatch(write), checkpoint, trigger))
 
 
 def restart_word_count_job(
@@ -192,44 +188,47 @@ def restart_word_count_job(
     ``resume`` holds ``topic, partition, resume_offset`` (one row per Kafka
     partition, from :func:`eddy.operators.offsets.resume_points`). After each
     micro-batch's counts are written, the offset range it covered per
-    partition is appended to ``commit_log`` with the commit time, the same
-    shape as the offset log the resume points are read from.
+    partition is added to ``commit_log`` with the commit time, the same
+    shape as the offset log the resume points are read from. Ranges of a
+    partition meet: each starts where the run's last one ended, and the first
+    at the resume point. Several runs can share one log.
     """
     sink = word_count_table(table_dir, view)
-    points = resume.select("topic", "partition", "resume_offset")
-    pending = (
-        distinct_arrivals(records, dedupe_horizon)
-        .join(points, ["topic", "partition"])
-        .where(F.col("offset") >= F.col("resume_offset"))
-        .drop("resume_offset")
-    )
+    log = EpochTable(commit_log)
+    pending = distinct_arrivals(O.after_resume(records, resume), dedupe_horizon)
 
     def write(df: DataFrame, epoch: int) -> None:
-        df = df.persist()
+        spark, df = df.sparkSession, df.persist()
         try:
-            if not sink.write(_count_lines(kafka_lines(df)), epoch):
-                return
-            ranges = df.groupBy("topic", "partition").agg(
-                F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset")
-            )
-            (
-                ranges.select(
-                    F.lit(run_id).cast("long").alias("run_id"),
-                    F.lit(int(epoch)).cast("long").alias("batch_id"),
-                    "topic", "partition", "start_offset", "end_offset",
-                    F.current_timestamp().alias("commit_time"),
+            sink.write(_count_lines(kafka_lines(df)), epoch)
+            ends = resume.select("topic", "partition", F.col("resume_offset").alias("start_offset"))
+            if log.exists(spark):
+                done = spark.read.schema(COMMIT_SCHEMA).parquet(commit_log).where(
+                    (F.col("run_id") == run_id) & (F.col("batch_id") < int(epoch)))
+                ends = ends.union(done.select("topic", "partition", "end_offset"))
+            ends = ends.groupBy("topic", "partition").agg(F.max("start_offset").alias("start_offset"))
+            reached = df.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+            # Computed before the write, which replaces this micro-batch's part of the log.
+            ranges = reached.join(F.broadcast(ends), ["topic", "partition"]).where("end_offset > start_offset").collect()
+            if ranges:
+                rows = [(r["topic"], r["partition"], r["start_offset"], r["end_offset"]) for r in ranges]
+                (
+                    spark.createDataFrame(rows, "topic string, partition int, start_offset long, end_offset long")
+                    .select("*", F.current_timestamp().alias("commit_time"),
+                            F.lit(run_id).cast("long").alias("run_id"), F.lit(int(epoch)).cast("long").alias("batch_id"))
+                    .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("run_id", "batch_id").parquet(commit_log)
                 )
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(commit_log)
-            )
         finally:
             df.unpersist()
 
     return Job(start(pending.writeStream.foreachBatch(write), checkpoint, trigger), sink)
 
 
+COMMIT_SCHEMA = ("topic string, partition int, start_offset long, end_offset long, commit_time timestamp, "
+                 "run_id long, batch_id long")
+
+
 # ------------------------------------------------------------- topic-a windows
 
 def topic_a(records: DataFrame, wanted: str = "a", fields: tuple[str, ...] = ("messageType",)) -> DataFrame:
@@ -563,18 +562,27 @@ def message_archive_job(
 
 
 def archive_window_job(
-    archived: DataFrame, table_dir: str, checkpoint: str, spec: W.WindowSpec,
+    archived: DataFrame, archive_dir: str, table_dir: str, checkpoint: str, spec: W.WindowSpec,
     view: str | None = None, trigger: dict | None = None,
 ) -> Job:
-    """By-type topic-a counts of one window size, read from the message archive as a stream."""
+    """By-type topic-a counts of one window size, read from the message archive as a stream.
+
+    The stream tells which of the archive's micro-batches are new or were
+    written again; those are counted whole from ``archive_dir``, each replacing
+    its own earlier counts. So a replayed archive micro-batch, whose files
+    have new names, is not counted twice.
+    """
     sink = EpochTable(table_dir, view, keys=["spec", "window_end_s", "messageType"], values=["n"])
 
     def write(df: DataFrame, epoch: int) -> None:
-        a = df.where(F.col("topic").isNotNull() & (F.lower("topic") == F.lit("a")))
-        per_second = W.counts_per_second(
-            a.withColumn("sec", epoch_seconds("timestamp")), keys=("messageType",)
-        )
-        sink.write(W.expand_to_windows(per_second, [spec], keys=("messageType",)), epoch)
+        spark = df.sparkSession
+        for part in sorted(r["epoch"] for r in df.select("epoch").distinct().collect()):
+            whole = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_dir).where(F.col("epoch") == part)
+            a = whole.where(F.col("topic").isNotNull() & (F.lower("topic") == F.lit("a")))
+            per_second = W.counts_per_second(
+                a.withColumn("sec", epoch_seconds("timestamp")), keys=("messageType",)
+            )
+            sink.write(W.expand_to_windows(per_second, [spec], keys=("messageType",)), part)
 
     return Job(start(archived.writeStream.foreachBatch(write), checkpoint, trigger), sink)
 

@@ -9,9 +9,9 @@ input. Every sink here is idempotent per micro-batch:
   that a late record adds to an old window simply arrive in a later epoch;
   no streaming state has to hold every window forever. Completed shards of
   micro-batches are rolled up so reads stay bounded on long runs.
-* :func:`append_files_once` adds a micro-batch's files to an existing,
-  unpartitioned Parquet table under names derived from the run and batch;
-  a replay finds the names taken and adds nothing.
+* :class:`BatchAppender` adds the counts of time batches to an existing,
+  unpartitioned Parquet table in files named after the run and the time span;
+  late records and replays renew the files of their spans.
 
 Batch ids restart with a new checkpoint, so a table belongs to one
 checkpoint (one run).
@@ -19,7 +19,6 @@ checkpoint (one run).
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +35,11 @@ class EpochTable:
     partitions. Summable tables (``keys`` and ``values`` given) are read as
     ``values`` summed per ``keys`` over all micro-batches, then passed through
     ``project``. Their partitions are grouped into shards of ``shard_size``
-    micro-batches (``shard=<k>/epoch=<id>``); when a shard is complete, its
-    sums are folded into a rolled-up version (``_rolled/upto=<id>``, hidden
-    from readers of the folder). Readers take the newest rolled-up version and
-    only the shards after it, so the files listed per read stay bounded
-    however long the stream runs. Roll-ups are deterministic, so a replayed
-    micro-batch rewrites the same version.
+    micro-batches (``shard=<k>/epoch=<id>``); when a shard is complete, it is
+    summed into ``_rolled/shard=<k>`` (hidden from readers of the folder), once
+    and on its own. Readers take the rolled-up shards and the micro-batches of
+    the others, so they list few files however long the stream runs. Roll-ups
+    are deterministic, so a replayed micro-batch rewrites the same version.
 
     ``view``, when given, is re-registered as a global temporary view after
     every write, so that SQL from any session sees each micro-batch as soon
@@ -72,9 +70,15 @@ class EpochTable:
 
     def write(self, rows: DataFrame, epoch_id: int) -> bool:
         """Store ``rows`` as micro-batch ``epoch_id``; False when skipped as empty."""
+        rows = rows.persist()  # the emptiness test and the write compute them once
+        try:
+            return self._write(rows, int(epoch_id))
+        finally:
+            rows.unpersist()
+
+    def _write(self, rows: DataFrame, epoch_id: int) -> bool:
         if self.skip_empty and rows.isEmpty():
             return False
-        epoch_id = int(epoch_id)
         out = rows.withColumn(EPOCH, F.lit(epoch_id).cast("long"))
         parts = [EPOCH]
         if self.summable:
@@ -87,7 +91,7 @@ class EpochTable:
             .parquet(self.path)
         )
         if self.summable and epoch_id % self.shard_size == self.shard_size - 1:
-            self.roll_up(rows.sparkSession, epoch_id)
+            self.roll_up(rows.sparkSession, epoch_id // self.shard_size)
         if self.view:
             self.publish(rows.sparkSession)
         return True
@@ -108,47 +112,39 @@ class EpochTable:
                 found.append(int(name[len(prefix):]))
         return sorted(found)
 
-    def _rolled_upto(self, spark: SparkSession) -> int | None:
+    def _rolled(self, spark: SparkSession) -> list[int]:
+        """The shards that have been rolled up."""
         fs, _ = _fs(spark, self.path)
-        done = [
-            m for m in self._children(spark, f"{self.path}/_rolled", "upto=")
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_rolled/upto={m}/_SUCCESS"))
-        ]
-        return max(done) if done else None
+        return [k for k in self._children(spark, f"{self.path}/_rolled", f"{SHARD}=")
+                if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_rolled/{SHARD}={k}/_SUCCESS"))]
+
+    def _shard_rows(self, spark: SparkSession, shards: list[int]) -> DataFrame:
+        """The rows of single micro-batches in ``shards``."""
+        rows = spark.read.option("basePath", self.path).parquet(*[f"{self.path}/{SHARD}={k}" for k in shards])
+        return rows.drop(SHARD).withColumn(EPOCH, F.col(EPOCH).cast("long"))
 
     def rows(self, spark: SparkSession) -> DataFrame:
-        """Every stored row, with its ``epoch`` (a rolled-up version carries its last epoch)."""
+        """Every stored row, with its ``epoch`` (a rolled-up shard carries its last epoch)."""
         if not self.summable:
             return spark.read.parquet(self.path)
-        upto = self._rolled_upto(spark)
-        first_shard = 0 if upto is None else (upto + 1) // self.shard_size
-        shards = [k for k in self._children(spark, self.path, f"{SHARD}=") if k >= first_shard]
-        parts = []
-        if shards:
-            deltas = (
-                spark.read.option("basePath", self.path)
-                .parquet(*[f"{self.path}/{SHARD}={k}" for k in shards])
-                .drop(SHARD)
-                .withColumn(EPOCH, F.col(EPOCH).cast("long"))
-            )
-            parts.append(deltas if upto is None else deltas.where(F.col(EPOCH) > F.lit(upto)))
-        if upto is not None:
-            parts.append(spark.read.parquet(f"{self.path}/_rolled/upto={upto}"))
+        rolled = self._rolled(spark)
+        shards = [k for k in self._children(spark, self.path, f"{SHARD}=") if k not in set(rolled)]
+        parts = [self._shard_rows(spark, shards)] if shards else []
+        if rolled:
+            parts.append(spark.read.parquet(*[f"{self.path}/_rolled/{SHARD}={k}" for k in rolled]))
         if not parts:
             raise FileNotFoundError(f"nothing stored in {self.path} yet")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def _summed(self, df: DataFrame) -> DataFrame:
         return df.groupBy(*self.keys).agg(*[F.sum(v).cast("long").alias(v) for v in self.values])
 
-    def roll_up(self, spark: SparkSession, upto: int) -> None:
-        """Fold every micro-batch up to ``upto`` into one rolled-up version."""
-        stored = self.rows(spark).where(F.col(EPOCH) <= F.lit(int(upto)))
-        rolled = self._summed(stored).withColumn(EPOCH, F.lit(int(upto)).cast("long"))
-        rolled.write.mode("overwrite").parquet(f"{self.path}/_rolled/upto={int(upto)}")
+    def roll_up(self, spark: SparkSession, shard: int) -> None:
+        """Sum one completed shard's micro-batches into one version; no other shard is read."""
+        rolled = self._summed(self._shard_rows(spark, [shard])).withColumn(
+            EPOCH, F.lit((shard + 1) * self.shard_size - 1).cast("long"))
+        rolled.coalesce(max(1, spark.sparkContext.defaultParallelism // 2)).write.mode("overwrite").parquet(
+            f"{self.path}/_rolled/{SHARD}={shard}")
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The table as readers see it now."""
@@ -165,100 +161,56 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def append_files_once(rows: DataFrame, table_dir: str, tag: str) -> int:
-    """Add the Parquet files of ``rows`` to ``table_dir`` exactly once for ``tag``.
-
-    The rows are written as one file to ``<table_dir>/_staging/<tag>`` (a
-    hidden folder readers skip), then renamed to ``part-<tag>.parquet`` in the
-    table folder unless that name exists. The rename is atomic, so a replay
-    never adds the batch twice. Returns the number of files added (0 or 1).
-    One file per micro-batch keeps the name deterministic; the compaction
-    job merges these small files later.
-    """
-    spark = rows.sparkSession
-    staging = f"{table_dir.rstrip('/')}/_staging/{tag}"
-    rows.coalesce(1).write.mode("overwrite").parquet(staging)
-    fs, stage_path = _fs(spark, staging)
-    jvm = spark._jvm
-    names = sorted(
-        st.getPath().getName()
-        for st in fs.listStatus(stage_path)
-        if st.getPath().getName().endswith(".parquet")
-    )
-    added = 0
-    for n, name in enumerate(names):
-        suffix = "" if n == 0 else f"-{n}"
-        target = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/part-{tag}{suffix}.parquet")
-        if not fs.exists(target):
-            fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}"), target)
-            added += 1
-    return added
-
-
-class ClosedBatchAppender:
-    """Append each time batch's final rows to an existing, unpartitioned table exactly once.
+class BatchAppender:
+    """Keep one final row per key of each time batch in an existing, unpartitioned table.
 
     Micro-batches store partial counts per ``batch_id`` in a pending
     :class:`EpochTable` inside the table folder (``_pending``, hidden from
-    readers). A batch is *closed* once a batch at least ``close_after``
-    batches newer has been seen; closed batches not yet appended are summed
-    over all micro-batches and added as one file named
-    ``part-<run>-<epoch>-<last batch>.parquet``. The name records how far the
-    table is complete, so a replayed micro-batch neither appends twice nor
-    skips a batch. Records arriving after their batch was appended stay in
-    the pending rows only. ``flush`` appends the batches still open, when a
-    bounded input has ended.
+    readers). The run's rows in the table lie in one file for each span of
+    ``span`` batches, named ``part-<run>-<span number>.parquet``. A micro-batch
+    sums the spans it touches over all micro-batches so far and puts the new
+    file in the place of the old, so a late record corrects its batch, and a
+    replayed micro-batch writes the same rows again. Spans are written in
+    parallel.
     """
 
     def __init__(self, table_dir: str, run_id: int, keys: Sequence[str], value: str,
-                 to_table: Callable[[DataFrame], DataFrame], close_after: int = 1) -> None:
+                 to_table: Callable[[DataFrame], DataFrame], span: int = 720) -> None:
         self.table_dir = table_dir.rstrip("/")
         self.run_id = int(run_id)
         self.keys = list(keys)
         self.value = value
         self.to_table = to_table
-        self.close_after = close_after
-        self.pending = EpochTable(f"{self.table_dir}/_pending/run-{self.run_id}", keys=self.keys,
-                                  values=[value])
-        self._name = re.compile(rf"^part-{self.run_id}-(\d+)-(-?\d+)(-flush)?\.parquet$")
-
-    def _appended_upto(self, spark: SparkSession, before_epoch: int | None) -> int | None:
-        fs, path = _fs(spark, self.table_dir)
-        done = []
-        for st in fs.listStatus(path):
-            m = self._name.match(st.getPath().getName())
-            if m and (before_epoch is None or int(m.group(1)) < before_epoch):
-                done.append(int(m.group(2)))
-        return max(done) if done else None
-
-    def _append(self, spark: SparkSession, upto_epoch: int, after: int | None, last: int, tag: str) -> None:
-        rows = self.pending.rows(spark).where(F.col(EPOCH) <= F.lit(upto_epoch))
-        window = F.col("batch_id") <= F.lit(last)
-        if after is not None:
-            window = window & (F.col("batch_id") > F.lit(after))
-        final = rows.where(window).groupBy(*self.keys).agg(F.sum(self.value).alias(self.value))
-        append_files_once(self.to_table(final), self.table_dir, tag)
+        self.span = span
+        self.pending = EpochTable(f"{self.table_dir}/_pending/run-{self.run_id}", keys=self.keys, values=[value])
 
     def write(self, counts: DataFrame, epoch: int) -> None:
-        """Store micro-batch ``epoch``'s partial counts and append the batches it closed."""
-        spark = counts.sparkSession
+        """Store micro-batch ``epoch``'s partial counts and renew the spans they belong to."""
         if not self.pending.write(counts, epoch):
             return
-        newest = self.pending.rows(spark).where(F.col(EPOCH) <= F.lit(int(epoch))).agg(
-            F.max("batch_id")).first()[0]
-        last = newest - self.close_after
-        after = self._appended_upto(spark, int(epoch))
-        if after is None or last > after:
-            self._append(spark, int(epoch), after, last, f"{self.run_id}-{int(epoch)}-{last}")
-
-    def flush(self, spark: SparkSession) -> None:
-        """Append every batch not appended yet (call once the input has ended)."""
-        if not self.pending.exists(spark):
-            return
-        stats = self.pending.rows(spark).agg(F.max("batch_id"), F.max(EPOCH)).first()
-        newest, epoch = stats[0], stats[1]
-        if newest is None:
-            return
-        after = self._appended_upto(spark, None)
-        if after is None or newest > after:
-            self._append(spark, int(epoch), after, newest, f"{self.run_id}-{int(epoch)}-{newest}-flush")
+        spark, number = counts.sparkSession, F.expr(f"floor(batch_id / {self.span})")
+        stored = self.pending.rows(spark).withColumn("_span", number)
+        touched = [r[0] for r in stored.where(F.col(EPOCH) == int(epoch)).select("_span").distinct().collect()]
+        if not touched:  # rolled up with this very micro-batch
+            touched = [r[0] for r in counts.select(number).distinct().collect()]
+        near = F.col("batch_id").between(min(touched) * self.span, (max(touched) + 1) * self.span - 1)
+        final = stored.where(near & F.col("_span").isin(touched)).groupBy("_span", *self.keys).agg(
+            F.sum(self.value).alias(self.value))
+        staging = f"{self.table_dir}/_staging/{self.run_id}-{int(epoch)}"
+        rows = self.to_table(final, "_span").repartition(len(touched), "_span")
+        rows.write.mode("overwrite").partitionBy("_span").parquet(staging)
+        self._put_in_place(spark, staging)
+
+    def _put_in_place(self, spark: SparkSession, staging: str) -> None:
+        jvm = spark._jvm
+        fs, path = _fs(spark, staging)
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(path.toUri(), spark._jsc.hadoopConfiguration())
+        how = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        how[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        for folder in fs.listStatus(path):
+            name = folder.getPath().getName()
+            if name.startswith("_span="):
+                for st in fs.listStatus(folder.getPath()):
+                    if st.getPath().getName().endswith(".parquet"):
+                        target = f"{self.table_dir}/part-{self.run_id}-{name[6:]}.parquet"
+                        files.rename(st.getPath(), jvm.org.apache.hadoop.fs.Path(target), how)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eddy.operators import offsets as O
 from eddy.operators import tables as Tb
 from eddy.operators import windows as W
 from eddy.plans import messages as M
@@ -19,6 +20,7 @@ from eddy.plans import words as Wp
 from eddy.sources.kafka import KAFKA_SCHEMA, stream_landed_records
 from eddy.sources.socket import stream_landed_lines
 from eddy.streaming import jobs as J
+from eddy.streaming.sinks import EpochTable
 
 
 def _rows(df, cols=None):
@@ -228,36 +230,80 @@ def test_record_repeated_in_a_later_micro_batch_counts_once(spark, root, scratch
     assert job.sink.rows(spark).select("epoch").distinct().count() >= 1
 
 
-def test_append_job_writes_one_final_row_per_batch_and_name(spark, root, scratch_dir):
-    """Three time-ordered slices, one per trigger: batches close and are appended as the stream goes."""
+def test_late_records_correct_appended_batches(spark, root, scratch_dir):
+    """Ten slices in file order, one per trigger, with a stop: one exact row per batch and name throughout."""
     inbox = f"{scratch_dir}/inbox"
-    _split_table(f"{root}/line_msgs.parquet", inbox, "lines", 3, order_by="timestamp")
+    _split_table(f"{root}/line_msgs.parquet", inbox, "lines", 10)
     table_dir = f"{scratch_dir}/word_counts"
     spark.read.parquet(f"{root}/prior_counts.parquet").limit(5).write.parquet(table_dir)
-    Tb.register_table(spark, "closed_batches", table_dir, Tb.WORD_TABLE_SCHEMA)
-    stream = stream_landed_records(spark, inbox, "lines-*.parquet", max_files_per_trigger=1)
-    J.append_word_counts_job(spark, stream, "closed_batches", 9, f"{scratch_dir}/c").run_to_end()
-    appended = [f for f in os.listdir(table_dir) if f.startswith("part-9-")]
-    assert len(appended) >= 3
-    new = Tb.refresh(spark, "closed_batches").where("run_id = 9")
-    keys = Counter((r.batch_id, r.name) for r in new.collect())
-    assert max(keys.values()) == 1
+    Tb.register_table(spark, "late_batches", table_dir, Tb.WORD_TABLE_SCHEMA)
+    for files in ("lines-0[0-4].parquet", "lines-*.parquet", "lines-*.parquet"):
+        stream = stream_landed_records(spark, inbox, files, max_files_per_trigger=1)
+        J.append_word_counts_job(spark, stream, "late_batches", 9, f"{scratch_dir}/c", dedupe_horizon=None).run_to_end()
+    assert len([f for f in os.listdir(table_dir) if f.startswith("part-9-")]) > 10
+    table = Tb.refresh(spark, "late_batches")
+    assert table.where("run_id is null or run_id <> 9").count() == 5
     expected = Wp.kafka_word_counts(spark, root, topics=None)
-    assert _rows(new, ["batch_id", "name", "count"]) == _rows(expected, ["batch_id", "name", "count"])
+    assert _rows(table.where("run_id = 9"), ["batch_id", "name", "count"]) == _rows(expected, ["batch_id", "name", "count"])
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark, data_dir, scratch_dir):
+    small = os.path.join(data_dir, "sf0.001")
+    for name in ("order_msgs", "line_msgs", "socket_lines", "offset_commits"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for query in (S.source_socket_lines, S.source_kafka_topics, S.socket_word_count_job, S.kafka_word_count_job,
+                  S.topic_a_window_job, S.message_archive_job, S.windows_from_archive, S.window_sql_group_count_job,
+                  S.word_count_restart_job, S.stream_word_totals):
+        assert _rows(query(spark, scratch_dir)) == _rows(query(spark, small)), query.__name__
+
+
+def test_runs_share_a_contiguous_commit_log_without_broadcast_estimates(spark, data_dir, scratch_dir):
+    """Two runs, the second resuming after the first from the log both write; automatic broadcasting is off."""
+    root, inbox, log = os.path.join(data_dir, "sf0.001"), f"{scratch_dir}/inbox", f"{scratch_dir}/log"
+    _split_table(f"{root}/line_msgs.parquet", inbox, "lines", 4, order_by="offset")
+    first = O.partition_first_offsets(spark.read.parquet(f"{root}/line_msgs.parquet"))
+    none = spark.createDataFrame([], J.COMMIT_SCHEMA)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for run, files in ((3, "lines-0[01].parquet"), (4, "lines-*.parquet")):
+            done = spark.read.schema(J.COMMIT_SCHEMA).parquet(log) if run == 4 else none
+            resume = spark.createDataFrame(O.resume_points(done, first).collect(), O.resume_points(done, first).schema)
+            stream = stream_landed_records(spark, inbox, files, max_files_per_trigger=1)
+            J.restart_word_count_job(stream, resume, f"{scratch_dir}/t{run}", log, f"{scratch_dir}/c{run}", run, None,
+                                     dedupe_horizon=None).run_to_end()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    commits = spark.read.schema(J.COMMIT_SCHEMA).parquet(log)
+    assert {r.run_id for r in commits.select("run_id").distinct().collect()} == {3, 4}
+    assert O.commit_log_check(commits, first).where("not contiguous").count() == 0
+    ends = {(r.topic, r.partition): r.e for r in commits.groupBy("topic", "partition").agg(F.max("end_offset").alias("e")).collect()}
+    lines = spark.read.parquet(f"{root}/line_msgs.parquet").groupBy("topic", "partition").agg(F.max("offset").alias("o")).collect()
+    assert ends == {(r.topic, r.partition): r.o + 1 for r in lines}
+
+
+def test_replayed_archive_micro_batch_counts_once(spark, scratch_dir):
+    archive = EpochTable(f"{scratch_dir}/archive")
+    # An archived message made up for the test.
+    row = (1005, "orders", 0, 7, datetime.fromtimestamp(1001, tz=timezone.utc), "1", "A", None, "o1", "add")
+    rows = spark.createDataFrame([row], J.ARCHIVE_SCHEMA[:-1])
+    for _ in range(2):
+        archive.write(rows, 0)
+        stream = spark.readStream.schema(J.ARCHIVE_SCHEMA).parquet(archive.path)
+        job = J.archive_window_job(stream, archive.path, f"{scratch_dir}/w", f"{scratch_dir}/c", W.ONE_SECOND).run_to_end()
+        assert [(r.window_end_s, r.messageType, r.n) for r in job.sink.result(spark).collect()] == [(1002, "add", 1)]
 
 
 def test_epoch_table_rolls_up_completed_shards(spark, scratch_dir):
-    from eddy.streaming.sinks import EpochTable
-
     table = EpochTable(f"{scratch_dir}/t", keys=["k"], values=["n"], shard_size=2)
     batches = {e: spark.createDataFrame([("a", 1), (f"b{e % 2}", e)], "k string, n long") for e in range(5)}
     for e in [0, 1, 2, 3, 3, 4]:
         table.write(batches[e], e)
     got = {r.k: r.n for r in table.result(spark).collect()}
     assert got == {"a": 5, "b0": 0 + 2 + 4, "b1": 1 + 3}
-    assert os.path.exists(f"{scratch_dir}/t/_rolled/upto=1") and os.path.exists(f"{scratch_dir}/t/_rolled/upto=3")
+    assert sorted(d for d in os.listdir(f"{scratch_dir}/t/_rolled")) == ["shard=0", "shard=1"]
     recent = table.rows(spark).select("epoch").distinct().collect()
-    assert sorted(r.epoch for r in recent) == [3, 4]
+    assert sorted(r.epoch for r in recent) == [1, 3, 4]
 
 
 def test_sql_group_count_matches_batch_grouping(spark, root):
