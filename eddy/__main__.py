@@ -6,9 +6,13 @@
     python -m eddy word-count --bootstrap <servers> --topics test,lines \\
         --table <folder> --checkpoint <folder> [--trigger "5 seconds"]
 
+    python -m eddy socket-word-count --host <host> --port 9999 --table <folder> --checkpoint <folder>
+    python -m eddy append-word-count --bootstrap <servers> --topics test,lines \\
+        --existing <Parquet word-count table> --run-id 3 --checkpoint <folder>
+
 ``query`` names a function of ``eddy.plans`` as ``<module>.<function>`` and
 writes its result as Parquet to ``--out`` (or shows the first rows). The
-live jobs read Kafka and keep running until stopped.
+live jobs read Kafka, or a text socket, and keep running until stopped.
 """
 
 from __future__ import annotations
@@ -38,13 +42,23 @@ def _query(args) -> None:
 
 
 def _live(args, kind: str) -> None:
+    from eddy.operators import tables
     from eddy.sources.kafka import subscribe
+    from eddy.sources.socket import socket_lines
     from eddy.streaming import jobs
 
     spark = _session(args.ui)
-    records = subscribe(spark, args.bootstrap, args.topics, starting_offsets=args.starting_offsets)
     trigger = {"processingTime": args.trigger}
-    if kind == "windows":
+    if kind == "socket-word-count":
+        job = jobs.word_count_job(socket_lines(spark, args.host, args.port), f"{args.table}/word_counts", args.checkpoint,
+                                  view=args.view, trigger=trigger)
+        job.query.awaitTermination()
+        return
+    records = subscribe(spark, args.bootstrap, args.topics, starting_offsets=args.starting_offsets)
+    if kind == "append-word-count":
+        tables.register_table(spark, args.view, args.existing, tables.WORD_TABLE_SCHEMA)
+        job = jobs.append_word_counts_job(spark, records, args.view, args.run_id, args.checkpoint, trigger=trigger)
+    elif kind == "topic-a-windows":
         job = jobs.topic_a_window_job(
             records, f"{args.table}/windows", f"{args.table}/quarantine", args.checkpoint,
             view=args.view, trigger=trigger, heartbeat_rows_per_second=1,
@@ -65,22 +79,32 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("--out")
     q.add_argument("--show", type=int, default=20)
     for cmd, view, every in (("topic-a-windows", "topic_a_windows", "1 second"),
-                             ("word-count", "word_counts_live", "5 seconds")):
-        p = sub.add_parser(cmd, help="start the live job on Kafka")
-        p.add_argument("--bootstrap", required=True)
-        p.add_argument("--topics", required=True)
-        p.add_argument("--table", required=True, help="folder for the job's tables")
+                             ("word-count", "word_counts_live", "5 seconds"),
+                             ("socket-word-count", "word_counts_live", "5 seconds"),
+                             ("append-word-count", "word_counts", "5 seconds")):
+        p = sub.add_parser(cmd, help="start the live job")
+        if cmd == "socket-word-count":
+            p.add_argument("--host", default="localhost")
+            p.add_argument("--port", type=int, default=9999)
+        else:
+            p.add_argument("--bootstrap", required=True)
+            p.add_argument("--topics", required=True)
+            p.add_argument("--starting-offsets", default="latest")
+        if cmd == "append-word-count":
+            p.add_argument("--existing", required=True, help="folder of the existing table")
+            p.add_argument("--run-id", type=int, required=True)
+        else:
+            p.add_argument("--table", required=True, help="folder for the job's tables")
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--trigger", default=every)
         p.add_argument("--view", default=view)
-        p.add_argument("--starting-offsets", default="latest")
     for p in sub.choices.values():
         p.add_argument("--ui", action="store_true", help="serve Spark's web UI")
     args = parser.parse_args(argv)
     if args.command == "query":
         _query(args)
     else:
-        _live(args, "windows" if args.command == "topic-a-windows" else "words")
+        _live(args, args.command)
 
 
 if __name__ == "__main__":

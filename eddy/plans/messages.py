@@ -225,24 +225,20 @@ def micro_batch_assign(spark: SparkSession, root: str, interval: int = 5) -> Dat
 
 
 def approx_distinct_orders_per_minute(
-    spark: SparkSession, root: str, rsd: float | None = None
+    spark: SparkSession, root: str, precision: int = 14
 ) -> DataFrame:
-    """Distinct order ids among topic-a messages per one-minute window.
-
-    By default the count is exact: Spark de-duplicates (window, order id)
-    pairs map-side and shuffles only the distinct pairs, which meets any
-    stated error bound, also for windows with a handful of orders where a
-    sketch's error is largest in relative terms. With ``rsd`` set, a
-    HyperLogLog++ sketch of that relative standard deviation is used
-    instead. Repeated records cannot change a distinct count, so no
-    de-duplication of records is needed either way.
+    """Distinct order ids among topic-a messages per one-minute window, estimated by sketches.
+
+    One sketch of ``2 ** precision`` buckets per window; small ones hold their
+    ids' hashes and are exact but for collisions. Repeated records cannot
+    change a distinct count, so no de-duplication is needed.
     """
     parsed = parse_messages(landed_messages(spark, root), text_fields=("topic", "orderId"), int_fields=())
     topic_a = parsed.where(topic_matches(F.col("topic"), "a"))
     minute = (bucket("timestamp", 60) + 1) * 60
-    distinct = F.count_distinct("orderId") if rsd is None else F.approx_count_distinct("orderId", rsd)
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("orderId").isNotNull(), F.xxhash64("orderId")), F.lit(precision)))
     return topic_a.groupBy(minute.alias("window_end_s")).agg(
-        distinct.cast("double").alias("approx_orders")
+        F.coalesce(distinct, F.lit(0)).cast("double").alias("approx_orders")
     )
 
 
@@ -303,21 +299,24 @@ def json_infer_schema(spark: SparkSession, root: str) -> DataFrame:
     ).first()[0]
     schema = _as_struct_ddl(merged) if merged and merged.startswith("OBJECT<") else "STRUCT<>"
     parsed = msgs.select(*SRC_ID, F.from_json(text, schema, JSON_OPTIONS).alias("_j")).select(*SRC_ID, "_j.*")
-    return parsed.toDF(*distinct_names(parsed.columns))
+    return parsed.toDF(*SRC_ID, *distinct_names(parsed.columns[len(SRC_ID):], SRC_ID))
+
 
+def distinct_names(names: list[str], taken: list[str]) -> list[str]:
+    """Column names that differ in more than case, from each other and from ``taken``.
 
-def distinct_names(names: list[str]) -> list[str]:
-    """Column names that differ in more than case; later ones get a number (``topic``, ``Topic_2``)."""
-    used, out = {n.lower() for n in names}, []
-    seen: set[str] = set()
-    for name in names:
+    Of sorted names, the last spelling keeps its own, which is the one in
+    lower case; others get a number (``topic``, ``Topic_2``).
+    """
+    used, seen, out = {n.lower() for n in names}, {n.lower() for n in taken}, []
+    for name in reversed(names):
         new, n = name, 1
         while new.lower() in seen or (n > 1 and new.lower() in used):
             n += 1
             new = f"{name}_{n}"
         seen.add(new.lower())
         out.append(new)
-    return out
+    return out[::-1]
 
 
 # Reference SQL (DuckDB dialect) for the order-message queries that do not parse JSON.

@@ -24,6 +24,7 @@ from eddy.sources.kafka import KAFKA_SCHEMA, landed_records, parse_topics
 from eddy.sources.socket import SOCKET_SCHEMA
 from eddy.sources.tables import read_table, stream_table
 from eddy.streaming import jobs as J
+from eddy.streaming import orders
 
 # Replays read a bounded input, so every record id is remembered: repeats
 # are dropped however far apart they arrive.
@@ -254,3 +255,20 @@ def word_count_restart_job(spark: SparkSession, root: str, run_id: int = 3) -> D
         run_id, view, dedupe_horizon=EXACT,
     ).run_to_end()
     return spark.table(f"global_temp.{view}").select("batch_id", "batch_time", "name", "count")
+
+
+@_stream_sized
+def order_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per order of the topic-a messages, kept by a stream."""
+    base = run_dir(spark, "order_state_job")
+    job = orders.order_state_job(_orders(spark, root), f"{base}/table", f"{base}/checkpoint", None, dedupe_horizon=EXACT)
+    return job.run_to_end().sink.result(spark)
+
+
+@_stream_sized
+def order_topics_join_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every topic-b message with the latest topic-a message of its order, kept by a stream."""
+    base = run_dir(spark, "order_topics_join_job")
+    job = orders.order_topics_join_job(
+        _orders(spark, root), f"{base}/table", f"{base}/checkpoint", None, dedupe_horizon=EXACT)
+    return job.run_to_end().sink.result(spark)

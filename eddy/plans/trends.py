@@ -56,15 +56,17 @@ def window_count_anomaly(spark: SparkSession, root: str, threshold: float = 4.0)
     Normal is the median per-minute count of the type over the whole span
     (zero minutes included); spread is the median absolute deviation. A
     minute is flagged when ``|n - median| > threshold * 1.4826 * MAD`` (or,
-    when MAD is 0, when ``n`` differs from the median at all and exceeds
-    ``threshold`` times it). Output: ``window_end_s, messageType, n,
-    baseline, mad, score, is_anomaly`` for every minute a type occurs.
+    when MAD is 0, when one of ``n`` and the median exceeds ``threshold`` times
+    the other, taken as 1 at least). Output: ``window_end_s, messageType, n,
+    baseline, mad, score, is_anomaly`` for every minute of the span and type,
+    minutes without messages included, so outages show.
     """
     counts = materialize(minute_counts(spark, root))
-    span = counts.agg((F.max("minute") - F.min("minute") + 1).alias("_minutes"))
+    span = counts.agg((F.max("minute") - F.min("minute") + 1).alias("_minutes"), F.min("minute"))
     present = counts.groupBy("messageType").agg(F.count(F.lit(1)).alias("_busy"))
     # The span is a single number; reading it keeps the plan free of cartesian joins.
-    minutes = span.first()[0] or 0
+    minutes, first = span.first()
+    minutes, first = minutes or 0, first or 0
     zero_rows = present.select(
         "messageType", F.lit(0).cast("long").alias("n"), (F.lit(minutes) - F.col("_busy")).alias("f")
     ).where(F.col("f") > 0)
@@ -80,11 +82,14 @@ def window_count_anomaly(spark: SparkSession, root: str, threshold: float = 4.0)
     stats = _join_types(med, mad)
     scale = F.col("mad") * F.lit(1.4826)
     score = F.when(scale > 0, F.abs(F.col("n") - F.col("median")) / scale)
-    far_from_flat = (F.col("n") != F.col("median")) & (
-        F.col("n") > F.lit(threshold) * F.greatest(F.col("median"), F.lit(1))
-    )
+    more, less = F.greatest("n", "median"), F.greatest(F.least("n", "median"), F.lit(1))
+    far_from_flat = more > F.lit(threshold) * less
     flagged = F.when(scale > 0, score > F.lit(threshold)).otherwise(far_from_flat)
-    return _join_types(counts, stats).select(
+    every = present.select(
+        F.explode(F.sequence(F.lit(first), F.lit(first + max(minutes, 1) - 1))).alias("minute"), "messageType",
+        F.lit(0).cast("long").alias("n"))
+    series = counts.select("minute", "messageType", "n").union(every).groupBy("minute", "messageType").agg(F.sum("n").alias("n"))
+    return _join_types(series, stats).select(
         ((F.col("minute") + 1) * MINUTE).alias("window_end_s"),
         "messageType",
         F.col("n").cast("long").alias("n"),
@@ -96,48 +101,29 @@ def window_count_anomaly(spark: SparkSession, root: str, threshold: float = 4.0)
 
 
 def message_rate_forecast(
-    spark: SparkSession, root: str, history: int = 60, horizon: int = 5,
-    until_minute: int | None = None, trend_weight: float = 0.0,
+    spark: SparkSession, root: str, half_life: float = 60.0, horizon: int = 5, until_minute: int | None = None,
 ) -> DataFrame:
     """Forecast topic-a counts per type for the ``horizon`` minutes after the last one seen.
 
-    The forecast is the mean per-minute count over the last ``history``
-    minutes (absent minutes count as 0) plus ``trend_weight`` times the
-    least-squares trend over the same minutes, clipped at 0. With ``x`` the
-    minute index, the slope is ``(Σxy - L·x̄·ȳ) / (L(L²-1)/12)`` over the L
-    minutes; only minutes with messages add to ``Σxy`` and ``Σy``, so the
-    zeros cost nothing. On held-out minutes of bursty traffic the flat level
-    (``trend_weight=0``) had the lowest squared error, so it is the default.
-    ``until_minute`` (a minute index, epoch seconds // 60) cuts the history
-    there, to score forecasts against the minutes that followed.
-    Output: ``messageType, window_end_s, forecast``.
+    The forecast is half the type's mean per-minute count over the whole
+    history and half its weighted recent mean, where a minute's weight halves
+    every ``half_life`` minutes; minutes without messages count as 0. Every
+    type ever seen gets a forecast. ``until_minute`` (a minute index, epoch
+    seconds // 60) ends the history there, to score forecasts against the
+    minutes that followed. Output: ``messageType, window_end_s, forecast``.
     """
     counts = minute_counts(spark, root)
     if until_minute is not None:
         counts = counts.where(F.col("minute") <= F.lit(until_minute))
     counts = materialize(counts)
-    last = counts.agg(F.max("minute")).first()[0]
+    first, last = counts.agg(F.min("minute"), F.max("minute")).first()
     if last is None:
         return spark.createDataFrame([], "messageType string, window_end_s bigint, forecast double")
-    first = last - history + 1
-    length = float(history)
-    x_mean = (first + last) / 2.0
-    recent = counts.where(F.col("minute") >= F.lit(first))
-    fit = recent.groupBy("messageType").agg(
-        (F.sum("n") / F.lit(length)).alias("y_mean"),
-        F.sum((F.col("minute") - F.lit(first)).cast("double") * F.col("n")).alias("sxy0"),
-    )
-    # Minutes are shifted by ``first`` to keep the sums small; x̄ shifts with them.
-    x0 = x_mean - first
-    sxx = length * (length * length - 1) / 12.0
-    slope = (F.col("sxy0") - F.lit(length * x0) * F.col("y_mean")) / F.lit(sxx) if sxx else F.lit(0.0)
+    length, fade = last - first + 1, 0.5 ** (1 / half_life)
+    weights = (1 - fade**length) / (1 - fade)
+    recent = F.sum(F.col("n") * F.pow(F.lit(fade), F.lit(last) - F.col("minute"))) / F.lit(weights)
+    level = counts.groupBy("messageType").agg((recent / 2 + F.sum("n") / F.lit(2.0 * length)).alias("forecast"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
-    return fit.select("messageType", "y_mean", slope.alias("slope"), steps).select(
-        "messageType",
-        ((F.lit(last) + F.col("h") + 1) * MINUTE).cast("long").alias("window_end_s"),
-        F.greatest(
-            F.lit(0.0),
-            F.col("y_mean")
-            + F.lit(float(trend_weight)) * F.col("slope") * (F.lit(last - first) + F.col("h") - F.lit(x0)),
-        ).cast("double").alias("forecast"),
-    )
+    return level.select("messageType", "forecast", steps).select(
+        "messageType", ((F.lit(last) + F.col("h") + 1) * MINUTE).cast("long").alias("window_end_s"),
+        F.col("forecast").cast("double"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.text import decode_utf8, tokens
@@ -68,22 +68,49 @@ def restart_word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_words_per_batch(
-    spark: SparkSession, root: str, rsd: float | None = None
+    spark: SparkSession, root: str, precision: int = 14
 ) -> DataFrame:
-    """Distinct words per 5-second batch of Kafka text lines.
+    """Distinct words per 5-second batch of Kafka text lines, estimated by sketches.
 
-    Exact by default (distinct (batch, word) pairs are combined map-side,
-    then counted), which meets any relative error bound; with ``rsd`` set a
-    HyperLogLog++ sketch is used instead. A repeated record adds no new word,
-    so the landed rows are read directly, without the de-duplication shuffle.
+    One sketch of ``2 ** precision`` buckets per batch; small ones hold their
+    words' hashes and are exact but for collisions. Words are hashed first, as
+    sketches pass over empty strings. A repeated record adds no
+    new word, so the landed rows are read directly, without the
+    de-duplication shuffle.
     """
     recs = landed_records(spark, root, LINE_MSGS).where(F.col("value").isNotNull())
     lines = Wd.with_batch(recs.select(decode_utf8("value").alias("value"), F.col("timestamp").alias("ts")))
     words = lines.select("batch_id", F.explode(tokens("value")).alias("name"))
-    distinct = F.count_distinct("name") if rsd is None else F.approx_count_distinct("name", rsd)
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("name"), F.lit(precision)))
     return words.groupBy("batch_id").agg(distinct.cast("double").alias("approx_distinct"))
 
 
+def trending_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per hour, the ``k`` words whose share of all tokens rose most since the hour before.
+
+    ``hour, rank, name, count, rise``. Within an hour both totals are fixed, so
+    ranking compares whole numbers (shares brought to a common denominator)
+    and rounding can't swap words. Every count is used for its own hour and
+    the next, so no word is joined with itself.
+    """
+    hour = F.date_trunc("hour", "batch_time")
+    counts = kafka_word_counts(spark, root, topics=None).groupBy(hour.alias("hour"), "name").agg(
+        F.sum("count").cast("decimal(19,0)").alias("now"))
+    zero, next_hour = F.lit(0).cast("decimal(19,0)"), F.col("hour") + F.expr("interval 1 hour")
+    totals = counts.groupBy("hour").agg(F.sum("now").cast("decimal(19,0)").alias("all_now"))
+    both = [t.select("hour", *keys, F.col(now).alias(now), zero.alias(before)).union(
+                t.select(next_hour, *keys, zero, F.col(now))).groupBy("hour", *keys).agg(
+                F.sum(now).cast("decimal(19,0)").alias(now), F.sum(before).cast("decimal(19,0)").alias(before))
+            for t, keys, now, before in ((counts, ["name"], "now", "before"), (totals, [], "all_now", "all_before"))]
+    known = F.greatest("all_before", F.lit(1).cast("decimal(19,0)"))
+    rising = both[0].where("now > 0").join(both[1], "hour").withColumn(
+        "_rise", F.col("now") * known - F.col("before") * F.col("all_now")).where("_rise > 0")
+    top = Window.partitionBy("hour").orderBy(F.desc("_rise"), "name")
+    return rising.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= k).select(
+        "hour", "rank", "name", F.col("now").cast("long").alias("count"),
+        (F.col("_rise").cast("double") / known.cast("double") / F.col("all_now").cast("double")).alias("rise"))
+
+
 def approx_heavy_words(spark: SparkSession, root: str, phi: float = 0.01) -> DataFrame:
     """Words making up at least ``phi`` of all tokens of the Kafka text lines, with counts."""
     words = Wd.split_words(kafka_lines(spark, root, topics=None))

@@ -191,27 +191,30 @@ def test_anomaly_flags_match_brute_force(spark, case):
         dev = sorted(abs(v - med) for v in series)
         stats[t] = (med, dev[(len(dev) - 1) // 2])
     got = Tr.window_count_anomaly(spark, root).collect()
-    assert len(got) == len(counts)
+    assert len(got) == len(types) * (hi - lo + 1)
+    assert {(r.window_end_s // 60 - 1, r.messageType): r.n for r in got if r.n} == dict(counts)
     for r in got:
         med, mad = stats[r.messageType]
         assert (r.baseline, r.mad) == (med, mad)
         if mad > 0:
             assert r.is_anomaly == (abs(r.n - med) / (1.4826 * mad) > 4.0)
+        else:
+            assert r.is_anomaly == (max(r.n, med) > 4 * max(min(r.n, med), 1))
 
 
-def test_forecast_beats_predicting_nothing_on_held_out_minutes(spark, data_dir):
-    """Squared error over the 5 minutes after each of ten cut-offs, against forecasting 0."""
+def test_forecast_beats_the_last_minute_on_held_out_minutes(spark, data_dir):
+    """Squared error over the 5 minutes after each of ten cut-offs, against repeating the last minute."""
     root = os.path.join(data_dir, "sf0.01")
     records = model.distinct_records(os.path.join(root, "order_msgs.parquet"))
     counts = _minute_counts(records)
     last = max(m for m, _ in counts)
-    err_model = err_zero = 0.0
+    err_model = err_last = 0.0
     for cut in range(last - 600, last - 5, 60):
         for r in Tr.message_rate_forecast(spark, root, until_minute=cut).collect():
             actual = counts.get((r.window_end_s // 60 - 1, r.messageType), 0)
             err_model += (r.forecast - actual) ** 2
-            err_zero += actual ** 2
-    assert err_model < err_zero
+            err_last += (counts.get((cut, r.messageType), 0) - actual) ** 2
+    assert err_model < err_last
 
 
 def test_inferred_schema_round_trips_text_fields(spark, case):
