@@ -27,7 +27,6 @@ from eddy.operators import offsets as O
 from eddy.operators import tables as Tb
 from eddy.operators import windows as W
 from eddy.operators import words as Wd
-from eddy.sources.kafka import spread
 from eddy.streaming.sinks import BatchAppender, EpochTable
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -430,9 +429,6 @@ def topic_a_window_job(
     sink = window_counts_table(table_dir, view)
 
     def write(df: DataFrame, epoch: int) -> None:
-        if df.isEmpty():
-            return
-        df = spread(df)
         beats = None
         if HEARTBEAT in df.columns:
             beats = df.where(F.col(HEARTBEAT)).select(epoch_seconds("timestamp").alias("sec"))
@@ -545,9 +541,7 @@ def message_archive_job(
     Tb.register_partitioned_table(spark, table, archive_dir, ARCHIVE_SCHEMA, "epoch")
 
     def write(df: DataFrame, epoch: int) -> None:
-        if df.isEmpty():
-            return
-        parsed = parse_batch(spread(df), ARCHIVE_TEXT_FIELDS)
+        parsed = parse_batch(df, ARCHIVE_TEXT_FIELDS)
         try:
             if quarantine_dir:
                 EpochTable(quarantine_dir).write(rejected_rows(parsed), epoch)
@@ -604,7 +598,7 @@ def window_sql_group_count_job(
     )
 
     def write(df: DataFrame, epoch: int) -> None:
-        msgs = spread(df).select(F.col("timestamp").alias("_ts"), F.col("value").alias("_raw"))
+        msgs = df.select(F.col("timestamp").alias("_ts"), F.col("value").alias("_raw"))
         parsed = (
             parse_messages(msgs, value="_raw", text_fields=(field,), int_fields=())
             .select((epoch_seconds("_ts") + 1).alias("window_end_s"), F.col(field).alias("value"))

@@ -21,8 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 EPOCH = "epoch"
 SHARD = "shard"
@@ -63,6 +64,7 @@ class EpochTable:
         self.project = project or (lambda df: df)
         self.skip_empty = skip_empty
         self.shard_size = shard_size
+        self.schema: StructType | None = None  # of the stored rows, once something was written
 
     @property
     def summable(self) -> bool:
@@ -70,6 +72,8 @@ class EpochTable:
 
     def write(self, rows: DataFrame, epoch_id: int) -> bool:
         """Store ``rows`` as micro-batch ``epoch_id``; False when skipped as empty."""
+        if rows.is_cached:
+            return self._write(rows, int(epoch_id))
         rows = rows.persist()  # the emptiness test and the write compute them once
         try:
             return self._write(rows, int(epoch_id))
@@ -90,6 +94,7 @@ class EpochTable:
             .partitionBy(*parts)
             .parquet(self.path)
         )
+        self.schema = StructType([*rows.schema.fields, StructField(EPOCH, LongType())])
         if self.summable and epoch_id % self.shard_size == self.shard_size - 1:
             self.roll_up(rows.sparkSession, epoch_id // self.shard_size)
         if self.view:
@@ -118,20 +123,24 @@ class EpochTable:
         return [k for k in self._children(spark, f"{self.path}/_rolled", f"{SHARD}=")
                 if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_rolled/{SHARD}={k}/_SUCCESS"))]
 
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        """A reader that knows the schema, if this object has written; inferring it costs a job each time."""
+        return spark.read.schema(self.schema) if self.schema else spark.read
+
     def _shard_rows(self, spark: SparkSession, shards: list[int]) -> DataFrame:
         """The rows of single micro-batches in ``shards``."""
-        rows = spark.read.option("basePath", self.path).parquet(*[f"{self.path}/{SHARD}={k}" for k in shards])
+        rows = self._reader(spark).option("basePath", self.path).parquet(*[f"{self.path}/{SHARD}={k}" for k in shards])
         return rows.drop(SHARD).withColumn(EPOCH, F.col(EPOCH).cast("long"))
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """Every stored row, with its ``epoch`` (a rolled-up shard carries its last epoch)."""
         if not self.summable:
-            return spark.read.parquet(self.path)
+            return self._reader(spark).parquet(self.path)
         rolled = self._rolled(spark)
         shards = [k for k in self._children(spark, self.path, f"{SHARD}=") if k not in set(rolled)]
         parts = [self._shard_rows(spark, shards)] if shards else []
         if rolled:
-            parts.append(spark.read.parquet(*[f"{self.path}/_rolled/{SHARD}={k}" for k in rolled]))
+            parts.append(self._reader(spark).parquet(*[f"{self.path}/_rolled/{SHARD}={k}" for k in rolled]))
         if not parts:
             raise FileNotFoundError(f"nothing stored in {self.path} yet")
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
