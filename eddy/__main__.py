@@ -51,7 +51,7 @@ def _live(args, kind: str) -> None:
     trigger = {"processingTime": args.trigger}
     if kind == "socket-word-count":
         job = jobs.word_count_job(socket_lines(spark, args.host, args.port), f"{args.table}/word_counts", args.checkpoint,
-                                  view=args.view, trigger=trigger)
+                                  view=args.view, trigger=trigger, keep_hours=args.keep_hours)
         job.query.awaitTermination()
         return
     records = subscribe(spark, args.bootstrap, args.topics, starting_offsets=args.starting_offsets)
@@ -66,7 +66,7 @@ def _live(args, kind: str) -> None:
         )
     else:
         job = jobs.kafka_word_count_job(records, f"{args.table}/word_counts", args.checkpoint,
-                                        view=args.view, trigger=trigger)
+                                        view=args.view, trigger=trigger, keep_hours=args.keep_hours)
     job.query.awaitTermination()
 
 
@@ -95,6 +95,8 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--run-id", type=int, required=True)
         else:
             p.add_argument("--table", required=True, help="folder for the job's tables")
+        if cmd in ("word-count", "socket-word-count"):
+            p.add_argument("--keep-hours", type=int, help="forget batches this much older than the newest")
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--trigger", default=every)
         p.add_argument("--view", default=view)

@@ -62,11 +62,10 @@ def counts_per_second(df: DataFrame, sec: str = "sec", keys: Sequence[str] = ())
     return df.groupBy(sec, *keys).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _window_ends(sec: Column, spec: WindowSpec) -> Column:
-    """The ends of the windows holding second ``sec``: ``length / slide`` values, ``slide`` apart."""
-    first = (floor_div(sec, spec.slide) + F.lit(1)) * F.lit(spec.slide)
-    last = first + F.lit((spec.per_record - 1) * spec.slide)
-    return F.sequence(first, last, F.lit(spec.slide).cast("long"))
+def _window_ends(sec: str, spec: WindowSpec) -> str:
+    """SQL for the ends of the windows holding second ``sec``: ``length / slide`` values, ``slide`` apart."""
+    start = f"{sec} - pmod({sec}, {spec.slide}L)"
+    return f"sequence({start} + {spec.slide}L, {start} + {spec.length}L, {spec.slide}L)"
 
 
 def expand_to_windows(
@@ -81,15 +80,10 @@ def expand_to_windows(
     Each input row is copied into the ``length / slide`` windows of every spec
     (a fixed, small fan-out), then summed per window in one aggregation.
     """
-    per_spec = F.array(
-        *[
-            F.struct(F.lit(s.name).alias("spec"), _window_ends(F.col(sec), s).alias("ends"))
-            for s in specs
-        ]
-    )
+    per_spec = ", ".join(f"struct('{s.name}' as spec, {_window_ends(sec, s)} as ends)" for s in specs)
     exploded = (
-        counts.select(F.explode(per_spec).alias("_w"), *keys, F.col(weight).alias("_n"))
-        .select(F.col("_w.spec").alias("spec"), F.explode("_w.ends").alias("window_end_s"), *keys, "_n")
+        counts.select(F.expr(f"inline(array({per_spec}))"), *keys, F.col(weight).alias("_n"))
+        .select("spec", F.explode("ends").alias("window_end_s"), *keys, "_n")
     )
     return exploded.groupBy("spec", "window_end_s", *keys).agg(
         F.sum("_n").cast("long").alias("n")
@@ -155,47 +149,26 @@ REPORT_LABELS = {
 }
 
 
-def report_lines(totals: DataFrame, by_type: DataFrame) -> DataFrame:
+def labelled_lines(counts: DataFrame) -> DataFrame:
     """``spec, window_end_s, line``: the printed report of each window.
 
-    Per window: a total line, a by-type header, then one ``(type,n)`` line per
-    type present (a null type is written ``null``).
+    ``counts`` holds ``spec, kind, window_end_s, messageType, n``. A row of
+    kind ``total`` gives the total line and the by-type header, one of kind
+    ``type`` a ``(type,n)`` line (a null type is written ``null``).
     """
-    labels = F.create_map(
-        *[x for k, (t, _) in REPORT_LABELS.items() for x in (F.lit(k), F.lit(t))]
-    )
-    headers = F.create_map(
-        *[x for k, (_, h) in REPORT_LABELS.items() for x in (F.lit(k), F.lit(h))]
-    )
-    total_lines = totals.select(
-        "spec",
-        "window_end_s",
-        F.array(
-            F.concat(
-                F.lit("Message count in Topic A in "),
-                labels[F.col("spec")],
-                F.lit(": "),
-                F.col("n").cast("string"),
-            ),
-            F.concat(
-                F.lit("Message count in Topic A Broken by Message Type "),
-                headers[F.col("spec")],
-                F.lit(": "),
-            ),
-        ).alias("lines"),
-    ).select("spec", "window_end_s", F.explode("lines").alias("line"))
-    type_lines = by_type.select(
-        "spec",
-        "window_end_s",
-        F.concat(
-            F.lit("("),
-            F.coalesce(F.col("messageType"), F.lit("null")),
-            F.lit(","),
-            F.col("n").cast("string"),
-            F.lit(")"),
-        ).alias("line"),
-    )
-    return total_lines.unionByName(type_lines)
+    label, header = (" ".join(f"when '{spec}' then '{labels[i]}'" for spec, labels in REPORT_LABELS.items()) for i in (0, 1))
+    lines = F.expr(f"""explode(if(kind = 'total',
+        array(concat('Message count in Topic A in ', case spec {label} end, ': ', n),
+              concat('Message count in Topic A Broken by Message Type ', case spec {header} end, ': ')),
+        array(concat('(', coalesce(messageType, 'null'), ',', n, ')'))))""")
+    return counts.select("spec", "window_end_s", lines.alias("line"))
+
+
+def report_lines(totals: DataFrame, by_type: DataFrame) -> DataFrame:
+    """The report lines (see :func:`labelled_lines`) of totals and by-type counts kept apart."""
+    rows = by_type.select("spec", F.lit("type").alias("kind"), "window_end_s", "messageType", "n")
+    none = F.lit(None).cast("string").alias("messageType")
+    return labelled_lines(rows.unionByName(totals.select("spec", F.lit("total").alias("kind"), "window_end_s", none, "n")))
 
 
 def fill_window_totals(

@@ -26,10 +26,6 @@ from eddy.sources.tables import read_table, stream_table
 from eddy.streaming import jobs as J
 from eddy.streaming import orders
 
-# Replays read a bounded input, so every record id is remembered: repeats
-# are dropped however far apart they arrive.
-EXACT = None
-
 ORDER_MSGS = "order_msgs"
 LINE_MSGS = "line_msgs"
 SOCKET_LINES = "socket_lines"
@@ -78,7 +74,7 @@ def source_kafka_topics(spark: SparkSession, root: str, topics: str | None = Non
     names = parse_topics(topics)
     if names is not None:
         records = records.where(F.col("topic").isin(names))
-    writer = J.distinct_arrivals(records, EXACT).writeStream.format("parquet").option("path", f"{base}/records")
+    writer = J.distinct_arrivals(records, J.EVER).writeStream.format("parquet").option("path", f"{base}/records")
     J.Job(J.start(writer, f"{base}/checkpoint")).run_to_end()
     return spark.read.parquet(f"{base}/records")
 
@@ -100,7 +96,18 @@ def kafka_word_count_job(spark: SparkSession, root: str, topics: str = "test,lin
     view = _view("kafka_word_counts")
     J.kafka_word_count_job(
         _lines(spark, root), f"{base}/table", f"{base}/checkpoint", view, parse_topics(topics),
-        dedupe_horizon=EXACT,
+        repeats_within=J.EVER,
+    ).run_to_end()
+    return spark.table(f"global_temp.{view}").select("batch_id", "batch_time", "name", "count")
+
+
+@_stream_sized
+def live_word_retention_job(spark: SparkSession, root: str, keep_hours: int = 24) -> DataFrame:
+    """Word counts of the last ``keep_hours`` before the newest batch, from a live table that forgets older ones."""
+    base = run_dir(spark, "live_word_retention_job")
+    view = _view("kept_word_counts")
+    J.kafka_word_count_job(
+        _lines(spark, root), f"{base}/table", f"{base}/checkpoint", view, repeats_within=J.EVER, keep_hours=keep_hours,
     ).run_to_end()
     return spark.table(f"global_temp.{view}").select("batch_id", "batch_time", "name", "count")
 
@@ -119,16 +126,17 @@ def kafka_word_count_parquet_job(
     t = table or f"word_counts_{uuid.uuid4().hex[:8]}"
     Tb.register_table(spark, t, table_dir, Tb.WORD_TABLE_SCHEMA)
     J.append_word_counts_job(
-        spark, _lines(spark, root), t, run_id, f"{base}/checkpoint", dedupe_horizon=EXACT
+        spark, _lines(spark, root), t, run_id, f"{base}/checkpoint", repeats_within=J.EVER
     ).run_to_end()
     return Tb.refresh(spark, t)
 
 
-def _topic_a_windows(spark: SparkSession, root: str, specs, name: str) -> DataFrame:
+def _topic_a_windows(spark: SparkSession, root: str, specs, name: str, full: bool = False) -> DataFrame:
+    """Stored window counts; with ``full``, rejected values and the report lines of closed windows are stored too."""
     base = run_dir(spark, name)
     job = J.topic_a_window_job(
-        _orders(spark, root), f"{base}/windows", f"{base}/quarantine", f"{base}/checkpoint",
-        specs=specs, view=_view("topic_a_windows"), dedupe_horizon=EXACT,
+        _orders(spark, root), f"{base}/windows", f"{base}/quarantine" if full else None, f"{base}/checkpoint",
+        specs=specs, view=_view("topic_a_windows"), repeats_within=J.EVER, report_dir=f"{base}/report" if full else None,
     ).run_to_end()
     return job.sink.result(spark)
 
@@ -136,7 +144,7 @@ def _topic_a_windows(spark: SparkSession, root: str, specs, name: str) -> DataFr
 @_stream_sized
 def topic_a_window_job(spark: SparkSession, root: str) -> DataFrame:
     """Totals (zero-filled) and by-type counts of topic-a messages for the three window sizes."""
-    counts = _topic_a_windows(spark, root, W.REPORT_SPECS, "topic_a_window_job")
+    counts = _topic_a_windows(spark, root, W.REPORT_SPECS, "topic_a_window_job", full=True)
     totals = W.fill_window_totals(spark, counts.where(F.col("kind") == "total"))
     return counts.where(F.col("kind") == "type").select(
         "spec", "kind", "window_end_s", "messageType", "n"
@@ -190,7 +198,7 @@ def stream_word_totals(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "stream_word_totals")
     view = _view("word_totals")
     J.word_totals_job(
-        _lines(spark, root), f"{base}/table", f"{base}/checkpoint", view, dedupe_horizon=EXACT
+        _lines(spark, root), f"{base}/table", f"{base}/checkpoint", view, repeats_within=J.EVER
     ).run_to_end()
     return spark.table(f"global_temp.{view}").select("name", "total")
 
@@ -202,7 +210,7 @@ def message_archive_job(spark: SparkSession, root: str) -> DataFrame:
     table = f"message_archive_{uuid.uuid4().hex[:8]}"
     J.message_archive_job(
         spark, _orders(spark, root), f"{base}/archive", table, f"{base}/checkpoint",
-        quarantine_dir=f"{base}/quarantine", dedupe_horizon=EXACT,
+        quarantine_dir=f"{base}/quarantine", repeats_within=J.EVER,
     ).run_to_end()
     return spark.table(table).select(
         "window_end_s", "src_topic", "src_partition", "src_offset",
@@ -217,7 +225,7 @@ def windows_from_archive(spark: SparkSession, root: str) -> DataFrame:
     table = f"message_archive_{uuid.uuid4().hex[:8]}"
     J.message_archive_job(
         spark, _orders(spark, root), f"{base}/archive", table, f"{base}/archive_checkpoint",
-        dedupe_horizon=EXACT,
+        repeats_within=J.EVER,
     ).run_to_end()
     results = []
     for spec in W.REPORT_SPECS:
@@ -238,7 +246,7 @@ def window_sql_group_count_job(spark: SparkSession, root: str, field: str = "top
     base = run_dir(spark, "window_sql_group_count_job")
     job = J.window_sql_group_count_job(
         _orders(spark, root), f"{base}/counts", f"{base}/checkpoint", field=field,
-        view_name=_view("windowed"), dedupe_horizon=EXACT,
+        view_name=_view("windowed"), repeats_within=J.EVER,
     ).run_to_end()
     return job.sink.result(spark)
 
@@ -252,7 +260,7 @@ def word_count_restart_job(spark: SparkSession, root: str, run_id: int = 3) -> D
     view = _view("restart_word_counts")
     J.restart_word_count_job(
         _lines(spark, root), resume, f"{base}/table", f"{base}/commits", f"{base}/checkpoint",
-        run_id, view, dedupe_horizon=EXACT,
+        run_id, view, repeats_within=J.EVER,
     ).run_to_end()
     return spark.table(f"global_temp.{view}").select("batch_id", "batch_time", "name", "count")
 
@@ -261,7 +269,7 @@ def word_count_restart_job(spark: SparkSession, root: str, run_id: int = 3) -> D
 def order_state_job(spark: SparkSession, root: str) -> DataFrame:
     """One current row per order of the topic-a messages, kept by a stream."""
     base = run_dir(spark, "order_state_job")
-    job = orders.order_state_job(_orders(spark, root), f"{base}/table", f"{base}/checkpoint", None, dedupe_horizon=EXACT)
+    job = orders.order_state_job(_orders(spark, root), f"{base}/table", f"{base}/checkpoint", None, repeats_within=J.EVER)
     return job.run_to_end().sink.result(spark)
 
 
@@ -270,5 +278,5 @@ def order_topics_join_job(spark: SparkSession, root: str) -> DataFrame:
     """Every topic-b message with the latest topic-a message of its order, kept by a stream."""
     base = run_dir(spark, "order_topics_join_job")
     job = orders.order_topics_join_job(
-        _orders(spark, root), f"{base}/table", f"{base}/checkpoint", None, dedupe_horizon=EXACT)
+        _orders(spark, root), f"{base}/table", f"{base}/checkpoint", None, repeats_within=J.EVER)
     return job.run_to_end().sink.result(spark)

@@ -6,9 +6,8 @@ the :class:`~pyspark.sql.streaming.StreamingQuery` plus the sink to read
 results from. Transform logic is shared with the batch queries, so a stream
 replayed from stored records gives the same answer as the batch query.
 
-Jobs reading Kafka records drop repeated records first (see
-:func:`distinct_arrivals`); ``dedupe_horizon=None`` remembers every record
-id, which is exact and suits bounded replays of at-least-once copies.
+Jobs reading at-least-once copies of Kafka topics drop repeated records first
+when ``repeats_within`` says so (see :func:`distinct_arrivals`).
 """
 
 from __future__ import annotations
@@ -16,12 +15,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from eddy.functions.json import parse_messages, with_reject_reason
+from eddy.functions.json import parse_messages, reject_reason, with_columns_once, with_reject_reason
 from eddy.functions.text import bucket, decode_utf8, epoch_seconds
 from eddy.operators import offsets as O
 from eddy.operators import tables as Tb
@@ -62,24 +61,26 @@ def start(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuer
     return w.start()
 
 
-# How long record ids are remembered to drop repeats, in processing time.
-DEDUPE_HORIZON = "10 minutes"
+# For ``repeats_within``: a copy of a record may come at any later time.
+EVER = "ever"
 
 
-def distinct_arrivals(records: DataFrame, horizon: str | None = DEDUPE_HORIZON) -> DataFrame:
+def distinct_arrivals(records: DataFrame, repeats_within: str | None = None) -> DataFrame:
     """Drop repeated Kafka records (same topic, partition and offset).
 
-    A Kafka source never delivers an offset twice to one checkpointed query;
-    repeats come from at-least-once copies of a topic. With ``horizon``, ids
-    are kept for that long in processing time and then dropped, so state
-    stays bounded on an endless stream. With ``horizon=None`` every id is
-    kept: exact whatever the gap between copies, for bounded replays.
+    A Kafka source never delivers an offset twice to one checkpointed query,
+    so by default nothing is looked for. At-least-once copies of a topic do
+    repeat records: ``"ever"`` remembers every record id, which is exact, and
+    a duration such as ``"10 minutes"`` remembers ids for that long in
+    processing time, so state stays bounded on an endless copy.
     """
-    if horizon is None:
+    if repeats_within is None:
+        return records
+    if repeats_within == EVER:
         return records.dropDuplicates(RECORD_ID)
     return (
         records.withColumn("_arrival", F.current_timestamp())
-        .withWatermark("_arrival", horizon)
+        .withWatermark("_arrival", repeats_within)
         .dropDuplicatesWithinWatermark(RECORD_ID)
         .drop("_arrival")
     )
@@ -101,16 +102,36 @@ def _count_lines(lines: DataFrame) -> DataFrame:
 
 def word_count_job(
     lines: DataFrame, table_dir: str, checkpoint: str, view: str | None = "word_counts_live",
-    trigger: dict | None = None,
+    trigger: dict | None = None, keep_hours: int | None = None,
 ) -> Job:
-    """Count tokens of ``value, ts`` lines per 5-second batch into a live, replay-safe table."""
+    """Count tokens of ``value, ts`` lines per 5-second batch into a live, replay-safe table.
+
+    With ``keep_hours``, only batches less than that much older than the newest
+    one stay in the table, and expired ones leave storage while the stream
+    runs. A late record counts if its batch is still kept.
+    """
     sink = word_count_table(table_dir, view)
-    query = start(
-        lines.writeStream.foreachBatch(lambda df, epoch: sink.write(_count_lines(df), epoch)),
-        checkpoint,
-        trigger,
-    )
-    return Job(query, sink)
+    newest: list[int] = []  # the newest batch seen so far
+
+    def write(df: DataFrame, epoch: int) -> None:
+        sink.write(_count_lines(df), epoch)
+
+    def write_kept(df: DataFrame, epoch: int) -> None:
+        spark, counts = df.sparkSession, _count_lines(df).persist()
+        try:
+            if not newest and sink.exists(spark):
+                newest.extend(r[0] for r in sink.rows(spark).agg(F.max("batch_id")).collect() if r[0] is not None)
+            newest.extend(r[0] for r in counts.agg(F.max("batch_id")).collect() if r[0] is not None)
+            if newest:
+                newest[:] = [max(newest)]
+                sink.keep = f"batch_id > {newest[0] - keep_hours * 3600 // Wd.WORD_BATCH_SECONDS}"
+                sink.write(counts.where(sink.keep), epoch)
+                if (epoch + 1) % sink.merge == 0:
+                    sink.expire(spark, epoch)
+        finally:
+            counts.unpersist()
+
+    return Job(start(lines.writeStream.foreachBatch(write_kept if keep_hours else write), checkpoint, trigger), sink)
 
 
 def kafka_lines(records: DataFrame) -> DataFrame:
@@ -123,19 +144,19 @@ def kafka_lines(records: DataFrame) -> DataFrame:
 def kafka_word_count_job(
     records: DataFrame, table_dir: str, checkpoint: str, view: str | None = "word_counts_live",
     topics: list[str] | None = None, trigger: dict | None = None,
-    dedupe_horizon: str | None = DEDUPE_HORIZON,
+    repeats_within: str | None = None, keep_hours: int | None = None,
 ) -> Job:
-    """Word counts of Kafka text lines of the listed topics, per 5-second batch."""
+    """Word counts of Kafka text lines of the listed topics, per 5-second batch (see :func:`word_count_job`)."""
     if topics is not None:
         records = records.where(F.col("topic").isin(topics))
-    lines = kafka_lines(distinct_arrivals(records, dedupe_horizon))
-    return word_count_job(lines, table_dir, checkpoint, view, trigger)
+    lines = kafka_lines(distinct_arrivals(records, repeats_within))
+    return word_count_job(lines, table_dir, checkpoint, view, trigger, keep_hours)
 
 
 def word_totals_job(
     records: DataFrame, table_dir: str, checkpoint: str, view: str | None = "word_totals_live",
     trigger: dict | None = None,
-    dedupe_horizon: str | None = DEDUPE_HORIZON,
+    repeats_within: str | None = None,
 ) -> Job:
     """Each word's total over all Kafka text lines, kept in a live table."""
     sink = EpochTable(table_dir, view, keys=["name"], values=["total"])
@@ -144,14 +165,14 @@ def word_totals_job(
         words = Wd.split_words(Wd.with_batch(df))
         sink.write(words.groupBy("name").agg(F.count(F.lit(1)).alias("total")), epoch)
 
-    lines = kafka_lines(distinct_arrivals(records, dedupe_horizon))
+    lines = kafka_lines(distinct_arrivals(records, repeats_within))
     return Job(start(lines.writeStream.foreachBatch(write), checkpoint, trigger), sink)
 
 
 def append_word_counts_job(
     spark: SparkSession, records: DataFrame, table: str, run_id: int, checkpoint: str,
     trigger: dict | None = None,
-    dedupe_horizon: str | None = DEDUPE_HORIZON,
+    repeats_within: str | None = None,
 ) -> Job:
     """Append per-batch word counts of Kafka lines to the existing word-count table ``table``.
 
@@ -173,14 +194,14 @@ def append_word_counts_job(
         appender.write(_count_lines(df), epoch)
         df.sparkSession.catalog.refreshTable(table)
 
-    lines = kafka_lines(distinct_arrivals(records, dedupe_horizon))
+    lines = kafka_lines(distinct_arrivals(records, repeats_within))
     return Job(start(lines.writeStream.foreachBatch(write), checkpoint, trigger))
 
 
 def restart_word_count_job(
     records: DataFrame, resume: DataFrame, table_dir: str, commit_log: str, checkpoint: str,
     run_id: int, view: str | None = "word_counts_live", trigger: dict | None = None,
-    dedupe_horizon: str | None = DEDUPE_HORIZON,
+    repeats_within: str | None = None,
 ) -> Job:
     """Word counts of the records at or after each partition's resume point.
 
@@ -194,7 +215,7 @@ def restart_word_count_job(
     """
     sink = word_count_table(table_dir, view)
     log = EpochTable(commit_log)
-    pending = distinct_arrivals(O.after_resume(records, resume), dedupe_horizon)
+    pending = distinct_arrivals(O.after_resume(records, resume), repeats_within)
 
     def write(df: DataFrame, epoch: int) -> None:
         spark, df = df.sparkSession, df.persist()
@@ -266,13 +287,6 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def topic_a_rows(parsed: DataFrame, wanted: str = "a") -> DataFrame:
-    """Accepted rows of a parsed batch whose JSON topic equals ``wanted`` ignoring case, with ``sec``."""
-    return parsed.where(
-        F.col("accepted") & F.col("topic").isNotNull() & (F.lower("topic") == F.lower(F.lit(wanted)))
-    ).withColumn("sec", epoch_seconds("timestamp"))
-
-
 HEARTBEAT = "_heartbeat"
 
 
@@ -304,107 +318,113 @@ def with_heartbeats(records: DataFrame, rows_per_second: int = 1) -> DataFrame:
 
 
 def window_counts_table(path: str, view: str | None) -> EpochTable:
-    return EpochTable(path, view, keys=["spec", "kind", "window_end_s", "messageType"], values=["n"])
+    # A micro-batch without rows is stored too: finding out would take a job of its own.
+    return EpochTable(path, view, keys=["spec", "kind", "window_end_s", "messageType"], values=["n"], skip_empty=False)
 
 
-class ReportProgress:
-    """How far the report has got, one small record per micro-batch.
+def window_counts(messages: DataFrame, specs, beats: DataFrame | None = None) -> DataFrame:
+    """``spec, kind, window_end_s, messageType, n``: counts by type and in total, in one aggregation.
 
-    Per spec: the newest window end seen, the first non-empty window end and
-    the last window end reported, all cumulative. Records are grouped in
-    shards of micro-batches like the counts, so finding the previous record
-    lists at most two small folders, and a replayed micro-batch reads the
-    same predecessor and writes the same record.
+    ``beats`` are seconds (``sec``) whose windows get a total even if empty.
+    """
+    kinds = F.explode(F.array(F.lit("type"), F.lit("total"))).alias("kind")
+    counts = W.counts_per_second(messages, keys=("messageType",)).select("sec", "messageType", "n", kinds)
+    counts = counts.withColumn("messageType", F.expr("if(kind = 'type', messageType, null)"))
+    if beats is not None:
+        counts = counts.unionByName(beats.selectExpr("sec", "cast(null as string) as messageType", "0L as n", "'total' as kind"))
+    return W.expand_to_windows(counts, specs, keys=("kind", "messageType")).select(
+        "spec", "kind", "window_end_s", "messageType", "n")
+
+
+class WindowReport:
+    """Stores the report lines of each window once, when the window closes.
+
+    A window of a spec is closed once its end lies at least one window length
+    plus ``delay_s`` behind the newest window end seen for that spec. Lines
+    are stored under the micro-batch that closed their window, so a replay
+    writes the same lines again. A window still open when the input stops is
+    never reported.
+
+    Per spec, the report remembers the newest window end, the first non-empty
+    one and the last one reported. After a restart it reads them back from the
+    stored counts and lines.
     """
 
-    SCHEMA = "spec string, newest long, first long, reported long"
-
-    def __init__(self, path: str, shard_size: int = 1000) -> None:
-        self.path = path.rstrip("/")
-        self.shard_size = shard_size
-        self._epochs = EpochTable(self.path)
-
-    def _epochs_in(self, spark: SparkSession, shard: int) -> list[int]:
-        return self._epochs._children(spark, f"{self.path}/shard={shard}", "epoch=")
-
-    def before(self, spark: SparkSession, epoch: int) -> dict[str, tuple]:
-        """The cumulative record of the newest micro-batch before ``epoch`` (empty if none)."""
-        shard = epoch // self.shard_size
-        shards = [shard, shard - 1] + sorted(self._epochs._children(spark, self.path, "shard="), reverse=True)
-        for k in shards:
-            found = [e for e in self._epochs_in(spark, k) if e < epoch] if k >= 0 else []
-            if found:
-                rows = spark.read.parquet(f"{self.path}/shard={k}/epoch={max(found)}").collect()
-                return {r["spec"]: (r["newest"], r["first"], r["reported"]) for r in rows}
-        return {}
-
-    def save(self, spark: SparkSession, epoch: int, state: dict[str, tuple]) -> None:
-        rows = [(spec, *vals) for spec, vals in state.items()]
-        (
-            spark.createDataFrame(rows, self.SCHEMA).coalesce(1)
-            .write.mode("overwrite")
-            .parquet(f"{self.path}/shard={epoch // self.shard_size}/epoch={int(epoch)}")
-        )
-
-
-def report_closed_windows(
-    spark: SparkSession, counts: EpochTable, batch_rows: DataFrame, lines: EpochTable, epoch: int,
-    specs, delay_s: int = 0,
-) -> None:
-    """Render the report lines of windows that closed with micro-batch ``epoch``.
-
-    A window of a spec is closed once its end lies at least one window
-    length plus ``delay_s`` behind the newest window end seen for that spec.
-    Lines for closed windows not reported by an earlier micro-batch are
-    stored under ``epoch``, so a replay rewrites the same lines. Counts are
-    summed over all micro-batches so far, for the closed range only (the
-    range filter reaches the Parquet scan), with 0 totals for empty windows;
-    a window still open when the input stops is never reported. Progress is
-    carried in :class:`ReportProgress`, so no micro-batch rescans history.
+    def __init__(self, path: str, counts: EpochTable, specs, delay_s: int = 0) -> None:
+        self.lines = EpochTable(path, skip_empty=False)
+        self.counts = counts
+        self.specs = specs
+        self.delay_s = delay_s
+        self.newest: dict[str, int] = {}
+        self.first: dict[str, int] = {}
+        self.reported: dict[str, int] | None = None
+
+    def watch(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        """``rows`` with an observation of their window ends, taken while they are written."""
+        seen = Observation()
+        ends = [F.expr(f"{how}(if(spec = '{s.name}' and kind = 'total' and n > 0, window_end_s, null))").alias(f"{how}_{s.name}")
+                for s in self.specs for how in ("min", "max")]
+        return rows.observe(seen, *ends), seen
+
+    def _recall(self, spark: SparkSession, epoch: int) -> None:
+        """Read back where earlier runs stopped before micro-batch ``epoch``."""
+        self.reported = {}
+        busy = self.counts.rows(spark).where("kind = 'total' and n > 0").groupBy("spec")
+        for r in busy.agg(F.min("window_end_s").alias("lo"), F.max("window_end_s").alias("hi")).collect():
+            self.first[r["spec"]], self.newest[r["spec"]] = r["lo"], r["hi"]
+        if self.lines.exists(spark):
+            done = self.lines.rows(spark).where(F.col("epoch") < epoch).groupBy("spec").agg(F.max("window_end_s").alias("hi"))
+            self.reported = {r["spec"]: r["hi"] for r in done.collect()}
+
+    def write(self, spark: SparkSession, seen: dict[str, int | None], epoch: int) -> None:
+        """Store the lines of the windows that closed with micro-batch ``epoch``, whose counts are stored."""
+        if self.reported is None:
+            self._recall(spark, int(epoch))
+        closed = []
+        for spec in self.specs:
+            name = spec.name
+            if seen[f"max_{name}"] is not None:
+                self.newest[name] = max(self.newest.get(name, seen[f"max_{name}"]), seen[f"max_{name}"])
+                self.first[name] = min(self.first.get(name, seen[f"min_{name}"]), seen[f"min_{name}"])
+            if name not in self.newest:
+                continue
+            hi = (self.newest[name] - spec.length - self.delay_s) // spec.slide * spec.slide
+            lo = self.reported[name] + spec.slide if name in self.reported else self.first[name]
+            if hi >= lo:
+                closed.append((name, lo, hi, spec.slide))
+                self.reported[name] = hi
+        if closed:
+            start, stop = min(c[1] for c in closed), max(c[2] for c in closed) + 1
+            own = ", ".join(f"if(id between {lo} and {hi} and id % {slide} = 0, '{name}', null)" for name, lo, hi, slide in closed)
+            grid = spark.range(start, stop, numPartitions=1 + (stop - start) // 100_000).selectExpr(
+                f"explode(array_compact(array({own}))) as spec", "'total' as kind", "id as window_end_s",
+                "cast(null as string) as messageType", "0L as n")
+            stored = self.counts.rows(spark).where(
+                " or ".join(f"spec = '{name}' and window_end_s between {lo} and {hi}" for name, lo, hi, _ in closed)).drop("epoch")
+            counts = stored.unionByName(grid).groupBy("spec", "kind", "window_end_s", "messageType").agg(F.sum("n").alias("n"))
+            self.lines.write(W.labelled_lines(counts), epoch)
+
+
+def window_messages(records: DataFrame, quarantine: bool) -> DataFrame:
+    """What the window job takes from a stream of records, parsed as part of the stream.
+
+    Topic-a messages (``messageType``, ``sec``) and heartbeats; with
+    ``quarantine`` also the rejected records, with their Kafka ids, ``value``
+    and ``reason``. Defined once on the stream, this costs no planning of
+    Python expressions in each micro-batch.
     """
-    progress = ReportProgress(f"{lines.path}/_progress")
-    state = progress.before(spark, int(epoch))
-    seen = {
-        r["spec"]: (r["hi"], r["lo"])
-        for r in batch_rows.groupBy("spec").agg(
-            F.max("window_end_s").alias("hi"),
-            F.min(F.when((F.col("kind") == "total") & (F.col("n") > 0), F.col("window_end_s"))).alias("lo"),
-        ).collect()
-    }
-    stored = counts.rows(spark).where(F.col("epoch") <= F.lit(int(epoch))).drop("epoch")
-    parts = []
-    for spec in specs:
-        newest, first, reported = state.get(spec.name, (None, None, None))
-        hi, lo_seen = seen.get(spec.name, (None, None))
-        newest = max(x for x in (newest, hi) if x is not None) if (newest, hi) != (None, None) else None
-        firsts = [x for x in (first, lo_seen) if x is not None]
-        first = min(firsts) if firsts else None
-        if newest is None or first is None:
-            state[spec.name] = (newest, first, reported)
-            continue
-        horizon = newest - spec.length - delay_s
-        lo = max(first, (reported if reported is not None else first - spec.slide) + spec.slide)
-        if horizon >= lo:
-            in_range = (F.col("spec") == spec.name) & F.col("window_end_s").between(lo, horizon)
-            part = stored.where(in_range).groupBy("kind", "window_end_s", "messageType").agg(
-                F.sum("n").cast("long").alias("n")
-            ).withColumn("spec", F.lit(spec.name))
-            grid = spark.range(lo // spec.slide, horizon // spec.slide + 1).select(
-                F.lit(spec.name).alias("spec"), (F.col("id") * spec.slide).alias("window_end_s"),
-                F.lit(0).cast("long").alias("n"),
-            )
-            totals = part.where("kind = 'total'").select("spec", "window_end_s", "n").unionByName(grid).groupBy(
-                "spec", "window_end_s").agg(F.sum("n").cast("long").alias("n"))
-            by_type = part.where("kind = 'type'").select("spec", "window_end_s", "messageType", "n")
-            parts.append(W.report_lines(totals, by_type))
-            reported = horizon
-        state[spec.name] = (newest, first, reported)
-    if parts:
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        lines.write(out, epoch)
-    progress.save(spark, int(epoch), state)
+    if HEARTBEAT not in records.columns:
+        records = records.withColumn(HEARTBEAT, F.lit(False))
+    ids = [F.col(c).alias(f"src_{c}") for c in RECORD_ID]
+    msgs = records.select(*ids, "value", HEARTBEAT, epoch_seconds("timestamp").alias("sec"))
+    parsed = parse_messages(msgs, text_fields=("topic", "messageType"), int_fields=(), keep_rejected=True)
+    parsed = parsed.withColumn("topic_a", F.expr(f"accepted and coalesce(lower(topic) = 'a', false) and not {HEARTBEAT}"))
+    if not quarantine:
+        return parsed.where(f"topic_a or {HEARTBEAT}").select("topic_a", HEARTBEAT, "messageType", "sec")
+    return with_columns_once(parsed, reason=F.when(~F.col("accepted") & ~F.col(HEARTBEAT), reject_reason("value"))).where(
+        f"topic_a or {HEARTBEAT} or reason is not null").select(
+        "topic_a", HEARTBEAT, "messageType", "sec", "src_topic", "src_partition", "src_offset",
+        F.expr("if(reason is null, null, value)").alias("raw"), "reason")
 
 
 def topic_a_window_job(
@@ -412,7 +432,7 @@ def topic_a_window_job(
     specs=W.REPORT_SPECS, view: str | None = "topic_a_windows", trigger: dict | None = None,
     heartbeat_rows_per_second: int | None = None, report_dir: str | None = None,
     report_delay_s: int = 0,
-    dedupe_horizon: str | None = DEDUPE_HORIZON,
+    repeats_within: str | None = None,
 ) -> Job:
     """Topic-a totals and by-type counts for each window size, per micro-batch.
 
@@ -423,47 +443,35 @@ def topic_a_window_job(
     triggers only), heartbeat rows add 0 totals for the windows around the
     current time, so idle windows are reported as 0 while nothing arrives.
     With ``report_dir``, the labelled report lines of each window are stored
-    once the window closes (see :func:`report_closed_windows`).
+    once the window closes (see :class:`WindowReport`).
     """
-    report = EpochTable(report_dir) if report_dir else None
     sink = window_counts_table(table_dir, view)
+    report = WindowReport(report_dir, sink, specs, report_delay_s) if report_dir else None
+
+    quarantine = EpochTable(quarantine_dir) if quarantine_dir else None
 
     def write(df: DataFrame, epoch: int) -> None:
-        beats = None
-        if HEARTBEAT in df.columns:
-            beats = df.where(F.col(HEARTBEAT)).select(epoch_seconds("timestamp").alias("sec"))
-            df = df.where(~F.col(HEARTBEAT)).drop(HEARTBEAT)
-        parsed = parse_batch(df, ("topic", "messageType"))
+        if quarantine is not None:
+            df = df.persist()
         try:
-            if quarantine_dir:
-                EpochTable(quarantine_dir).write(rejected_rows(parsed), epoch)
-            per_second = W.counts_per_second(topic_a_rows(parsed), keys=("messageType",))
-            by_type = W.expand_to_windows(per_second, specs, keys=("messageType",))
-            totals = by_type.groupBy("spec", "window_end_s").agg(F.sum("n").cast("long").alias("n"))
-            if beats is not None:
-                idle = W.expand_to_windows(beats.withColumn("n", F.lit(0).cast("long")), specs)
-                totals = totals.unionByName(idle).groupBy("spec", "window_end_s").agg(
-                    F.sum("n").cast("long").alias("n")
-                )
-            rows = by_type.select(
-                "spec", F.lit("type").alias("kind"), "window_end_s", "messageType", "n"
-            ).unionByName(
-                totals.select(
-                    "spec", F.lit("total").alias("kind"), "window_end_s",
-                    F.lit(None).cast("string").alias("messageType"), "n",
-                )
-            )
-            rows = rows.persist()
-            sink.write(rows, epoch)
-            if report is not None:
-                report_closed_windows(df.sparkSession, sink, rows, report, epoch, specs, report_delay_s)
-            rows.unpersist()
+            beats = df.where(HEARTBEAT).select("sec") if heartbeat_rows_per_second else None
+            rows = window_counts(df.where("topic_a"), specs, beats)
+            if report is None:
+                sink.write(rows, epoch)
+            else:
+                rows, seen = report.watch(rows)
+                sink.write(rows, epoch)
+                report.write(df.sparkSession, seen.get, epoch)
+            if quarantine is not None:
+                rejected = df.where("reason is not null").select("src_topic", "src_partition", "src_offset", "raw", "reason")
+                quarantine.write(rejected, epoch)
         finally:
-            parsed.unpersist()
+            df.unpersist()
 
+    stream = distinct_arrivals(records, repeats_within)
     if heartbeat_rows_per_second:
-        records = with_heartbeats(records, heartbeat_rows_per_second)
-    stream = distinct_arrivals(records, dedupe_horizon)
+        stream = with_heartbeats(stream, heartbeat_rows_per_second)
+    stream = window_messages(stream, quarantine is not None)
     return Job(start(stream.writeStream.foreachBatch(write), checkpoint, trigger), sink)
 
 
@@ -528,7 +536,7 @@ def archive_rows(parsed: DataFrame, seconds: int = 5) -> DataFrame:
 def message_archive_job(
     spark: SparkSession, records: DataFrame, archive_dir: str, table: str, checkpoint: str,
     quarantine_dir: str | None = None, trigger: dict | None = None,
-    dedupe_horizon: str | None = DEDUPE_HORIZON,
+    repeats_within: str | None = None,
 ) -> Job:
     """Append accepted messages to a Parquet archive each micro-batch, with a table over it.
 
@@ -551,7 +559,7 @@ def message_archive_job(
         finally:
             parsed.unpersist()
 
-    stream = distinct_arrivals(records, dedupe_horizon)
+    stream = distinct_arrivals(records, repeats_within)
     return Job(start(stream.writeStream.foreachBatch(write), checkpoint, trigger), sink)
 
 
@@ -584,7 +592,7 @@ def archive_window_job(
 def window_sql_group_count_job(
     records: DataFrame, table_dir: str, checkpoint: str, field: str = "topic",
     view_name: str = "windowed", trigger: dict | None = None,
-    dedupe_horizon: str | None = DEDUPE_HORIZON,
+    repeats_within: str | None = None,
 ) -> Job:
     """Per micro-batch, expose the accepted messages as a SQL view and count by window and field.
 
@@ -615,5 +623,5 @@ def window_sql_group_count_job(
         finally:
             parsed.unpersist()
 
-    stream = distinct_arrivals(records, dedupe_horizon)
+    stream = distinct_arrivals(records, repeats_within)
     return Job(start(stream.writeStream.foreachBatch(write), checkpoint, trigger), sink)

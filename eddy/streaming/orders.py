@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.json import parse_messages
 from eddy.functions.text import floor_div
-from eddy.streaming.jobs import DEDUPE_HORIZON, Job, distinct_arrivals, start
+from eddy.streaming.jobs import Job, distinct_arrivals, start
 from eddy.streaming.sinks import EpochTable
 
 # Sorts messages from old to new: time, then Kafka ids.
@@ -39,7 +39,7 @@ def current_orders(parts: DataFrame) -> DataFrame:
 
 def order_state_job(
     records: DataFrame, table_dir: str, checkpoint: str, view: str | None = "orders_live", trigger: dict | None = None,
-    dedupe_horizon: str | None = DEDUPE_HORIZON,
+    repeats_within: str | None = None,
 ) -> Job:
     """Keep each order's latest topic-a message type and broker, its message count and time span."""
     sink = EpochTable(table_dir, view, project=lambda rows: current_orders(rows))
@@ -50,7 +50,7 @@ def order_state_job(
             F.count("*").alias("messages"), F.min("timestamp").alias("first_ts"),
             F.max(F.struct(*AGE, "messageType", "brokerId")).alias("latest")), epoch)
 
-    stream = distinct_arrivals(records, dedupe_horizon)
+    stream = distinct_arrivals(records, repeats_within)
     return Job(start(stream.writeStream.foreachBatch(write), checkpoint, trigger), sink)
 
 
@@ -80,11 +80,11 @@ def with_latest_a(messages: DataFrame, block_seconds: int = 3600) -> DataFrame:
 
 def order_topics_join_job(
     records: DataFrame, table_dir: str, checkpoint: str, view: str | None = "order_updates_live",
-    trigger: dict | None = None, dedupe_horizon: str | None = DEDUPE_HORIZON,
+    trigger: dict | None = None, repeats_within: str | None = None,
 ) -> Job:
     """Store topic-a and topic-b messages as they come; the view joins them, so late ones correct earlier rows."""
     sink = EpochTable(table_dir, view, project=with_latest_a)
-    stream = distinct_arrivals(records, dedupe_horizon)
+    stream = distinct_arrivals(records, repeats_within)
     query = start(stream.writeStream.foreachBatch(
         lambda df, epoch: sink.write(order_messages(df, "a", "b"), epoch)), checkpoint, trigger)
     return Job(query, sink)

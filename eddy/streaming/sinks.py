@@ -3,12 +3,12 @@
 ``foreachBatch`` may run a micro-batch again after a failure, with the same
 input. Every sink here is idempotent per micro-batch:
 
-* :class:`EpochTable` writes each micro-batch into its own partition
-  ``epoch=<batch id>`` with dynamic partition overwrite, so a replay replaces
-  exactly the rows it wrote before. Readers aggregate over epochs, so counts
-  that a late record adds to an old window simply arrive in a later epoch;
-  no streaming state has to hold every window forever. Completed shards of
-  micro-batches are rolled up so reads stay bounded on long runs.
+* :class:`EpochTable` writes each micro-batch into a folder of its own,
+  ``epoch=<batch id>``, so a replay replaces exactly the rows it wrote before.
+  Readers aggregate over epochs, so counts that a late record adds to an old
+  window simply arrive in a later epoch; no streaming state has to hold every
+  window forever. Micro-batches are merged as they get older, so reads stay
+  short on long runs.
 * :class:`BatchAppender` adds the counts of time batches to an existing,
   unpartitioned Parquet table in files named after the run and the time span;
   late records and replays renew the files of their spans.
@@ -26,21 +26,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 EPOCH = "epoch"
-SHARD = "shard"
+LEVEL = "level"
 
 
 class EpochTable:
-    """A Parquet folder of per-micro-batch rows, one partition per micro-batch.
-
-    Plain tables (no ``keys``) keep rows as written, in ``epoch=<id>``
-    partitions. Summable tables (``keys`` and ``values`` given) are read as
-    ``values`` summed per ``keys`` over all micro-batches, then passed through
-    ``project``. Their partitions are grouped into shards of ``shard_size``
-    micro-batches (``shard=<k>/epoch=<id>``); when a shard is complete, it is
-    summed into ``_rolled/shard=<k>`` (hidden from readers of the folder), once
-    and on its own. Readers take the rolled-up shards and the micro-batches of
-    the others, so they list few files however long the stream runs. Roll-ups
-    are deterministic, so a replayed micro-batch rewrites the same version.
+    """A Parquet folder of per-micro-batch rows, one folder per micro-batch.
+
+    Plain tables (no ``keys``) keep rows as written, in ``epoch=<id>``.
+    Summable tables (``keys`` and ``values`` given) are read as ``values``
+    summed per ``keys`` over all micro-batches, then passed through
+    ``project``. Their micro-batches lie in ``level=0/epoch=<id>``. Whenever
+    ``merge`` to the power of n of them are complete, their sums go to
+    ``level=n/epoch=<last id>``, up to level ``levels``; no older micro-batch
+    is read for that. Readers take the highest level there is of each range.
+    A replayed micro-batch merges the same folders again.
+
+    Folders that were merged are removed ``grace`` micro-batches later, when
+    no query over an earlier view should read them any more, and only if this
+    object wrote them; those of earlier runs stay and are passed over.
+
+    ``keep``, a SQL condition that may be changed between writes, limits what is
+    read, merged and so kept in storage (see :meth:`expire`).
 
     ``view``, when given, is re-registered as a global temporary view after
     every write, so that SQL from any session sees each micro-batch as soon
@@ -55,7 +61,9 @@ class EpochTable:
         values: Sequence[str] | None = None,
         project: Callable[[DataFrame], DataFrame] | None = None,
         skip_empty: bool = True,
-        shard_size: int = 1000,
+        merge: int = 8,
+        levels: int = 4,
+        grace: int = 100,
     ) -> None:
         self.path = path.rstrip("/")
         self.view = view
@@ -63,8 +71,13 @@ class EpochTable:
         self.values = list(values or [])
         self.project = project or (lambda df: df)
         self.skip_empty = skip_empty
-        self.shard_size = shard_size
+        self.merge = merge
+        self.levels = levels
+        self.grace = grace
+        self.keep: str | None = None
         self.schema: StructType | None = None  # of the stored rows, once something was written
+        self._written: set[str] = set()
+        self._merged: list[tuple[int, str]] = []  # folders to remove, each with the micro-batch that merged it
 
     @property
     def summable(self) -> bool:
@@ -72,7 +85,7 @@ class EpochTable:
 
     def write(self, rows: DataFrame, epoch_id: int) -> bool:
         """Store ``rows`` as micro-batch ``epoch_id``; False when skipped as empty."""
-        if rows.is_cached:
+        if rows.is_cached or not self.skip_empty:
             return self._write(rows, int(epoch_id))
         rows = rows.persist()  # the emptiness test and the write compute them once
         try:
@@ -83,24 +96,24 @@ class EpochTable:
     def _write(self, rows: DataFrame, epoch_id: int) -> bool:
         if self.skip_empty and rows.isEmpty():
             return False
-        out = rows.withColumn(EPOCH, F.lit(epoch_id).cast("long"))
-        parts = [EPOCH]
-        if self.summable:
-            out = out.withColumn(SHARD, F.lit(epoch_id // self.shard_size).cast("long"))
-            parts = [SHARD, EPOCH]
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*parts)
-            .parquet(self.path)
-        )
+        self._save(rows, self._folder(0, epoch_id))
         self.schema = StructType([*rows.schema.fields, StructField(EPOCH, LongType())])
-        if self.summable and epoch_id % self.shard_size == self.shard_size - 1:
-            self.roll_up(rows.sparkSession, epoch_id // self.shard_size)
+        if self.summable:
+            self._merge_up_to(rows.sparkSession, epoch_id)
+            self._remove_merged(rows.sparkSession, epoch_id)
         if self.view:
             self.publish(rows.sparkSession)
         return True
 
+    def _folder(self, level: int, epoch: int) -> str:
+        return f"{self.path}/{LEVEL}={level}/{EPOCH}={epoch}" if self.summable else f"{self.path}/{EPOCH}={epoch}"
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        # Naming the folder, rather than partitioning by a constant column,
+        # leaves the plan the same for every micro-batch, so its compiled code is used again.
+        rows.write.mode("overwrite").parquet(folder)
+        self._written.add(folder)
+
     def exists(self, spark: SparkSession) -> bool:
         """Whether anything has been stored yet (on any Hadoop-compatible file system)."""
         fs, path = _fs(spark, self.path)
@@ -117,43 +130,65 @@ class EpochTable:
                 found.append(int(name[len(prefix):]))
         return sorted(found)
 
-    def _rolled(self, spark: SparkSession) -> list[int]:
-        """The shards that have been rolled up."""
+    def parts(self, spark: SparkSession, below: int | None = None) -> list[tuple[int, int]]:
+        """The (level, last epoch) of the folders that together hold each micro-batch once.
+
+        ``below`` leaves out that level and higher ones. A merged folder counts
+        once it is complete.
+        """
         fs, _ = _fs(spark, self.path)
-        return [k for k in self._children(spark, f"{self.path}/_rolled", f"{SHARD}=")
-                if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_rolled/{SHARD}={k}/_SUCCESS"))]
+        found: list[tuple[int, int]] = []
+        levels = [n for n in self._children(spark, self.path, f"{LEVEL}=") if below is None or n < below]
+        for level in sorted(levels, reverse=True):
+            for epoch in self._children(spark, f"{self.path}/{LEVEL}={level}", f"{EPOCH}="):
+                covered = any(last - self.merge**n < epoch <= last for n, last in found if n > level)
+                if not covered and (level == 0 or fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
+                        f"{self._folder(level, epoch)}/_SUCCESS"))):
+                    found.append((level, epoch))
+        return found
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         """A reader that knows the schema, if this object has written; inferring it costs a job each time."""
         return spark.read.schema(self.schema) if self.schema else spark.read
 
-    def _shard_rows(self, spark: SparkSession, shards: list[int]) -> DataFrame:
-        """The rows of single micro-batches in ``shards``."""
-        rows = self._reader(spark).option("basePath", self.path).parquet(*[f"{self.path}/{SHARD}={k}" for k in shards])
-        return rows.drop(SHARD).withColumn(EPOCH, F.col(EPOCH).cast("long"))
-
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """Every stored row, with its ``epoch`` (a rolled-up shard carries its last epoch)."""
-        if not self.summable:
-            return self._reader(spark).parquet(self.path)
-        rolled = self._rolled(spark)
-        shards = [k for k in self._children(spark, self.path, f"{SHARD}=") if k not in set(rolled)]
-        parts = [self._shard_rows(spark, shards)] if shards else []
-        if rolled:
-            parts.append(self._reader(spark).parquet(*[f"{self.path}/_rolled/{SHARD}={k}" for k in rolled]))
+    def _read(self, spark: SparkSession, parts: list[tuple[int, int]]) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"nothing stored in {self.path} yet")
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        rows = self._reader(spark).option("basePath", self.path).parquet(*[self._folder(*p) for p in parts])
+        rows = rows.drop(LEVEL).withColumn(EPOCH, F.col(EPOCH).cast("long"))
+        return rows.where(self.keep) if self.keep else rows
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """Every stored row, with its ``epoch`` (merged rows carry the last of theirs)."""
+        return self._read(spark, self.parts(spark)) if self.summable else self._reader(spark).parquet(self.path)
 
     def _summed(self, df: DataFrame) -> DataFrame:
         return df.groupBy(*self.keys).agg(*[F.sum(v).cast("long").alias(v) for v in self.values])
 
-    def roll_up(self, spark: SparkSession, shard: int) -> None:
-        """Sum one completed shard's micro-batches into one version; no other shard is read."""
-        rolled = self._summed(self._shard_rows(spark, [shard])).withColumn(
-            EPOCH, F.lit((shard + 1) * self.shard_size - 1).cast("long"))
-        rolled.coalesce(max(1, spark.sparkContext.defaultParallelism // 2)).write.mode("overwrite").parquet(
-            f"{self.path}/_rolled/{SHARD}={shard}")
+    def _merge_up_to(self, spark: SparkSession, epoch: int) -> None:
+        """Sum the micro-batches of the largest range that ends with ``epoch``; no others are read."""
+        level = max(n for n in range(self.levels + 1) if (epoch + 1) % self.merge**n == 0)
+        if level == 0:
+            return
+        parts = [p for p in self.parts(spark, below=level) if epoch - self.merge**level < p[1] <= epoch]
+        cores = spark.sparkContext.defaultParallelism
+        self._save(self._summed(self._read(spark, parts).drop(EPOCH)).coalesce(max(1, cores // 2)), self._folder(level, epoch))
+        self._merged += [(epoch, self._folder(*p)) for p in parts]
+
+    def expire(self, spark: SparkSession, epoch: int) -> None:
+        """Let folders without any row to ``keep`` go the way of merged ones."""
+        parts = self.parts(spark)
+        live = {r[EPOCH] for r in self._read(spark, parts).select(EPOCH).distinct().collect()}
+        self._merged += [(epoch, self._folder(*p)) for p in parts if p[1] not in live]
+
+    def _remove_merged(self, spark: SparkSession, epoch: int) -> None:
+        """Remove folders merged at least ``grace`` micro-batches ago, if this object wrote them."""
+        old = [f for merged, f in self._merged if merged + max(1, self.grace) <= epoch]
+        self._merged = [(merged, f) for merged, f in self._merged if merged + max(1, self.grace) > epoch]
+        for folder in self._written.intersection(old):
+            fs, path = _fs(spark, folder)
+            fs.delete(path, True)
+            self._written.discard(folder)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The table as readers see it now."""
@@ -195,13 +230,14 @@ class BatchAppender:
 
     def write(self, counts: DataFrame, epoch: int) -> None:
         """Store micro-batch ``epoch``'s partial counts and renew the spans they belong to."""
-        if not self.pending.write(counts, epoch):
-            return
-        spark, number = counts.sparkSession, F.expr(f"floor(batch_id / {self.span})")
-        stored = self.pending.rows(spark).withColumn("_span", number)
-        touched = [r[0] for r in stored.where(F.col(EPOCH) == int(epoch)).select("_span").distinct().collect()]
-        if not touched:  # rolled up with this very micro-batch
+        spark, number, counts = counts.sparkSession, F.expr(f"floor(batch_id / {self.span})"), counts.persist()
+        try:
+            if not self.pending.write(counts, epoch):
+                return
             touched = [r[0] for r in counts.select(number).distinct().collect()]
+        finally:
+            counts.unpersist()
+        stored = self.pending.rows(spark).withColumn("_span", number)
         near = F.col("batch_id").between(min(touched) * self.span, (max(touched) + 1) * self.span - 1)
         final = stored.where(near & F.col("_span").isin(touched)).groupBy("_span", *self.keys).agg(
             F.sum(self.value).alias(self.value))

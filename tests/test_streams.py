@@ -113,7 +113,7 @@ def test_appends_to_existing_table_once(spark, root, scratch_dir):
     before = spark.table("appended_counts").count()
     lines = stream_landed_records(spark, root, "line_msgs.parquet")
     ckpt = f"{scratch_dir}/ckpt"
-    J.append_word_counts_job(spark, lines, "appended_counts", 7, ckpt).run_to_end()
+    J.append_word_counts_job(spark, lines, "appended_counts", 7, ckpt, repeats_within=J.EVER).run_to_end()
     after = Tb.refresh(spark, "appended_counts")
     new = after.where("run_id = 7")
     assert after.count() == before + new.count()
@@ -121,7 +121,7 @@ def test_appends_to_existing_table_once(spark, root, scratch_dir):
     assert _rows(new, ["batch_id", "name", "count"]) == _rows(expected, ["batch_id", "name", "count"])
     assert after.schema == Tb.WORD_TABLE_SCHEMA or [f.name for f in after.schema] == Tb.WORD_TABLE_SCHEMA.fieldNames()
     # A second run on the same checkpoint finds nothing new to append.
-    J.append_word_counts_job(spark, lines, "appended_counts", 7, ckpt).run_to_end()
+    J.append_word_counts_job(spark, lines, "appended_counts", 7, ckpt, repeats_within=J.EVER).run_to_end()
     assert Tb.refresh(spark, "appended_counts").count() == after.count()
 
 
@@ -202,7 +202,8 @@ def test_report_lines_stored_as_windows_close(spark, root, scratch_dir):
     _split_table(f"{root}/order_msgs.parquet", inbox, "order_msgs", 3, order_by="timestamp")
     stream = stream_landed_records(spark, inbox, "order_msgs-*.parquet", max_files_per_trigger=1)
     job = J.topic_a_window_job(
-        stream, f"{scratch_dir}/w", None, f"{scratch_dir}/c", report_dir=f"{scratch_dir}/lines"
+        stream, f"{scratch_dir}/w", checkpoint=f"{scratch_dir}/c", report_dir=f"{scratch_dir}/lines",
+        quarantine_dir=f"{scratch_dir}/q", repeats_within=J.EVER,
     ).run_to_end()
     stored = spark.read.parquet(f"{scratch_dir}/lines")
     assert stored.count() > 0
@@ -211,10 +212,12 @@ def test_report_lines_stored_as_windows_close(spark, root, scratch_dir):
     want = expected.join(closed, "spec").where(F.col("window_end_s") <= F.col("hi")).drop("hi")
     got = stored.select("spec", "window_end_s", "line")
     assert _rows(got) == _rows(want)
+    rejected = spark.read.parquet(f"{scratch_dir}/q").drop("epoch")
+    assert _rows(rejected) == _rows(M.json_reject_quarantine(spark, root).select(rejected.columns))
 
 
-@pytest.mark.parametrize("horizon", [J.DEDUPE_HORIZON, None])
-def test_record_repeated_in_a_later_micro_batch_counts_once(spark, root, scratch_dir, horizon):
+@pytest.mark.parametrize("within", ["10 minutes", J.EVER])
+def test_record_repeated_in_a_later_micro_batch_counts_once(spark, root, scratch_dir, within):
     """The second file repeats a third of the first; each Kafka record still counts once."""
     inbox = f"{scratch_dir}/inbox"
     os.makedirs(inbox)
@@ -223,7 +226,7 @@ def test_record_repeated_in_a_later_micro_batch_counts_once(spark, root, scratch
     pq.write_table(t.slice(0, t.num_rows // 3), f"{inbox}/lines-1.parquet")
     stream = stream_landed_records(spark, inbox, "lines-*.parquet", max_files_per_trigger=1)
     job = J.kafka_word_count_job(
-        stream, f"{scratch_dir}/t", f"{scratch_dir}/c", "repeat_counts", dedupe_horizon=horizon
+        stream, f"{scratch_dir}/t", f"{scratch_dir}/c", "repeat_counts", repeats_within=within
     ).run_to_end()
     got = spark.table("global_temp.repeat_counts").select("batch_id", "batch_time", "name", "count")
     assert _rows(got) == _rows(Wp.kafka_word_counts(spark, root, topics=None))
@@ -239,7 +242,7 @@ def test_late_records_correct_appended_batches(spark, root, scratch_dir):
     Tb.register_table(spark, "late_batches", table_dir, Tb.WORD_TABLE_SCHEMA)
     for files in ("lines-0[0-4].parquet", "lines-*.parquet", "lines-*.parquet"):
         stream = stream_landed_records(spark, inbox, files, max_files_per_trigger=1)
-        J.append_word_counts_job(spark, stream, "late_batches", 9, f"{scratch_dir}/c", dedupe_horizon=None).run_to_end()
+        J.append_word_counts_job(spark, stream, "late_batches", 9, f"{scratch_dir}/c", repeats_within=J.EVER).run_to_end()
     assert len([f for f in os.listdir(table_dir) if f.startswith("part-9-")]) > 10
     table = Tb.refresh(spark, "late_batches")
     assert table.where("run_id is null or run_id <> 9").count() == 5
@@ -271,7 +274,7 @@ def test_runs_share_a_contiguous_commit_log_without_broadcast_estimates(spark, d
             resume = spark.createDataFrame(O.resume_points(done, first).collect(), O.resume_points(done, first).schema)
             stream = stream_landed_records(spark, inbox, files, max_files_per_trigger=1)
             J.restart_word_count_job(stream, resume, f"{scratch_dir}/t{run}", log, f"{scratch_dir}/c{run}", run, None,
-                                     dedupe_horizon=None).run_to_end()
+                                     repeats_within=J.EVER).run_to_end()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     commits = spark.read.schema(J.COMMIT_SCHEMA).parquet(log)
@@ -294,16 +297,45 @@ def test_replayed_archive_micro_batch_counts_once(spark, scratch_dir):
         assert [(r.window_end_s, r.messageType, r.n) for r in job.sink.result(spark).collect()] == [(1002, "add", 1)]
 
 
-def test_epoch_table_rolls_up_completed_shards(spark, scratch_dir):
-    table = EpochTable(f"{scratch_dir}/t", keys=["k"], values=["n"], shard_size=2)
-    batches = {e: spark.createDataFrame([("a", 1), (f"b{e % 2}", e)], "k string, n long") for e in range(5)}
-    for e in [0, 1, 2, 3, 3, 4]:
-        table.write(batches[e], e)
-    got = {r.k: r.n for r in table.result(spark).collect()}
-    assert got == {"a": 5, "b0": 0 + 2 + 4, "b1": 1 + 3}
-    assert sorted(d for d in os.listdir(f"{scratch_dir}/t/_rolled")) == ["shard=0", "shard=1"]
-    recent = table.rows(spark).select("epoch").distinct().collect()
-    assert sorted(r.epoch for r in recent) == [1, 3, 4]
+def test_epoch_table_merges_completed_ranges_only(spark, scratch_dir):
+    """Sums stay right through merges, replays and removals; a merge reads no micro-batch outside its range."""
+    table = EpochTable(f"{scratch_dir}/t", keys=["k"], values=["n"], merge=2, levels=2, grace=3)
+    read, plain_read = [], table._read
+    table._read = lambda spark, parts: read.append(parts) or plain_read(spark, parts)
+    for e in [0, 1, 2, 3, 3, 4, 5, 6, 7, 8]:
+        table.write(spark.createDataFrame([("a", 1), (f"b{e % 2}", e)], "k string, n long"), e)
+    assert read == [[(0, 0), (0, 1)], [(1, 1), (0, 2), (0, 3)], [(1, 1), (0, 2), (0, 3)], [(0, 4), (0, 5)], [(1, 5), (0, 6), (0, 7)]]
+    assert table.parts(spark) == [(2, 3), (2, 7), (0, 8)]
+    for reader in (table, EpochTable(table.path, keys=["k"], values=["n"], merge=2, levels=2)):
+        assert {r.k: r.n for r in reader.result(spark).collect()} == {"a": 9, "b0": 0 + 2 + 4 + 6 + 8, "b1": 1 + 3 + 5 + 7}
+    assert sorted(os.listdir(f"{table.path}/level=0")) == ["epoch=6", "epoch=7", "epoch=8"]
+
+
+def test_epoch_table_removes_expired_folders(spark, scratch_dir):
+    table = EpochTable(f"{scratch_dir}/t", keys=["k"], values=["n"], merge=2, levels=1, grace=1)
+    for e in range(8):
+        table.keep = f"k > {e - 3}"
+        table.write(spark.createDataFrame([(e, 1)], "k long, n long"), e)
+        table.expire(spark, e)
+    assert sorted(r.k for r in table.result(spark).collect()) == [5, 6, 7]
+    assert sorted(os.listdir(f"{table.path}/level=1")) == ["epoch=5", "epoch=7"]
+
+
+def test_live_word_counts_keep_the_last_day(spark, root, scratch_dir):
+    """Ten slices in file order, one per trigger, with a stop: as if everything had come at once."""
+    inbox = f"{scratch_dir}/inbox"
+    _split_table(f"{root}/line_msgs.parquet", inbox, "lines", 10)
+    for files in ("lines-0[0-4].parquet", "lines-*.parquet"):
+        stream = stream_landed_records(spark, inbox, files, max_files_per_trigger=1)
+        job = J.kafka_word_count_job(stream, f"{scratch_dir}/t", f"{scratch_dir}/c", "kept", repeats_within=J.EVER,
+                                     keep_hours=24).run_to_end()
+    counts = Wp.kafka_word_counts(spark, root, topics=None)
+    newest = counts.agg(F.max("batch_id")).first()[0]
+    kept = counts.where(F.col("batch_id") > newest - 24 * 720)
+    assert 0 < kept.count() < counts.count()
+    columns = ["batch_id", "batch_time", "name", "count"]
+    assert _rows(spark.table("global_temp.kept"), columns) == _rows(kept, columns)
+    assert _rows(S.live_word_retention_job(spark, root), columns) == _rows(kept, columns)
 
 
 def test_sql_group_count_matches_batch_grouping(spark, root):
