@@ -82,8 +82,8 @@ def expand_to_windows(
     """
     per_spec = ", ".join(f"struct('{s.name}' as spec, {_window_ends(sec, s)} as ends)" for s in specs)
     exploded = (
-        counts.select(F.expr(f"inline(array({per_spec}))"), *keys, F.col(weight).alias("_n"))
-        .select("spec", F.explode("ends").alias("window_end_s"), *keys, "_n")
+        counts.select(F.expr(f"explode(array({per_spec}))").alias("_w"), *keys, F.col(weight).alias("_n"))
+        .select("_w.spec", F.explode("_w.ends").alias("window_end_s"), *keys, "_n")
     )
     return exploded.groupBy("spec", "window_end_s", *keys).agg(
         F.sum("_n").cast("long").alias("n")
