@@ -20,13 +20,20 @@ from eddy.llm.common import map_rows, whole_text
 from eddy.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "value")
+# Eight random digits take 26.6 bits; words, dates and keyboard walks alone take less than 25.
+MIN_BITS = 26
 
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-# Names that introduce a credential without being one of the fixed formats.
-_CONTEXT = re.compile(r"""(?ai:\b(?:pass|pwd|passphrase|passcode|credentials?|auth|authorization|bearer|login
-    |(?:private|access|client|signing|encryption)[_-]?(?:key|secret)|signature)\b)["']?\x20*[:=]\x20*["']?([!#-&(-~]{8,})""", re.X)
+# Names that introduce a credential, at the end of what stands before a separator. Short ones need a word's start,
+# which an underscore or a change of case gives as well.
+_NAME = re.compile(r"""(?:(?ai:password|passwd|passphrase|passcode|secret|token|api[_-]?key|credentials?)
+    |(?:(?<![A-Za-z0-9])|(?<=[a-z0-9])(?=[A-Z]))(?ai:pass|pwd|auth|authorization|bearer|login|signature
+    |(?:private|access|client|secret|signing|encryption)[_-]?key))[0-9]*["']?\x20*\Z""", re.X)
+_SEPARATOR = re.compile(r"[:=]+>?")
+_VALUE = re.compile(r"""\x20*["']?(?:(?ai:bearer|basic|token)\x20+)?([!#-&(-~]{8,})""")
+_BEARER = re.compile(r"(?ai:\bbearer)\x20+([!#-&(-~]{8,})")
 
 # Words people put into passwords, most common first.
 COMMON_WORDS = (
@@ -40,8 +47,18 @@ COMMON_WORDS = (
 ).split()
 _ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 _KEY = {c: (r, i) for r, row in enumerate(_ROWS) for i, c in enumerate(row)}
-_DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
-                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
+_TIME = r"[0-2]\d:[0-5]\d(?::[0-5]\d(?:\.\d+)?)?Z?"
+_DATE = re.compile(r"(?:(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
+                   rf"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d)(?:T{_TIME})?|{_TIME}")
+_LETTERS = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")
+# Pairs of letters that make up most of written words, and seldom follow each other by chance.
+_PAIRS = frozenset((
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea "
+    "ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie wh "
+    "ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl ig tu ev ld ry mp fe bl ab gh ty op "
+    "wo sa ay ex ke fr oo av ag if ap gr od bo sp rd do uc bu ei ov by rm ep tt oc fa ef cu rn sc gi da yo cr cl du ga qu ue ff "
+    "ba ey ls va um pp ua up lu go ht ru ug ds lt pi rc rr eg au ck ew mu br bi pt ak pu ui rg ib tl ny ki rk ys ob mm fu ph og ms "
+    "ye ud mb ip ub oi rl gu dr hr cc tw ft wn nu af hu nn eo vo rv nf xp gn sm fl iz ok nl my gl aw ju oa eq sy sl").split())
 
 
 def _next_to(a: str, b: str) -> bool:
@@ -52,6 +69,12 @@ def _next_to(a: str, b: str) -> bool:
     return (r == s and abs(i - j) == 1) or (abs(r - s) == 1 and abs(i - j) <= 1)
 
 
+def _wordlike(part: str) -> bool:
+    """Whether nearly all of its letter pairs are common in words."""
+    low = part.lower()
+    return sum(a + b in _PAIRS for a, b in zip(low, low[1:])) >= 0.8 * (len(low) - 1)
+
+
 def guess_bits(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
     """Log2 of the guesses that the cheapest description of ``value`` takes; 0 for an empty value."""
     rank = {w: i + 1 for i, w in reversed(list(enumerate(words)))}
@@ -64,7 +87,7 @@ def guess_bits(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
     run = walk = 0  # how far the repeat or keyboard walk that covers a position goes
     for i, c in enumerate(value):
         here = cost[i] + 1  # each part also says what kind it is
-        offer(i + 1, cost[i] + (3.4 if c.isdigit() else 4.7 if c.isalpha() else 5.1))
+        offer(i + 1, cost[i] + (3.33 if c.isdigit() else 4.7 if c.isalpha() else 5.1))
         run, walk = max(run, i + 1), max(walk, i + 1)
         while run < n and value[run] == value[run - 1]:
             run += 1
@@ -77,23 +100,41 @@ def guess_bits(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
         for size in range(2, min(longest, n - i) + 1):
             if (r := rank.get(low[i:i + size])) is not None:
                 offer(i + size, here + math.log2(r + 1) + (value[i:i + size] != low[i:i + size]))
+        if (i == 0 or not value[i - 1].isalpha() or c.isupper() and value[i - 1].islower()) and (m := _LETTERS.match(value, i)):
+            if _wordlike(m[0]):
+                offer(m.end(), here + 17)
         if c.isdigit() and (m := _DATE.match(value, i)):
             offer(m.end(), here + 15)
     return cost[n]
 
 
-def find_secrets(text: str, min_bits: float = 50) -> list[tuple[int, int, str]]:
-    """Spans (start, end, kind) in ``text``, by start, then kind in the order of ``KINDS``."""
+def _values(text: str) -> Iterator[tuple[int, int]]:
+    """Where the values stand that a credential's name or ``Bearer`` introduces."""
+    found = []
+    for m in _SEPARATOR.finditer(text):
+        if _NAME.search(text, max(0, m.start() - 40), m.start()) and (value := _VALUE.match(text, m.end())):
+            found.append(value.span(1))
+    found += [m.span(1) for m in _BEARER.finditer(text)]
+    for start, end in sorted(set(found)):
+        end = start + len(text[start:end].rstrip(",;)]}>"))
+        if end - start >= 8:
+            yield start, end
+
+
+def find_secrets(text: str, min_bits: float = MIN_BITS) -> list[tuple[int, int, str]]:
+    """Spans (start, end, kind) in ``text``, by start, then kind in the order of ``KINDS``.
+
+    A value that reaches past a secret of fixed format is reported too, so that no part of it is left.
+    """
     spans = []
     if ":" in text or "=" in text:
         spans += [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "AKIA" in text:
         spans += [(*m.span(), "access") for m in _ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    if ":" in text or "=" in text:
-        known = list(spans)
-        spans += [(*m.span(1), "value") for m in _CONTEXT.finditer(text)
-                  if all(b <= m.start(1) or a >= m.end(1) for a, b, _ in known) and guess_bits(m[1]) >= min_bits]
+    known = list(spans)
+    spans += [(a, b, "value") for a, b in _values(text)
+              if all(b <= x or a >= y or b > y for x, y, _ in known) and guess_bits(text[a:b]) >= min_bits]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -102,7 +143,7 @@ def written(spans: Iterable[tuple[int, int, str]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
 
-def scan_secrets(docs: DataFrame, min_bits: float = 50) -> DataFrame:
+def scan_secrets(docs: DataFrame, min_bits: float = MIN_BITS) -> DataFrame:
     """Per document: how many secrets of each kind it holds and where.
 
     ``base_sha256`` is a digest of the fixed-format spans, so runs can be

@@ -48,6 +48,17 @@ def test_guess_cost_orders_values():
     assert [k for _, _, k in found] == ["value"]
 
 
+def test_values_after_any_credential_name():
+    # Made-up credentials.
+    for text, value in (("password: xK9#mQ2$vLp8!w", "xK9#mQ2$vLp8!w"), ("DB_PASS=xK9#mQ2$vLp8!wZr4", "xK9#mQ2$vLp8!wZr4"),
+                        ("AWS_SECRET_ACCESS_KEY=wJalr9Q/x7", "wJalr9Q/x7"), ("Authorization: Bearer eyJhbGci.Oi9", "eyJhbGci.Oi9"),
+                        ("sent Bearer eyJhbGci.Oi9 along", "eyJhbGci.Oi9"), ("pwd: xK9#mQ2$", "xK9#mQ2$"), ("a=b&dbPass=xK9#mQ2$", "xK9#mQ2$")):
+        assert [text[a:b] for a, b, _ in secrets.find_secrets(text)] == [value], text
+    for text in ("login: successful", "auth: required, then", "bypass: xK9#mQ2$vL", "login: 2024-01-02T12:30:45Z", "Bearer certificates"):
+        assert secrets.find_secrets(text) == [], text
+    assert secrets._masked("password: abcdefgh12#$xyz9 end", "*") == "* end"
+
+
 def test_scans_take_odd_rows(docs, no_docs, spark):
     for scan in (personal_data.find_personal_data, secrets.scan_secrets):
         rows = scan(docs).collect()
