@@ -154,15 +154,17 @@ def _groups(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[pa.Tabl
         yield rest
 
 
-def _cells(df: DataFrame, key: str, size: str, most: int) -> DataFrame:
-    """Split groups of more than ``most`` (by column ``size``) into cells, so that any two rows meet in one.
+def _cells(df: DataFrame, chunks: str) -> DataFrame:
+    """Split each group into ``chunks`` (an expression) chunks, and deal them to cells so that any two rows meet in one.
 
-    Rows get a chunk by hash and go to the cell of every pair of chunks that has theirs.
+    Rows get a chunk by hash and go to the cell of every pair of chunks that has theirs. ``_mixed`` tells the cells of
+    two chunks, where only pairs across the chunks are new.
     """
-    return (df.withColumn("_k", F.expr(f"cast(ceil({size} / {most}) as int)"))
+    return (df.withColumn("_k", F.expr(f"cast({chunks} as int)"))
             .withColumn("_chunk", F.expr("cast(pmod(xxhash64(rep), _k) as int)"))
             .withColumn("_other", F.explode(F.expr("sequence(0, _k - 1)")))
-            .withColumn("_cell", F.expr("least(_chunk, _other) * _k + greatest(_chunk, _other)")).drop("_other", "_k"))
+            .withColumn("_cell", F.expr("least(_chunk, _other) * _k + greatest(_chunk, _other)"))
+            .withColumn("_mixed", F.expr("_chunk != _other")).drop("_other", "_k"))
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -210,7 +212,7 @@ def likely_families(texts: DataFrame, threshold: float, tolerance: float, most:
     fewest = fewest_matches(threshold, tolerance)
     bands = texts.select("rep", F.explode("bands").alias("band"))
     shared = bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
-    rows = (_cells(shared, "band", "n", most).join(texts.select("rep", "marks"), "rep").select("band", "_cell", "rep", "marks")
+    rows = (_cells(shared, f"ceil(n / {most})").join(texts.select("rep", "marks"), "rep").select("band", "_cell", "rep", "marks")
             .repartition("band", "_cell").sortWithinPartitions("band", "_cell"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,28 +244,34 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def verified_links(texts: DataFrame, words: int, threshold: float, most: int = 1_000_000) -> DataFrame:
+def verified_links(texts: DataFrame, words: int, threshold: float, most: int = 1_000_000, most_texts: int = 2048) -> DataFrame:
     """Exact links within families (``family``, ``rep``, ``grams``, ``text``): rep, its links in a cell, and a root there.
 
-    A cell holds texts with about ``most`` n-grams, twice that where two chunks meet.
+    A cell holds about ``most_texts`` texts or ``most`` n-grams, whichever is reached first, and twice that where two
+    chunks meet.
     """
-    sizes = texts.groupBy("family").agg(F.sum("grams").alias("n"))
-    rows = (_cells(texts.join(sizes, "family"), "family", "n", most).select("family", "_cell", "rep", "_chunk", "text")
+    sizes = texts.groupBy("family").agg(F.sum("grams").alias("n"), F.count("*").alias("texts"))
+    chunks = f"greatest(ceil(n / {most}), ceil(texts / {most_texts}))"
+    rows = (_cells(texts.join(sizes, "family"), chunks).select("family", "_cell", "rep", "_chunk", "_mixed", "text")
             .repartition("family", "_cell").sortWithinPartitions("family", "_cell", "rep"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, reps, chunks, sets = None, [], [], []
+        key, mixed, reps, chunks, sets = None, False, [], [], []
 
         def done() -> pa.RecordBatch:
             shared, n, chunk = _overlaps(sets), np.array([len(s) for s in sets]), np.array(chunks)
-            linked = shared >= threshold * (n[:, None] + n - shared) - 1e-6
-            np.fill_diagonal(linked, False)
-            if chunk.min() != chunk.max():  # pairs within a chunk meet in its own cell
-                linked &= chunk[:, None] != chunk
-            links = Links(len(reps))
-            links.add(*np.nonzero(linked))
+            links, counts = Links(len(reps)), np.zeros(len(reps), dtype="i8")
+            for at in range(0, len(reps), 256):  # a few rows at a time keep the intermediate matrices small
+                some = slice(at, at + 256)
+                linked = shared[some] >= threshold * (n[some, None] + n - shared[some]) - 1e-6
+                if mixed:  # pairs within a chunk meet in its own cell
+                    linked &= chunk[some, None] != chunk
+                a, b = np.nonzero(linked)
+                a, b = a[a + at != b] + at, b[a + at != b]
+                counts += np.bincount(a, minlength=len(reps))
+                links.add(a, b)
             rep = np.array(reps)
-            return pa.RecordBatch.from_arrays([pa.array(rep), pa.array(linked.sum(axis=1)), pa.array(rep[links.label])],
+            return pa.RecordBatch.from_arrays([pa.array(rep), pa.array(counts), pa.array(rep[links.label])],
                                               names=["rep", "links", "root"])
 
         for batch in batches:
@@ -271,11 +279,11 @@ def verified_links(texts: DataFrame, words: int, threshold: float, most: int = 1
                 if row[:2] != key:
                     if len(reps) > 1:
                         yield done()
-                    key, reps, chunks, sets = row[:2], [], [], []
+                    key, mixed, reps, chunks, sets = row[:2], row[4], [], [], []
                 if not reps or reps[-1] != row[2]:
                     reps.append(row[2])
                     chunks.append(row[3])
-                    sets.append(ngram_hashes(row[4], words))
+                    sets.append(ngram_hashes(row[5], words))
         if len(reps) > 1:
             yield done()
 

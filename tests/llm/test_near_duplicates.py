@@ -54,6 +54,26 @@ def test_large_groups_split_into_cells(spark, monkeypatch):
     assert {r.doc_id: (r.class_id, r.n_links) for r in nd.near_duplicates(table).collect()} == by_force(rows)
 
 
+def test_pairs_whose_family_has_empty_chunks_count_once(spark):
+    rows = []
+    for i in range(30):
+        words = prose(i, 100).split()
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words, "end"]))]
+    texts = spark.createDataFrame([(i // 2, i, len(t.split()) - 4, t) for i, t in rows], "family long, rep long, grams long, text string")
+    links = nd.verified_links(texts, 5, 0.8, most=120).groupBy("rep").sum("links").collect()
+    assert sorted(map(tuple, links)) == [(i, 1) for i, _ in rows]
+
+
+def test_many_short_texts_split_into_cells(spark):
+    # One template with a changing word: few n-grams, but every text is linked with all others.
+    words = prose(1, 50).split()
+    rows = [(0, i, 46, " ".join([*words[:-1], f"w{i}"])) for i in range(200)]
+    texts = spark.createDataFrame(rows, "family long, rep long, grams long, text string")
+    links = nd.verified_links(texts, 5, 0.8, most_texts=20)
+    assert links.groupBy("rep").count().where("count < 10").count() == 0
+    assert {r[1] for r in links.groupBy("rep").sum("links").collect()} == {199}
+
+
 def test_chains_become_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     roots = {r.id: r.root for r in nd.connected(edges).collect()}
