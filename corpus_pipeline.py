@@ -26,9 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class of near duplicates."""
+    """Keep the document with the smallest doc_id of each class of near duplicates, and one row of those that repeat it."""
     classes = near_duplicates.near_duplicates(docs)
-    return docs.join(classes.where("class_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(classes.where("class_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Only rows whose doc_id is missing or repeated are compared by text, so the others need no shuffle.
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.where("doc_id is not null").join(repeated, "doc_id", "left_anti").select(docs.columns)
+    others = kept.where("doc_id is null").union(kept.join(repeated, "doc_id", "left_semi").select(docs.columns))
+    return once.union(others.dropDuplicates(["doc_id", "text"]))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +43,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes near its target."""
-    return mixing.mixed_documents(docs, mixing.mix(docs))
+    return mixing.mixed(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

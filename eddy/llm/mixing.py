@@ -75,15 +75,16 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, limit: float = 2.0,
-        block_docs: int = 256, shard_words: int = 4_000_000, seed: int = 7) -> DataFrame:
+        block_docs: int = 256, shard_words: int = 4_000_000, seed: int = 7, key: str = "doc_id") -> DataFrame:
     """Per document: its size in words, its source's size and target, and what the mix takes.
 
     ``taken`` counts words, repeats included; ``shards`` names the output
     shard of each copy taken (empty: the document is left out). A null text
     has no words. Rows that repeat a doc_id count as documents of their own
-    and share one decision.
+    and share one decision, unless ``key`` names a column of whole numbers
+    that tells all rows apart; the result then has that column too.
     """
-    sized = stored(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.coalesce(
+    sized = stored(docs.select(F.col("doc_id").cast("long"), F.col(key).cast("long").alias("_key"), F.col("source").cast("string"), F.coalesce(
         F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size")), "document-sizes")
     sources = stored(source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs")), weights, share, limit),
@@ -91,7 +92,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     words = sources.agg(F.sum("target")).first()[0] or 0
     dealt = (
         sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop("source")
-        .withColumn("_block", F.expr(f"pmod(xxhash64({seed}, doc_id), ceil(_docs / {block_docs}))"))
+        .withColumn("_block", F.expr(f"pmod(xxhash64({seed}, coalesce(doc_id, _key)), ceil(_docs / {block_docs}))"))
     )
     # What a source needs beyond whole repeats of itself comes from its first
     # blocks in a random order; only the last of them is taken in part.
@@ -119,29 +120,38 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     # The block taken in part gives its longest documents that still fit.
     parts = (
         dealt.join(blocks.where("0 < _extra and _extra < _words"), ["source_index", "_block"])
-        .groupBy("source_index", "_block", "_extra").agg(F.collect_list(F.struct("size", "doc_id")).alias("_docs"))
+        .groupBy("source_index", "_block", "_extra").agg(F.collect_list(F.struct("size", "doc_id", "_key")).alias("_docs"))
         .selectExpr("source_index", "_block", """aggregate(sort_array(_docs, false),
             named_struct('rest', _extra, 'ids', cast(array() as array<bigint>)),
             (s, x) -> if(x.size between 1 and s.rest,
-                         named_struct('rest', s.rest - x.size, 'ids', concat(s.ids, array(x.doc_id))), s),
+                         named_struct('rest', s.rest - x.size, 'ids', concat(s.ids, array(x._key))), s),
             s -> s.ids) as _ids""")
     )
     chosen = blocks.join(drawn, ["source_index", "_block"], "left").join(parts, ["source_index", "_block"], "left")
     return (
         dealt.join(chosen, ["source_index", "_block"])
         .withColumn("_n", F.expr("""_times + case when _extra <= 0 then 0 when _extra >= _words then 1
-                                     when array_contains(_ids, doc_id) then 1 else 0 end"""))
-        .selectExpr("doc_id", "size", "source_size", "target", "size * _n as taken",
+                                     when array_contains(_ids, _key) then 1 else 0 end"""))
+        .selectExpr(*([] if key == "doc_id" else [f"_key as `{key}`"]), "doc_id", "size", "source_size", "target", "size * _n as taken",
                     "if(_n > 0, slice(_shards, 1, _n), cast(array() as array<int>)) as shards")
     )
 
 
-def mixed_documents(docs: DataFrame, mixture: DataFrame, seed: int = 7) -> DataFrame:
-    """The mix itself: the columns of ``docs`` once per copy taken, shuffled within each shard."""
-    copies = mixture.selectExpr("doc_id", "posexplode(shards) as (_copy, _shard)")
-    return (docs.join(copies, "doc_id").select(*(docs[c] for c in docs.columns), "_copy", "_shard")
-            .repartition("_shard", F.expr("pmod(xxhash64(doc_id, _copy), 16)"))
-            .sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "doc_id", "_copy")).drop("_copy", "_shard"))
+def mixed_documents(docs: DataFrame, mixture: DataFrame, seed: int = 7, key: str = "doc_id") -> DataFrame:
+    """The mix itself: the columns of ``docs`` once per copy taken, shuffled within each shard.
+
+    ``key`` must tell all rows apart, and be the one that the mixture was made with.
+    """
+    copies = mixture.select(F.col(key).alias("_key"), F.posexplode("shards").alias("_copy", "_shard"))
+    return (docs.join(copies, docs[key] == copies["_key"]).select(*(docs[c] for c in docs.columns), "_key", "_copy", "_shard")
+            .repartition("_shard", F.expr("pmod(xxhash64(_key, _copy), 16)"))
+            .sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "_key", "_copy")).drop("_key", "_copy", "_shard"))
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """Mix documents whose doc_id may be missing or repeated: every row counts by itself."""
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    return mixed_documents(keyed, mix(keyed, key="_row"), key="_row").drop("_row")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

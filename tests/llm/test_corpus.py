@@ -36,6 +36,23 @@ def test_mix_meets_targets(spark, docs, no_docs):
     assert out.columns == docs.columns and out.count() == sum(len(r.shards) for r in mixture.collect())
 
 
+def test_mixed_takes_rows_with_missing_and_repeated_ids(spark):
+    rows = [(None if i % 3 == 0 else i // 6, f"t{i} " + "w " * 9, "a") for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    counts = {r.text: r["count"] for r in mixing.mixed(table).groupBy("text").count().collect()}
+    # One source at one and a half times its size: every row once, half of them twice.
+    assert set(counts) == {t for _, t, _ in rows} and max(counts.values()) == 2 and sum(counts.values()) == 450
+
+
+def test_near_duplicate_stage_keeps_one_of_repeated_rows(spark):
+    import corpus_pipeline
+
+    rows = [(1, prose(1, 50)), (1, prose(1, 50)), (1, prose(2, 50)), (2, prose(1, 50)), (3, prose(3, 50)), (None, "x"), (None, "x"), (None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted({rows[i] for i in (0, 2, 4, 5, 7)}, key=str)
+
+
 def test_split_keeps_quotas_exact(spark):
     quotas = spark.createDataFrame([(0, 70), (1, 0), (2, 31)], "source_index int, n long")
     rows = mixing.split_quotas(quotas, 5, 3).collect()
