@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -69,8 +70,8 @@ def _context(text: str, start: int) -> str | None:
     return " ".join(words) if len(words) == 2 else None
 
 
-def seed_patterns(docs: DataFrame, min_values: int, patterns: int) -> list[str]:
-    """The contexts that introduce the most different seed entities, at least ``min_values`` each."""
+def seed_patterns(docs: DataFrame, min_values: int) -> DataFrame:
+    """All contexts that introduce at least ``min_values`` different seed entities: column ``context``."""
     def seeds(texts: list) -> Iterator[tuple]:
         for text in texts:
             for start, end, _ in find_fixed(text):
@@ -78,63 +79,87 @@ def seed_patterns(docs: DataFrame, min_values: int, patterns: int) -> list[str]:
                     yield context, text[start:end]
 
     found = map_rows(docs.select("text"), seeds, "context string, value string").distinct().groupBy("context").count()
-    rows = found.where(F.col("count") >= min_values).orderBy(F.desc("count"), "context").limit(patterns).collect()
-    return [r["context"] for r in rows]
+    return found.where(F.col("count") >= min_values).select("context")
 
 
-def pattern_instances(docs: DataFrame, contexts: list[str]) -> DataFrame:
-    """What follows the given contexts in all texts.
+def context_filter(contexts: DataFrame) -> Callable[[str | None], bool]:
+    """A test that every given context passes, and few others.
+
+    It looks up a hash in a bitmap of at most 16 MB, however many contexts there are.
+    """
+    bits = min(27, max(20, (16 * contexts.count()).bit_length()))
+    marks = bytearray(1 << bits - 3)
+    hashed = contexts.select(F.expr(f"(crc32(context) & {(1 << bits) - 1}L) + 1").alias("h"))
+    for part, bitmap in hashed.groupBy(F.expr("bitmap_bucket_number(h)")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(h))")).collect():
+        marks[(part - 1) * len(bitmap):part * len(bitmap)] = bitmap
+    marks, mask = bytes(marks), (1 << bits) - 1
+
+    def passes(context: str | None) -> bool:
+        h = zlib.crc32(context.encode()) & mask if context else 0
+        return bool(context and marks[h >> 3] >> (h & 7) & 1)
+
+    return passes
+
+
+def pattern_instances(docs: DataFrame, known: Callable[[str | None], bool]) -> DataFrame:
+    """What follows the contexts that pass ``known`` in all texts.
 
     One row per identifier-like instance: ``context``, ``value``, ``seed``
     (it is an entity of fixed form), ``doc_id``, ``start`` and ``end``; and
-    per task and context one row without a value whose ``n`` counts all its
-    uses, ordinary words included.
+    per context rows without a value whose ``n`` add up to all its uses,
+    ordinary words included.
     """
-    known = frozenset(contexts)
     names = ["context", "value", "seed", "doc_id", "start", "end", "n"]
     types = [pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
 
     def instances(doc_id: int, text: str, uses: Counter) -> Iterator[tuple]:
         words = text.lower().split()
-        pairs = Counter(p for p in map(" ".join, zip(words, words[1:-1])) if p in known)
+        pairs = Counter(p for p in map(" ".join, zip(words, words[1:-1])) if known(p))
         uses.update(pairs)
         if not pairs or not _DIGITS.search(text) and "@" not in text:
             return
         fixed = find_fixed(text)
         for start, end, _ in fixed:
-            if (context := _context(text, start)) in known:
+            if known(context := _context(text, start)):
                 yield context, text[start:end], True, doc_id, start, end, 0
         for m in _WORD.finditer(text):
             if sum(c.isdigit() for c in m[0][:64]) >= 5:
                 start = m.start() + len(m[0]) - len(m[0].lstrip("\"'([<#*"))
                 end = start + len(text[start:m.end()].rstrip("\"')]>.,;:!?*#%&$|"))
-                if all(b <= start or a >= end for a, b, _ in fixed) and (context := _context(text, start)) in known:
+                if all(b <= start or a >= end for a, b, _ in fixed) and known(context := _context(text, start)):
                     yield context, text[start:end], False, doc_id, start, end, 0
 
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), types)], names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses: Counter = Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)
                 out = [r for i, t in zip(some.column(0).to_pylist(), some.column(1).to_pylist()) for r in instances(i, t, uses)]
+                if len(uses) > 200_000:  # keeps the counts in memory few
+                    out += [(c, None, None, None, None, None, n) for c, n in uses.items()]
+                    uses.clear()
                 if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*out), types)], names=names)
-        out = [(c, None, None, None, None, None, n) for c, n in uses.items()]
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*out), types)], names=names)
+                    yield table(out)
+        if uses:
+            yield table([(c, None, None, None, None, None, n) for c, n in uses.items()])
 
     return docs.mapInArrow(run, "context string, value string, seed boolean, doc_id long, start long, end long, n long")
 
 
-def discover(docs: DataFrame, rounds: int = 3, min_score: float = 0.8, min_values: int = 5, patterns: int = 50_000) -> DataFrame:
+def discover(docs: DataFrame, rounds: int = 3, min_score: float = 0.8, min_values: int = 5) -> DataFrame:
     """Identifiers of no fixed form that stand in contexts of seed entities: doc_id, start and end.
 
     A pattern's score is the share of its uses that introduce identifiers,
     each counted with its own score; an instance's score is that of its best
-    pattern. Seeds keep score 1. ``patterns`` bounds the model.
+    pattern. Seeds keep score 1.
     """
-    found = stored(pattern_instances(docs, seed_patterns(docs, min_values, patterns)), "pattern-instances")
-    uses = found.where("value is null").groupBy("context").agg(F.sum("n").alias("uses"))
+    patterns = stored(seed_patterns(docs, min_values), "seed-patterns")
+    found = stored(pattern_instances(docs, context_filter(patterns)), "pattern-instances")
+    # The filter lets a few other contexts pass; they end here.
+    uses = found.where("value is null").groupBy("context").agg(F.sum("n").alias("uses")).join(patterns, "context", "left_semi")
     edges = stored(found.where("value is not null").groupBy("context", "value", "seed").count().join(uses, "context"),
                    "pattern-graph")
     scored = edges.withColumn("score", F.col("seed").cast("double"))
@@ -144,7 +169,7 @@ def discover(docs: DataFrame, rounds: int = 3, min_score: float = 0.8, min_value
         scored = edges.join(values, "value").withColumn("score", F.expr("if(seed, 1D, least(best, 1D))")).drop("best")
         scored = stored(scored, "scored-instances")
     sure = scored.where(f"not seed and score >= {min_score}").select("value").distinct()
-    return found.where("not seed").join(sure, "value", "left_semi").select("doc_id", "start", "end").distinct()
+    return found.where("not seed").join(sure, "value", "left_semi").join(patterns, "context", "left_semi").select("doc_id", "start", "end").distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

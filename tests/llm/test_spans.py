@@ -76,3 +76,17 @@ def test_contexts_reveal_identifiers_of_unknown_form(spark):
     text, spans = rows[0][1], next(r.spans for r in found if r.doc_id == 0)
     _, start, end = spans.split(":")
     assert text[int(start):int(end)] == "ZX-000000"
+
+
+def test_rare_contexts_count_among_many_common_ones(spark):
+    # 51,000 made-up contexts with six addresses each, and one with five.
+    texts = [" ".join(f"w{i} at 10.{n}.{i % 250}.1" for i in range(k, k + 1000)) for k in range(0, 51_000, 1000) for n in range(6)]
+    texts += [f"the account id 10.9.9.{n} is new" for n in range(5)] + ["the account id ZX-000001 is new", "the account id ZX-000002 is new"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in personal_data.discover(docs).collect()} == {len(texts) - 2, len(texts) - 1}
+
+
+def test_context_filter_passes_all_given(spark):
+    given = [f"context é{i}" for i in range(5000)]
+    known = personal_data.context_filter(spark.createDataFrame([(c,) for c in given], "context string"))
+    assert all(map(known, given)) and not known(None) and sum(known(f"other {i}") for i in range(5000)) < 100
