@@ -280,3 +280,33 @@ def order_topics_join_job(spark: SparkSession, root: str) -> DataFrame:
     job = orders.order_topics_join_job(
         _orders(spark, root), f"{base}/table", f"{base}/checkpoint", None, repeats_within=J.EVER)
     return job.run_to_end().sink.result(spark)
+
+
+def _order_report(spark: SparkSession, root: str, job, name: str, **options) -> DataFrame:
+    base = run_dir(spark, name)
+    run = job(_orders(spark, root), f"{base}/table", f"{base}/checkpoint", None, repeats_within=J.EVER, **options)
+    return run.run_to_end().sink.result(spark)
+
+
+@_stream_sized
+def stalled_orders_job(spark: SparkSession, root: str, pause_seconds: int = 1800) -> DataFrame:
+    """Orders that went silent for over ``pause_seconds`` before they were deleted."""
+    return _order_report(spark, root, orders.stalled_orders_job, "stalled_orders_job", pause_seconds=pause_seconds)
+
+
+@_stream_sized
+def active_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Different orders of the last hour and the last 24 hours, at every full hour."""
+    return _order_report(spark, root, orders.active_orders_job, "active_orders_job")
+
+
+@_stream_sized
+def order_lifecycle_job(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that their order's life cycle doesn't allow where they stand."""
+    return _order_report(spark, root, orders.order_lifecycle_job, "order_lifecycle_job")
+
+
+@_stream_sized
+def order_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each order has had and the time it held."""
+    return _order_report(spark, root, orders.order_history_job, "order_history_job")

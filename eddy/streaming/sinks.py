@@ -35,7 +35,9 @@ class EpochTable:
     Plain tables (no ``keys``) keep rows as written, in ``epoch=<id>``.
     Summable tables (``keys`` and ``values`` given) are read as ``values``
     summed per ``keys`` over all micro-batches, then passed through
-    ``project``. Their micro-batches lie in ``level=0/epoch=<id>``. Whenever
+    ``project``. Tables whose parts combine in another way, such as by maxima,
+    give ``combine`` instead, which may be applied any number of times and
+    returns the columns it gets. The micro-batches of both lie in ``level=0/epoch=<id>``. Whenever
     ``merge`` to the power of n of them are complete, their sums go to
     ``level=n/epoch=<last id>``, up to level ``levels``; no older micro-batch
     is read for that. Readers take the highest level there is of each range.
@@ -64,9 +66,11 @@ class EpochTable:
         merge: int = 8,
         levels: int = 4,
         grace: int = 100,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.path = path.rstrip("/")
         self.view = view
+        self.combine = combine
         self.keys = list(keys) if keys else None
         self.values = list(values or [])
         self.project = project or (lambda df: df)
@@ -81,7 +85,7 @@ class EpochTable:
 
     @property
     def summable(self) -> bool:
-        return self.keys is not None
+        return self.keys is not None or self.combine is not None
 
     def write(self, rows: DataFrame, epoch_id: int) -> bool:
         """Store ``rows`` as micro-batch ``epoch_id``; False when skipped as empty."""
@@ -116,11 +120,11 @@ class EpochTable:
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether anything has been stored yet (on any Hadoop-compatible file system)."""
-        fs, path = _fs(spark, self.path)
+        fs, path = file_system(spark, self.path)
         return bool(fs.exists(path))
 
     def _children(self, spark: SparkSession, folder: str, prefix: str) -> list[int]:
-        fs, path = _fs(spark, folder)
+        fs, path = file_system(spark, folder)
         if not fs.exists(path):
             return []
         found = []
@@ -136,7 +140,7 @@ class EpochTable:
         ``below`` leaves out that level and higher ones. A merged folder counts
         once it is complete.
         """
-        fs, _ = _fs(spark, self.path)
+        fs, _ = file_system(spark, self.path)
         found: list[tuple[int, int]] = []
         levels = [n for n in self._children(spark, self.path, f"{LEVEL}=") if below is None or n < below]
         for level in sorted(levels, reverse=True):
@@ -163,6 +167,8 @@ class EpochTable:
         return self._read(spark, self.parts(spark)) if self.summable else self._reader(spark).parquet(self.path)
 
     def _summed(self, df: DataFrame) -> DataFrame:
+        if self.combine:
+            return self.combine(df)
         return df.groupBy(*self.keys).agg(*[F.sum(v).cast("long").alias(v) for v in self.values])
 
     def _merge_up_to(self, spark: SparkSession, epoch: int) -> None:
@@ -186,7 +192,7 @@ class EpochTable:
         old = [f for merged, f in self._merged if merged + max(1, self.grace) <= epoch]
         self._merged = [(merged, f) for merged, f in self._merged if merged + max(1, self.grace) > epoch]
         for folder in self._written.intersection(old):
-            fs, path = _fs(spark, folder)
+            fs, path = file_system(spark, folder)
             fs.delete(path, True)
             self._written.discard(folder)
 
@@ -199,7 +205,7 @@ class EpochTable:
         self.result(spark).createOrReplaceGlobalTempView(self.view)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
@@ -248,7 +254,7 @@ class BatchAppender:
 
     def _put_in_place(self, spark: SparkSession, staging: str) -> None:
         jvm = spark._jvm
-        fs, path = _fs(spark, staging)
+        fs, path = file_system(spark, staging)
         files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(path.toUri(), spark._jsc.hadoopConfiguration())
         how = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
         how[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
