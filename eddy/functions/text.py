@@ -33,6 +33,11 @@ def tokens(line: Column | str) -> Column:
     ).otherwise(F.split(trimmed, " ", -1))
 
 
+def plain_words(line: Column | str) -> Column:
+    """The non-empty pieces of a line between U+0020 spaces."""
+    return F.filter(F.split(_col(line), " ", -1), lambda w: w != "")
+
+
 def decode_utf8(value: Column | str) -> Column:
     """Decode bytes as UTF-8, each maximal invalid subsequence replaced by one U+FFFD."""
     return F.make_valid_utf8(_col(value))

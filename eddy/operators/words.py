@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.functions.text import bucket, bucket_start, tokens
+from eddy.functions.text import bucket, bucket_start, plain_words, tokens
 from eddy.session import materialize
 
 WORD_BATCH_SECONDS = 5
@@ -92,3 +92,29 @@ def heavy_hitters(words: DataFrame, phi: float) -> DataFrame:
     return counts.where(F.col("approx_count") >= F.lit(threshold)).select(
         "name", F.col("approx_count").cast("long")
     )
+
+
+def collocations(lines: DataFrame, value: str = "value", least: int = 2, least_score: float = 10.83) -> DataFrame:
+    """``word1, word2, n, score``: neighbouring words that meet more often than chance would have it.
+
+    The score is the log-likelihood ratio of the pair's two-by-two table;
+    10.83 is passed by chance once in a thousand. Only pairs seen ``least``
+    times are joined with the totals of their words, so a very frequent word
+    meets few rows there.
+    """
+    words = plain_words(value)
+    pairs = lines.select(words.alias("w")).where(F.size("w") > 1).select(
+        F.inline(F.arrays_zip(F.expr("slice(w, 1, size(w) - 1)").alias("word1"), F.expr("slice(w, 2, size(w) - 1)").alias("word2"))))
+    counts = materialize(pairs.groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    first = counts.groupBy("word1").agg(F.sum("n").alias("r"))
+    second = counts.groupBy("word2").agg(F.sum("n").alias("c"))
+    met = counts.where(F.col("n") >= least).join(first, "word1").join(second, "word2").withColumn("all", F.lit(total).cast("double"))
+
+    def part(count: str, expected: str) -> str:
+        return f"if({count} = 0, 0D, ({count}) * ln(({count}) / ({expected})))"
+
+    score = " + ".join([part("n", "r * c / all"), part("r - n", "r * (all - c) / all"), part("c - n", "(all - r) * c / all"),
+                        part("all - r - c + n", "(all - r) * (all - c) / all")])
+    return met.where("n > r * c / all").select("word1", "word2", "n", F.expr(f"2 * ({score})").alias("score")).where(
+        F.col("score") >= least_score)

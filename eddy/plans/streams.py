@@ -24,7 +24,7 @@ from eddy.sources.kafka import KAFKA_SCHEMA, landed_records, parse_topics
 from eddy.sources.socket import SOCKET_SCHEMA
 from eddy.sources.tables import read_table, stream_table
 from eddy.streaming import jobs as J
-from eddy.streaming import orders
+from eddy.streaming import orders, phrases
 
 ORDER_MSGS = "order_msgs"
 LINE_MSGS = "line_msgs"
@@ -310,3 +310,11 @@ def order_lifecycle_job(spark: SparkSession, root: str) -> DataFrame:
 def order_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Every state each order has had and the time it held."""
     return _order_report(spark, root, orders.order_history_job, "order_history_job")
+
+
+@_stream_sized
+def phrase_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many Kafka text lines contain each received line as a phrase, answered from the index a stream keeps."""
+    base = run_dir(spark, "phrase_search_job")
+    job = phrases.phrase_index_job(_lines(spark, root), f"{base}/index", f"{base}/checkpoint", None, repeats_within=J.EVER)
+    return phrases.search(job.run_to_end().sink.result(spark), read_table(spark, root, SOCKET_LINES).select("value"))

@@ -9,10 +9,13 @@ from closed-form sums in which absent minutes contribute nothing.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.text import floor_div
+from eddy.operators.periods import level_periods
 from eddy.plans.messages import topic_messages
 from eddy.session import materialize
 
@@ -127,3 +130,32 @@ def message_rate_forecast(
     return level.select("messageType", "forecast", steps).select(
         "messageType", ((F.lit(last) + F.col("h") + 1) * MINUTE).cast("long").alias("window_end_s"),
         F.col("forecast").cast("double"))
+
+
+def volume_shifts(spark: SparkSession, root: str, least: int = 60, cost: int = 20) -> DataFrame:
+    """Periods in which each type's per-minute topic-a volume kept its level: where it changed for good.
+
+    A period has at least ``least`` minutes and costs ``cost`` times the
+    type's usual spread (the median absolute deviation over all minutes, 1 at
+    least), so short spikes and dips don't pay for one of their own. Output:
+    ``messageType, from_s, to_s, level, change``, the change being that from
+    the period before.
+    """
+    counts = materialize(minute_counts(spark, root))
+    first, last = counts.agg(F.min("minute"), F.max("minute")).first()
+
+    def periods(table: pa.Table) -> pa.Table:
+        series = np.zeros(last - first + 1, "i8")
+        series[table.column("minute").to_numpy() - first] = table.column("n").to_numpy()
+        middle = (len(series) - 1) // 2
+        spread = np.sort(np.abs(series - np.sort(series)[middle]))[middle]
+        starts = level_periods(series, cost * max(1, int(spread)), least)
+        levels = [float(np.median(part)) for part in np.split(series, starts[1:])]
+        edges = [(first + s) * MINUTE for s in [*starts, len(series)]]
+        return pa.table({
+            "messageType": pa.array([table.column("messageType")[0].as_py()] * len(starts), pa.string()),
+            "from_s": pa.array(edges[:-1], pa.int64()), "to_s": pa.array(edges[1:], pa.int64()), "level": levels,
+            "change": pa.array([None, *np.diff(levels).tolist()], pa.float64())})
+
+    return counts.groupBy("messageType").applyInArrow(
+        periods, "messageType string, from_s long, to_s long, level double, change double")

@@ -54,6 +54,11 @@ def kafka_word_counts(spark: SparkSession, root: str, topics: str | None = "test
     return Wd.word_counts(Wd.split_words(kafka_lines(spark, root, topics)))
 
 
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbouring words of the Kafka text lines that meet more often than chance."""
+    return Wd.collocations(kafka_lines(spark, root))
+
+
 def kafka_word_totals(spark: SparkSession, root: str) -> DataFrame:
     """``name, total`` over all Kafka text lines."""
     return Wd.word_totals(kafka_word_counts(spark, root, topics=None))
