@@ -12,11 +12,16 @@ from eddy.streaming.sinks import EpochTable
 PAIR = ["word", "next"]
 
 
+def neighbours(words: str) -> F.Column:
+    """Place, word and next word (null at the end) of each word; the whole array isn't copied to every row."""
+    after = F.expr(f"slice({words}, 2, size({words}))")
+    return F.posexplode(F.arrays_zip(F.col(words).alias("word"), after.alias("next"))).alias("place", "both")
+
+
 def word_positions(lines: DataFrame) -> DataFrame:
-    """One row per word of each line: the word, the one after it (null at the end), its place, and the line's ids and time."""
+    """One row per word of each line: the word, the one after it, its place, and the line's ids and time."""
     words = lines.select(*RECORD_ID, "ts", plain_words("value").alias("w"))
-    return words.select(*RECORD_ID, "ts", "w", F.posexplode("w").alias("place", "word")).withColumn(
-        "next", F.get("w", F.col("place") + 1)).drop("w")
+    return words.select(*RECORD_ID, "ts", neighbours("w")).select(*RECORD_ID, "ts", "place", "both.word", "both.next")
 
 
 def phrase_index_job(
@@ -37,19 +42,20 @@ def search(index: DataFrame, searches: DataFrame, value: str = "value") -> DataF
     that stands are the phrase's other pairs compared. A phrase of one word is
     counted from that word's places.
     """
-    phrases = searches.select(plain_words(value).alias("w")).where(F.size("w") > 0).distinct().select(F.array_join("w", " ").alias("phrase"), "w")
-    pairs = phrases.where(F.size("w") > 1).select(
-        "phrase", (F.size("w") - 1).alias("pairs"), "w", F.posexplode(F.expr("slice(w, 1, size(w) - 1)")).alias("k", "word")
-    ).withColumn("next", F.get("w", F.col("k") + 1)).drop("w")
+    phrases = searches.select(plain_words(value).alias("w")).where(F.size("w") > 0).distinct().select(
+        F.array_join("w", " ").alias("phrase"), "w").withColumn("id", F.md5("phrase"))  # stands for texts of any length
+    pairs = phrases.where(F.size("w") > 1).select("id", (F.size("w") - 1).alias("pairs"), neighbours("w")).select(
+        "id", "pairs", F.col("place").alias("k"), "both.word", "both.next").where("next is not null")
     common = index.where("next is not null").groupBy(*PAIR).agg(F.count("*").alias("uses"))
-    rarest = pairs.join(common, PAIR).groupBy("phrase", "pairs").agg(
+    rarest = pairs.join(common, PAIR).groupBy("id", "pairs").agg(
         F.min(F.struct("uses", "k", *PAIR)).alias("seed"), F.count("*").alias("known"))
-    seeds = rarest.where("known = pairs").select("phrase", "pairs", "seed.k", "seed.word", "seed.next")
-    found = index.join(seeds, PAIR).select("phrase", "pairs", *RECORD_ID, "ts", (F.col("place") - F.col("k")).alias("start")).where("start >= 0")
-    others = found.where("pairs > 1").join(pairs.drop("pairs"), "phrase").withColumn("place", F.col("start") + F.col("k"))
-    whole = others.join(index.drop("ts"), [*RECORD_ID, "place", *PAIR]).groupBy("phrase", "pairs", *RECORD_ID, "ts", "start").count().where("count = pairs")
-    single = index.join(phrases.where(F.size("w") == 1).select("phrase"), F.col("word") == F.col("phrase"))
-    columns = ["phrase", *RECORD_ID, "ts"]
+    seeds = rarest.where("known = pairs").select("id", "pairs", "seed.k", "seed.word", "seed.next")
+    found = index.join(seeds, PAIR).select("id", "pairs", *RECORD_ID, "ts", (F.col("place") - F.col("k")).alias("start")).where("start >= 0")
+    others = found.where("pairs > 1").join(pairs.drop("pairs"), "id").withColumn("place", F.col("start") + F.col("k"))
+    whole = others.join(index.drop("ts"), [*RECORD_ID, "place", *PAIR]).groupBy("id", "pairs", *RECORD_ID, "ts", "start").count().where("count = pairs")
+    single = index.join(phrases.where(F.size("w") == 1).select("id", F.col("phrase").alias("word")), "word")
+    columns = ["id", *RECORD_ID, "ts"]
     lines = found.where("pairs = 1").select(columns).union(whole.select(columns)).union(single.select(columns)).distinct()
-    counts = lines.groupBy("phrase").agg(F.count("*").alias("lines"), F.max("ts").alias("last_ts"))
-    return phrases.select("phrase").join(counts, "phrase", "left").select("phrase", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), "last_ts")
+    counts = lines.groupBy("id").agg(F.count("*").alias("lines"), F.max("ts").alias("last_ts"))
+    return phrases.select("id", "phrase").join(counts, "id", "left").select(
+        "phrase", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), "last_ts")
