@@ -12,8 +12,10 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +27,14 @@ from eddy.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone", "other")
 
 _HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_MAILBOX = re.compile(r"[A-Za-z0-9._%+-]*")
+_MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
-_WORD = re.compile(r"\S+")
+# Quotes, brackets and the like separate words, and so do the signs between a name and its value.
+_WORD = re.compile(r"""[^\s"'`“”‘’«»()\[\]{}<>=:,;|]+""")
+_ENDS = ".!?*%#&$"
 
 
 def _luhn(digits: str) -> bool:
@@ -43,7 +47,9 @@ def find_fixed(text: str) -> list[tuple[int, int, str]]:
     spans, end = [], 0
     for m in _HOST.finditer(text):
         # The mailbox reaches back from the @; looking there keeps long texts linear.
-        start = m.start() - _MAILBOX.match(text[end:m.start()][::-1]).end()
+        start = m.start()
+        while start > end and text[start - 1] in _MAILBOX:
+            start -= 1
         if start < m.start():
             spans.append((start, m.end(), "email"))
             end = m.end()
@@ -66,8 +72,14 @@ def written(spans: Iterable[tuple[int, int, str]]) -> str:
 
 
 def _context(text: str, start: int) -> str | None:
-    words = text[max(0, start - 120):start].lower().split()[-2:]
-    return " ".join(words) if len(words) == 2 else None
+    """The two words before ``start``."""
+    words = _words(text[max(0, start - 120):start])[-2:]
+    return " ".join(w for _, w in words).lower() if len(words) == 2 else None
+
+
+def _words(text: str) -> list[tuple[int, str]]:
+    """Place and text of each word, without marks at its end."""
+    return [(m.start(), w) for m in _WORD.finditer(text) if (w := m[0].rstrip(_ENDS))]
 
 
 def seed_patterns(docs: DataFrame, min_values: int) -> DataFrame:
@@ -104,30 +116,31 @@ def context_filter(contexts: DataFrame) -> Callable[[str | None], bool]:
 def pattern_instances(docs: DataFrame, known: Callable[[str | None], bool]) -> DataFrame:
     """What follows the contexts that pass ``known`` in all texts.
 
-    One row per identifier-like instance: ``context``, ``value``, ``seed``
-    (it is an entity of fixed form), ``doc_id``, ``start`` and ``end``; and
-    per context rows without a value whose ``n`` add up to all its uses,
-    ordinary words included.
+    One row per instance, an entity of fixed form or a single word:
+    ``context``, ``value``, ``seed`` (it has a fixed form), ``doc_id``,
+    ``start`` and ``end``; and per context rows without a value whose ``n``
+    add up to all its uses.
     """
     names = ["context", "value", "seed", "doc_id", "start", "end", "n"]
     types = [pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
 
     def instances(doc_id: int, text: str, uses: Counter) -> Iterator[tuple]:
-        words = text.lower().split()
-        pairs = Counter(p for p in map(" ".join, zip(words, words[1:-1])) if known(p))
-        uses.update(pairs)
-        if not pairs or not _DIGITS.search(text) and "@" not in text:
+        lower = [w for _, w in _words(text.lower())]
+        if not any(map(known, set(map(" ".join, zip(lower, lower[1:]))))):
             return
-        fixed = find_fixed(text)
+        fixed = sorted(find_fixed(text))
+        starts, reach = [s[0] for s in fixed], [*accumulate((s[1] for s in fixed), max)]
         for start, end, _ in fixed:
             if known(context := _context(text, start)):
+                uses[context] += 1
                 yield context, text[start:end], True, doc_id, start, end, 0
-        for m in _WORD.finditer(text):
-            if sum(c.isdigit() for c in m[0][:64]) >= 5:
-                start = m.start() + len(m[0]) - len(m[0].lstrip("\"'([<#*"))
-                end = start + len(text[start:m.end()].rstrip("\"')]>.,;:!?*#%&$|"))
-                if all(b <= start or a >= end for a, b, _ in fixed) and known(context := _context(text, start)):
-                    yield context, text[start:end], False, doc_id, start, end, 0
+        words = _words(text)
+        for (_, a), (_, b), (start, word) in zip(words, words[1:], words[2:]):
+            end = start + len(word)
+            before = bisect_left(starts, end)
+            if known(context := f"{a} {b}".lower()) and not (before and reach[before - 1] > start):
+                uses[context] += 1
+                yield context, word, False, doc_id, start, end, 0
 
     def table(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), types)], names=names)
@@ -149,49 +162,63 @@ def pattern_instances(docs: DataFrame, known: Callable[[str | None], bool]) -> D
     return docs.mapInArrow(run, "context string, value string, seed boolean, doc_id long, start long, end long, n long")
 
 
-def discover(docs: DataFrame, rounds: int = 3, min_score: float = 0.8, min_values: int = 5) -> DataFrame:
+def value_uses(docs: DataFrame, known: Callable[[str | None], bool]) -> DataFrame:
+    """How often the words that pass ``known`` stand anywhere in the texts: value and uses."""
+    def count(texts: list) -> Iterator[tuple]:
+        found = Counter(w for text in texts for _, w in _words(text))
+        return ((w, n) for w, n in found.items() if known(w))
+
+    return map_rows(docs.select("text"), count, "value string, n long").groupBy("value").agg(F.sum("n").alias("everywhere"))
+
+
+def discover(docs: DataFrame, rounds: int = 3, min_score: float = 0.8, min_values: int = 5, min_share: float = 0.2) -> DataFrame:
     """Identifiers of no fixed form that stand in contexts of seed entities: doc_id, start and end.
 
     A pattern's score is the share of its uses that introduce identifiers,
-    each counted with its own score; an instance's score is that of its best
-    pattern. Seeds keep score 1.
+    each counted with its own score. An instance's score is that of its best
+    pattern, lowered if less than ``min_share`` of all its uses in the corpus
+    follow a pattern, as with ordinary words. Seeds keep score 1.
     """
     patterns = stored(seed_patterns(docs, min_values), "seed-patterns")
-    found = stored(pattern_instances(docs, context_filter(patterns)), "pattern-instances")
-    # The filter lets a few other contexts pass; they end here.
-    uses = found.where("value is null").groupBy("context").agg(F.sum("n").alias("uses")).join(patterns, "context", "left_semi")
-    edges = stored(found.where("value is not null").groupBy("context", "value", "seed").count().join(uses, "context"),
-                   "pattern-graph")
+    # The filters let a few others pass; they end here.
+    found = stored(pattern_instances(docs, context_filter(patterns)).join(patterns, "context", "left_semi"), "pattern-instances")
+    uses = found.where("value is null").groupBy("context").agg(F.sum("n").alias("uses"))
+    after = found.where("value is not null and not seed").groupBy("value").agg(F.count("*").alias("after"))
+    everywhere = value_uses(docs, context_filter(after.select(F.col("value").alias("context"))))
+    shares = after.join(everywhere, "value").select("value", (F.col("after") / F.col("everywhere") / min_share).alias("share"))
+    edges = stored(found.where("value is not null").groupBy("context", "value", "seed").count().join(uses, "context")
+                   .join(shares, "value", "left"), "pattern-graph")
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(rounds):
         contexts = scored.groupBy("context").agg((F.sum(F.col("count") * F.col("score")) / F.max("uses")).alias("pattern_score"))
         values = edges.join(contexts, "context").groupBy("value").agg(F.max("pattern_score").alias("best"))
-        scored = edges.join(values, "value").withColumn("score", F.expr("if(seed, 1D, least(best, 1D))")).drop("best")
+        scored = edges.join(values, "value").withColumn("score", F.expr("if(seed, 1D, best * least(share, 1D))")).drop("best")
         scored = stored(scored, "scored-instances")
     sure = scored.where(f"not seed and score >= {min_score}").select("value").distinct()
-    return found.where("not seed").join(sure, "value", "left_semi").join(patterns, "context", "left_semi").select("doc_id", "start", "end").distinct()
+    return found.where("not seed").join(sure, "value", "left_semi").select("doc_id", "start", "end").distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Per document: how many entities of each kind it holds and where.
+    """Per row: how many entities of each kind its text holds and where.
 
     ``other`` counts what only its context gave away. ``base_sha256`` is a
     digest of the fixed-form spans, so runs can be compared without the
-    positions. A null text counts as empty; rows that repeat a doc_id share
-    what was discovered in any of them.
+    positions. A null text counts as empty; rows without a doc_id, or that
+    repeat one, are searched like others.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))  # rows alike in both have the same spans
 
-    def scan(ids: list, texts: list) -> Iterator[tuple]:
-        for doc_id, text in zip(ids, texts):
+    def scan(ids: list, texts: list, rows: list) -> Iterator[tuple]:
+        for doc_id, text, row in zip(ids, texts, rows):
             spans = find_fixed(text)
             kinds, base = [s[2] for s in spans], written(spans)
-            yield doc_id, *map(kinds.count, KINDS[:4]), hashlib.sha256(base.encode()).hexdigest(), base
+            yield doc_id, row, *map(kinds.count, KINDS[:4]), hashlib.sha256(base.encode()).hexdigest(), base
 
-    fixed = map_rows(texts, scan, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string")
-    more = discover(texts).groupBy("doc_id").agg(
+    fixed = map_rows(texts, scan, "doc_id long, row long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string")
+    more = discover(texts.select(F.col("row").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("row")).agg(
         F.count("*").alias("n_other"), F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
-    return fixed.join(more, "doc_id", "left").selectExpr(
+    return fixed.join(more, "row", "left").selectExpr(
         "doc_id", "n_email", "n_ip", "n_card", "n_phone", "coalesce(n_other, 0L) as n_other", "base_sha256",
         "concat_ws(',', nullif(base, ''), transform(found, s -> concat('other:', s.start, ':', s.end))) as spans")
 

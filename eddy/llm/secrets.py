@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +34,9 @@ _NAME = re.compile(r"""(?:(?ai:password|passwd|passphrase|passcode|secret|token|
     |(?:(?<![A-Za-z0-9])|(?<=[a-z0-9])(?=[A-Z]))(?ai:pass|pwd|auth|authorization|bearer|login|signature
     |(?:private|access|client|secret|signing|encryption)[_-]?key))[0-9]*["']?\x20*\Z""", re.X)
 _SEPARATOR = re.compile(r"[:=]+>?")
-_VALUE = re.compile(r"""\x20*["']?(?:(?ai:bearer|basic|token)\x20+)?([!#-&(-~]{8,})""")
-_BEARER = re.compile(r"(?ai:\bbearer)\x20+([!#-&(-~]{8,})")
+# A value ends before a separator with another name, as in "a=b;c=d".
+_VALUE = re.compile(r"""\x20*["']?(?:(?ai:bearer|basic|token)\x20+)?((?:(?![;,&|]["']?[A-Za-z_][\w.-]{0,60}["']?[:=])[!#-&(-~]){8,})""", re.A)
+_BEARER = re.compile(r"(?ai:\bbearer)\x20+(?=[!#-&(-~]{8})")
 
 # Words people put into passwords, most common first.
 COMMON_WORDS = (
@@ -75,9 +78,19 @@ def _wordlike(part: str) -> bool:
     return sum(a + b in _PAIRS for a, b in zip(low, low[1:])) >= 0.8 * (len(low) - 1)
 
 
-def guess_bits(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
-    """Log2 of the guesses that the cheapest description of ``value`` takes; 0 for an empty value."""
-    rank = {w: i + 1 for i, w in reversed(list(enumerate(words)))}
+def _ranks(words: Iterable[str]) -> dict[str, int]:
+    return {w: i + 1 for i, w in reversed(list(enumerate(words)))}
+
+
+_COMMON = _ranks(COMMON_WORDS)
+
+
+def guess_bits(value: str, words: Iterable[str] | None = None, enough: float = math.inf) -> float:
+    """Log2 of the guesses that the cheapest description of ``value`` takes; 0 for an empty value.
+
+    Once it is sure to reach ``enough``, the rest of a long value isn't looked at.
+    """
+    rank = _COMMON if words is None else _ranks(words)
     longest, low, n = max(map(len, rank), default=0), value.lower(), len(value)
     cost = [0.0] + [math.inf] * n
 
@@ -86,6 +99,9 @@ def guess_bits(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
 
     run = walk = 0  # how far the repeat or keyboard walk that covers a position goes
     for i, c in enumerate(value):
+        # Whatever follows starts from one of the places reached so far.
+        if i >= 16 and i & (i - 1) == 0 and (least := min(cost[i:])) >= enough:
+            return least
         here = cost[i] + 1  # each part also says what kind it is
         offer(i + 1, cost[i] + (3.33 if c.isdigit() else 4.7 if c.isalpha() else 5.1))
         run, walk = max(run, i + 1), max(walk, i + 1)
@@ -108,17 +124,31 @@ def guess_bits(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
     return cost[n]
 
 
-def _values(text: str) -> Iterator[tuple[int, int]]:
-    """Where the values stand that a credential's name or ``Bearer`` introduces."""
-    found = []
-    for m in _SEPARATOR.finditer(text):
-        if _NAME.search(text, max(0, m.start() - 40), m.start()) and (value := _VALUE.match(text, m.end())):
-            found.append(value.span(1))
-    found += [m.span(1) for m in _BEARER.finditer(text)]
-    for start, end in sorted(set(found)):
+def _introduced(text: str) -> list[int]:
+    """Where a value may start that a credential's name or ``Bearer`` introduces."""
+    found = [m.end() for m in _SEPARATOR.finditer(text) if _NAME.search(text, max(0, m.start() - 40), m.start())]
+    return sorted(found + [m.end() for m in _BEARER.finditer(text)])
+
+
+def _values(text: str, known: list[tuple[int, int, str]], min_bits: float) -> Iterator[tuple[int, int, str]]:
+    """Hard-to-guess values in credential contexts, except those that lie in a known span up to their end.
+
+    What starts inside a value that was settled ends with it, so it isn't
+    looked at again: a text takes time in proportion to its length.
+    """
+    known = sorted(known)
+    starts, reach, settled = [s[0] for s in known], [*accumulate((s[1] for s in known), max)], 0
+    for at in _introduced(text):
+        if at < settled or not (value := _VALUE.match(text, at)) or value.start(1) < settled:
+            continue
+        start, end = value.span(1)
         end = start + len(text[start:end].rstrip(",;)]}>"))
-        if end - start >= 8:
-            yield start, end
+        before = bisect_left(starts, end)
+        if before and reach[before - 1] >= end:
+            settled = end
+        elif end - start >= 8 and guess_bits(text[start:end], enough=min_bits) >= min_bits:
+            settled = end
+            yield start, end, "value"
 
 
 def find_secrets(text: str, min_bits: float = MIN_BITS) -> list[tuple[int, int, str]]:
@@ -132,10 +162,7 @@ def find_secrets(text: str, min_bits: float = MIN_BITS) -> list[tuple[int, int,
     if "AKIA" in text:
         spans += [(*m.span(), "access") for m in _ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    known = list(spans)
-    spans += [(a, b, "value") for a, b in _values(text)
-              if all(b <= x or a >= y or b > y for x, y, _ in known) and guess_bits(text[a:b]) >= min_bits]
-    return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
+    return sorted([*spans, *_values(text, spans, min_bits)], key=lambda s: (s[0], KINDS.index(s[2])))
 
 
 def written(spans: Iterable[tuple[int, int, str]]) -> str:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from eddy.llm import personal_data, secrets
 
@@ -78,6 +79,40 @@ def test_contexts_reveal_identifiers_of_unknown_form(spark):
     assert text[int(start):int(end)] == "ZX-000000"
 
 
+def test_contexts_reveal_short_quoted_and_letter_only_identifiers(spark):
+    # Made-up accounts. Ordinary words after the same context are no identifiers.
+    forms = ['"{}"', "[{}]", "={},", "'{}'", "<{}>"]
+    name = lambda i: "".join("abcdefghij"[int(c)] for c in f"{i:05d}")
+    texts, want = [], {}
+    for i in range(300):
+        known = i % 3 != 0
+        value = f"10.0.{i % 250}.7" if known else name(i) if i % 2 else str(i)
+        texts.append(f"Note {i} of account id {forms[i % 5].format(value)} was seen there" + " and there" * (i % 4))
+        if not known:
+            want[i] = value
+    texts += ["the account id was lost there"] * 10
+    docs = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id or 0: r.spans for r in personal_data.find_personal_data(docs).collect() if r.n_other}
+    spans = {i: tuple(map(int, s.split(":")[1:])) for i, s in found.items()}
+    assert spans.keys() == want.keys()
+    assert all(want[i] in texts[i][a:b] for i, (a, b) in spans.items())
+
+
+def test_long_texts_take_time_in_proportion():
+    def seconds(scan, part, size):
+        began = time.process_time()
+        scan(part * (size // len(part)))
+        return time.process_time() - began
+
+    for scan, part in ((secrets.find_secrets, "token=abc;"), (secrets.find_secrets, "token = abcdefgh12\n"), (secrets.find_secrets, "token="),
+                       (secrets.find_secrets, "token=aaaaaaaa"), (secrets.find_secrets, "pwd: xK9#mQ2$vL "), (secrets.find_secrets, "pwd:a"),
+                       (personal_data.find_fixed, " @a.b"), (personal_data.find_fixed, "a@a.b"), (personal_data.find_fixed, "@a.b")):
+        assert seconds(scan, part, 400_000) < 8, part
+    began = time.process_time()
+    assert secrets.find_secrets("pwd: " + "xK9#mQ2$vL" * 40_000) and not secrets.find_secrets("pwd: " + "z" * 300_000)
+    assert time.process_time() - began < 8
+
+
 def test_rare_contexts_count_among_many_common_ones(spark):
     # 51,000 made-up contexts with six addresses each, and one with five.
     texts = [" ".join(f"w{i} at 10.{n}.{i % 250}.1" for i in range(k, k + 1000)) for k in range(0, 51_000, 1000) for n in range(6)]
