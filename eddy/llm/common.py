@@ -24,6 +24,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, lengthened where ``df`` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    return [n + "_" * next(i for i in range(len(taken) + 1) if n.lower() + "_" * i not in taken) for n in names]
+
+
 def whole_text(name: str = "text") -> Column:
     """The text column, null read as the empty text."""
     return F.coalesce(F.col(name), F.lit("")).alias(name)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm.common import stored
+from eddy.llm.common import stored, unused
 from eddy.sources.tables import read_table
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -84,7 +84,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     and share one decision, unless ``key`` names a column of whole numbers
     that tells all rows apart; the result then has that column too.
     """
-    sized = stored(docs.select(F.col("doc_id").cast("long"), F.col(key).cast("long").alias("_key"), F.col("source").cast("string"), F.coalesce(
+    sized = stored(docs.select(F.col("doc_id").cast("long"), F.col(key).cast("long").alias("_key"), F.xxhash64("doc_id", "text").alias("_mark"), F.col("source").cast("string"), F.coalesce(
         F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size")), "document-sizes")
     sources = stored(source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs")), weights, share, limit),
@@ -92,7 +92,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     words = sources.agg(F.sum("target")).first()[0] or 0
     dealt = (
         sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop("source")
-        .withColumn("_block", F.expr(f"pmod(xxhash64({seed}, coalesce(doc_id, _key)), ceil(_docs / {block_docs}))"))
+        .withColumn("_block", F.expr(f"pmod(xxhash64({seed}, _mark), ceil(_docs / {block_docs}))"))
     )
     # What a source needs beyond whole repeats of itself comes from its first
     # blocks in a random order; only the last of them is taken in part.
@@ -142,18 +142,22 @@ def mixed_documents(docs: DataFrame, mixture: DataFrame, seed: int = 7, key: str
 
     ``key`` must tell all rows apart, and be the one that the mixture was made with.
     """
-    copies = mixture.select(F.col(key).alias("_key"), F.posexplode("shards").alias("_copy", "_shard"))
-    return (docs.join(copies, docs[key] == copies["_key"]).select(*(docs[c] for c in docs.columns), "_key", "_copy", "_shard")
-            .repartition("_shard", F.expr("pmod(xxhash64(_key, _copy), 16)"))
-            .sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "_key", "_copy")).drop("_key", "_copy", "_shard"))
+    row, copy, shard = unused(docs, "_key", "_copy", "_shard")
+    copies = mixture.select(F.col(key).alias(row), F.posexplode("shards").alias(copy, shard))
+    return (docs.join(copies, docs[key] == copies[row]).select(*(docs[c] for c in docs.columns), row, copy, shard)
+            .repartition(shard, F.expr(f"pmod(xxhash64({row}, {copy}), 16)"))
+            .sortWithinPartitions(shard, F.xxhash64(F.lit(seed), row, copy)).drop(row, copy, shard))
 
 
 def mixed(docs: DataFrame) -> DataFrame:
     """Mix documents whose doc_id may be missing or repeated: every row counts by itself."""
-    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    return mixed_documents(keyed, mix(keyed, key="_row"), key="_row").drop("_row")
+    row, = unused(docs, "_row")
+    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    return mixed_documents(keyed, mix(keyed, key=row), key=row).drop(row)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mix all documents: sources weigh 5, 2 and 1 in turn and share one and a half times the corpus."""
-    return mix(read_table(spark, root, "documents"))
+    docs = read_table(spark, root, "documents")
+    row, = unused(docs, "_row")
+    return mix(docs.withColumn(row, F.monotonically_increasing_id()), key=row).drop(row)

@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from eddy.llm.common import stored, whole_text
+from eddy.llm.common import stored, unused, whole_text
 from eddy.llm.tokens import checksum, text_encoder, tokenizer_path
 from eddy.sources.tables import read_table
 
@@ -108,19 +109,20 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     Any further columns are kept. An empty table gives an empty result. Dealing
     the pieces in order reads them twice, so they should be stored.
     """
+    row, part_name, rank_name = unused(pieces, "_row", "_part", "_rank")
     # In order of length, a piece's rank follows from its row number in its
     # partition and the sizes of the partitions before, however many pieces
     # share a length.
     numbered = stored(
         pieces.repartitionByRange("length", "doc_id", "piece").sortWithinPartitions("length", "doc_id", "piece")
-        .withColumn("_row", F.monotonically_increasing_id()), "ranked-pieces")
-    part = F.shiftright("_row", 33)
-    sizes = numbered.groupBy(part.alias("_part"), "length").count()
+        .withColumn(row, F.monotonically_increasing_id()), "ranked-pieces")
+    part = F.shiftright(row, 33)
+    sizes = numbered.groupBy(part.alias(part_name), "length").count()
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     plan = plan_sequences(counts, size)
     # Rows with a length before a partition: one row per partition and length in it.
-    firsts = sizes.selectExpr("_part", "length", "sum(count) over (partition by length order by _part) - count as _before",
-                              "sum(count) over (partition by _part order by length) - count as _skip")
+    firsts = sizes.selectExpr(part_name, "length", f"sum(count) over (partition by length order by {part_name})"
+                              f" - sum(count) over (partition by {part_name} order by length) as _shift")
     by_length: dict[int, np.ndarray] = {
         k: np.array([p[1:] for p in plan if p.length == k], dtype="i8") for k in counts}
 
@@ -135,15 +137,41 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
                 sequence[own], offset[own] = begin + copy, at + slot * k
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)], names=names)
 
-    ranked = (numbered.withColumn("_part", part).join(firsts, ["_part", "length"])
-              .withColumn("_rank", F.expr("(_row & 8589934591) - _skip + _before"))
-              .select(*pieces.columns, "_rank"))
+    ranked = (numbered.withColumn(part_name, part).join(firsts, [part_name, "length"])
+              .select(*(numbered[c] for c in pieces.columns), (F.col(row).bitwiseAND(2**33 - 1) + firsts["_shift"]).alias(rank_name)))
     lengths, ranks = ranked.columns.index("length"), len(ranked.columns) - 1
     names = [*pieces.columns, "sequence_id", "offset"]
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
     return ranked.mapInArrow(place, schema)
 
 
+def with_ids(packed: DataFrame, texts: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """Packed pieces with their token ``ids``, encoded again from the texts.
+
+    Both tables have ``mark``, which tells texts apart. Ids take several times
+    the room of the texts, so they are made where they are needed instead of
+    being moved along while pieces are placed.
+    """
+    own = [c for c in packed.columns if c != "mark"]
+    places = packed.groupBy("mark").agg(F.collect_list(F.struct(*own)).alias("pieces"))
+    each = texts.groupBy("mark").agg(F.first("text").alias("text")).join(places, "mark").select("text", "pieces")
+    schema = StructType([*(packed.schema[c] for c in own), StructField("ids", ArrayType(IntegerType()))])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(tokenizer_file)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                some = batch.slice(at, 64)
+                placed, found = some.column(1), encoder.encode(some.column(0).to_pylist(), end_id)
+                which = np.repeat(np.arange(some.num_rows), placed.value_lengths().to_numpy())
+                rows = pa.RecordBatch.from_struct_array(placed.flatten())
+                ids = [np.frombuffer(found[i], "<i4", n, 4 * start) for i, start, n in zip(
+                    which.tolist(), rows.column("start").to_pylist(), rows.column("length").to_pylist())]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids, pa.list_(pa.int32()))], names=schema.names)
+
+    return each.mapInArrow(encode, schema)
+
+
 def joined_sequences(packed: DataFrame) -> DataFrame:
     """The ids of each whole sequence, from packed pieces that carry their ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))

@@ -2,11 +2,15 @@
 
 import os
 import random
+import struct
+import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from eddy.llm import exact_search, graph_search, main_text, mixing, toxicity
+from eddy.llm import exact_search, graph_search, main_text, mixing, packing, toxicity
+from eddy.llm.tokens import checksum
 from eddy.llm.vectors import usable_vectors
 
 from .conftest import prose
@@ -81,6 +85,48 @@ def test_toxicity_on_held_out_documents(spark, docs, no_docs):
     assert toxicity.without_toxic(docs, labels).columns == docs.columns
 
 
+def test_set_aside_parts_end_where_html_ends_them():
+    # Made-up markup; "promo" and "ad" parts go, everything else stays.
+    cases = {
+        "<p class=promo>Buy now<p>Real text<p>More": ["Real text", "More"],
+        "<ul><li class=ad>Buy<ul><li>This</ul><li>One</ul><p>Two": ["One", "Two"],
+        "<div><p class=promo>Buy <b>now</b></div>Text": ["Text"],
+        "<div class=ad>Buy</p> now<div>or</div> never</div>Text": ["Text"],
+        "A <span class=ad>Buy</span>Text": ["A", "Text"],
+        "<table><tr><td class=ad>Buy<td>Cell</table>": ["Cell"],
+    }
+    for page, want in cases.items():
+        for start, end, kind in (("", "", main_text.PLAIN), ("<article>", "</article>", main_text.ARTICLE)):
+            assert [t for k, t in main_text.page_blocks(start + page + end) if k == kind] == want, page
+    inside = ("<article><section id='related-work'><h2 id='search-methods'>Search</h2>Found</section>"
+              "<div class='post related-posts'>More</div><div class=comment-list>Nice</div></article>")
+    assert [t for k, t in main_text.page_blocks(inside) if k == main_text.ARTICLE] == ["Search", "Found"]
+
+
+def test_a_story_at_two_addresses_and_a_shared_passage_stay(spark):
+    # Made-up pages without an article.
+    story = "<p>The river rose in the night and by noon the lower town had no bridge left to the market</p>"
+    quote = "<p>We shall build all of the seven bridges again before the first snow falls on the hills</p>"
+    boiler = "<div>Read all our stories every day and tell your friends about the site</div>"
+    pages = [f"{boiler}<nav>Menu {i}</nav><p>Story {i} alone</p>{quote * (i < 2)}" for i in range(6)]
+    pages += [f"<nav>{m} and the other long list of things that a menu holds</nav>{boiler}{story}" for m in ("Home", "Start")]
+    rows = [(i, f"http://town.example/{i}", p) for i, p in enumerate(pages)]
+    got = [r.text for r in main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+    plain = lambda part: part[3:-4]
+    assert got == ["\n".join([f"Story {i} alone"] + [plain(quote)] * (i < 2)) for i in range(6)] + [plain(story)] * 2
+
+
+@pytest.mark.parametrize("doc_id", ["if(id % 2 = 0, null, id)", "if(id % 2 = 0, 7, id)"])
+def test_mix_meets_targets_with_missing_and_repeated_ids(spark, doc_id):
+    docs = spark.range(4000).selectExpr(f"{doc_id} as doc_id", "repeat('w ', int(1 + id % 37)) || id as text",
+                                        "array('a', 'b', 'c')[int(id % 3)] as source", "id as _key", "id as _row", "id as _shard")
+    docs.write.mode("overwrite").parquet(path := tempfile.mkdtemp(prefix="eddy-case-") + "/documents.parquet")
+    mixed = mixing.source_mix(spark, os.path.dirname(path))
+    for r in mixed.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect():
+        assert abs(r.taken - r.target) < 0.01 * r.target
+    assert mixing.mixed(docs).columns == docs.columns
+
+
 def test_main_text_of_marked_and_bare_pages(spark):
     # Made-up pages.
     page = ("<html><head><title>x</title></head><nav><a>Home</a></nav><article><h1>A &amp; B</h1><p>One <b>two</b>\n three<br>four<p>Five"
@@ -150,3 +196,5 @@ def test_pipeline_stages(spark):
     assert docs.where("text like '%token = %'").count() == 0
     packed = corpus_pipeline.run(spark, root)
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
+    assert all(len(r.ids) == r.length and checksum(struct.pack(f"<{r.length}I", *r.ids)) == r.ids_crc32 for r in packed.collect())
+    assert packing.joined_sequences(packed).selectExpr("sum(size(ids))").first()[0] == packed.selectExpr("sum(length)").first()[0]
