@@ -8,14 +8,15 @@ executor costs little.
 
 ``docs`` needs the columns ``doc_id``, ``text``, ``source`` and ``n_chars``;
 further ones are carried along. The last stage returns one row per piece of
-a document and its place in a sequence.
+a document with its token ids and its place in a sequence;
+``packing.joined_sequences`` puts them together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm import mixing, near_duplicates, packing, secrets, toxicity
-from eddy.llm.common import stored
+from eddy.llm.common import stored, whole_text
 from eddy.llm.tokens import tokenizer_path
 from eddy.sources.tables import read_table
 
@@ -47,9 +48,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents' tokens in sequences of 1024."""
-    pieces = packing.cut_pieces(docs, tokenizer_path("byte_bpe_50k.json"), 2, 1024)
-    return packing.pack(stored(pieces, "token-pieces"), 1024)
+    """Place all documents' tokens in sequences of 1024: one row per piece, with its token ids and its place."""
+    tokenizer, end_id, size = tokenizer_path("byte_bpe_50k.json"), 2, 1024
+    marked = docs.select("doc_id", whole_text(), F.xxhash64("doc_id", "text").alias("mark"))
+    pieces = stored(packing.cut_pieces(marked.select(F.col("mark").alias("doc_id"), "text"), tokenizer, end_id, size), "token-pieces")
+    packed = packing.pack(pieces, size).withColumnRenamed("doc_id", "mark")
+    names = marked.groupBy("mark").agg(F.first("doc_id").alias("doc_id"))
+    placed = packed.join(names, "mark").select("mark", "doc_id", *[c for c in packed.columns if c != "mark"])
+    return packing.with_ids(placed, marked, tokenizer, end_id)
 
 
 STAGES = [
