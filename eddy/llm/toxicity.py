@@ -2,9 +2,11 @@
 
 Two character-level Kneser-Ney models, of toxic and of ordinary texts, share
 their backoff counts, so a spelling that is rare in one class isn't taken for
-unlikely. Each word is judged by the difference of its length-normalised
-log-likelihoods; a text is as toxic as its most toxic words. Characters
-rather than words let inflected and compound forms count as what they are.
+unlikely. A text is judged by the difference of its length-normalised
+log-likelihoods, as a whole and in its most toxic words, since a few words in
+a long text can make it toxic. How much each counts is fitted on labelled
+texts that the models haven't seen. Characters rather than words let inflected
+and compound forms count as what they are.
 """
 
 import math
@@ -32,7 +34,7 @@ def windows(word: str) -> list[str]:
 
 
 class ClassModels:
-    """Log-likelihood ratios of words, and a logistic scale fitted on rows apart.
+    """Log-likelihood ratios of words and texts, and a logistic curve fitted on rows apart.
 
     ``counts`` maps each character n-gram to its counts in ordinary and toxic
     texts.
@@ -40,7 +42,7 @@ class ClassModels:
 
     def __init__(self, counts: dict[str, tuple[int, int]]):
         self.counts = counts
-        self.slope, self.middle = 1.0, 1.0
+        self.weights = np.array([4.0, 0.0, -8.0])  # of the most toxic words, of the whole text, and a constant
         # After each context: characters and different characters, by class.
         self.after: dict[str, list[int]] = {}
         # Different characters before an n-gram, and before any that extends its context.
@@ -82,30 +84,36 @@ class ClassModels:
     def word(self, word: str) -> float:
         """The word's length-normalised log-likelihood ratio."""
         total, ratios, grams = 0.0, self.ratios, windows(word)
+        if len(ratios) > 2_000_000:
+            ratios.clear()
         for g in grams:
             if (r := ratios.get(g)) is None:
                 r = ratios[g] = self.ratio(g)
             total += r
         return total / len(grams)
 
-    def evidence(self, text: str) -> float:
-        """The mean ratio of the text's three most toxic words; missing words count as 0."""
+    def evidence(self, text: str) -> tuple[float, float]:
+        """The mean ratio of the three most toxic different words, missing ones counting as 0, and that of the whole text."""
         words = self.words
         if len(words) > 1_000_000:
             words.clear()
-        best = [0.0, 0.0, 0.0]
-        for w in set(_WORD.findall(text.lower())):
+        best, total, size = [0.0, 0.0, 0.0], 0.0, 0
+        for w, n in Counter(_WORD.findall(text.lower())).items():
             if (v := words.get(w)) is None:
                 v = self.word(w)
                 if len(w) <= 40:
                     words[w] = v
+            n *= len(w) + 1
+            total += n * v
+            size += n
             if v > best[0]:
                 best[0] = v
                 best.sort()
-        return (best[2] + best[1] / 2 + best[0] / 4) / 1.75
+        return (best[2] + best[1] / 2 + best[0] / 4) / 1.75, total / max(1, size)
 
     def score(self, text: str) -> float:
-        return 1 / (1 + math.exp(-min(50.0, max(-50.0, self.slope * (self.evidence(text) - self.middle)))))
+        words, whole = self.evidence(text)
+        return 1 / (1 + math.exp(-min(50.0, max(-50.0, self.weights[0] * words + self.weights[1] * whole + self.weights[2]))))
 
 
 def fold(doc_id: str = "doc_id") -> Column:
@@ -152,30 +160,43 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = 100_000) -> ClassModels:
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def weigh(texts: list, toxic: list) -> Iterator[tuple]:
-        return ((shared.value.evidence(t), k) for t, k in zip(texts, toxic))
+        return ((*shared.value.evidence(t), k) for t, k in zip(texts, toxic))
 
-    apart = map_rows(texts.where(fold() == 4).select("text", "toxic"), weigh, "evidence double, toxic int").toArrow()
-    models.slope, models.middle = logistic(apart[0].to_numpy(), apart[1].to_numpy())
+    apart = map_rows(texts.where(fold() == 4).select("text", "toxic"), weigh, "words double, whole double, toxic int").toArrow()
+    words, whole, toxic = (c.to_numpy() for c in apart.columns)
+    models.weights = logistic(np.stack([words, whole], 1), toxic)
     models.ratios, models.words = {}, {}
     return models
 
 
-def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and midpoint of a logistic curve through labels ``y``, each class weighing the same."""
+def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights of the columns of ``x`` and a constant, for a logistic curve through labels ``y``.
+
+    Each class weighs the same. No column may speak against toxicity; one that
+    would gets weight 0.
+    """
+    weights, used = np.array([4.0, 0.0, -8.0]), [0, 1]
     if not 0 < y.sum() < len(y):
-        return 4.0, 2.0
-    weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
-    a, b = 1.0, -float(x.mean())
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(a * x + b, -50, 50)))
-        v, g = weight * p * (1 - p), weight * (p - y)
-        # A little shrinkage keeps separable classes from an endless slope.
-        h = np.array([[v @ (x * x) + 1e-3, v @ x], [v @ x, v.sum() + 1e-6]])
-        step = np.linalg.solve(h, [g @ x + 1e-3 * a, g.sum()])
-        a, b = a - step[0], b - step[1]
-        if abs(step).max() < 1e-9:
-            break
-    return (float(a), float(-b / a)) if a > 0 and np.isfinite(a + b) else (4.0, 2.0)
+        return weights
+    sides = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
+    while used:
+        z = np.column_stack([x[:, used], np.ones(len(y))])
+        # A little shrinkage keeps separable classes from endless weights.
+        shrink = np.diag([1e-3] * len(used) + [1e-6])
+        w = np.append(np.zeros(len(used)), 0.0)
+        for _ in range(100):
+            p = 1 / (1 + np.exp(-np.clip(z @ w, -50, 50)))
+            step = np.linalg.solve((z * (sides * p * (1 - p))[:, None]).T @ z + shrink, z.T @ (sides * (p - y)) + shrink @ w)
+            w -= step
+            if abs(step).max() < 1e-9:
+                break
+        against = [k for k, v in zip(used, w) if v <= 0]
+        if not against and np.isfinite(w).all():
+            weights = np.zeros(3)
+            weights[[*used, 2]] = w
+            return weights
+        used = [k for k in used if k not in against] if against else []
+    return weights
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 100_000) -> DataFrame:
