@@ -17,7 +17,6 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +32,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
 # Quotes, brackets and the like separate words, and so do the signs between a name and its value.
-_WORD = re.compile(r"""[^\s"'`“”‘’«»()\[\]{}<>=:,;|]+""")
+_MARKS = "\"'`“”‘’«»()[]{}<>=:,;|"
+_WORD = re.compile(rf"[^\s{re.escape(_MARKS)}]+")
 _ENDS = ".!?*%#&$"
 
 
@@ -82,16 +82,47 @@ def _words(text: str) -> list[tuple[int, str]]:
     return [(m.start(), w) for m in _WORD.finditer(text) if (w := m[0].rstrip(_ENDS))]
 
 
-def seed_patterns(docs: DataFrame, min_values: int) -> DataFrame:
-    """All contexts that introduce at least ``min_values`` different seed entities: column ``context``."""
+def _plain_words(text: str) -> list[str]:
+    """The same words without their places, which is several times faster."""
+    for mark in _MARKS:
+        if mark in text:
+            text = text.replace(mark, " ")
+    return [w for x in text.split() if (w := x.rstrip(_ENDS))]
+
+
+def _contexts(text: str) -> Counter:
+    """Every two neighbouring words that another word follows."""
+    words = _plain_words(text.lower())
+    return Counter(map(" ".join, zip(words, words[1:-1])))
+
+
+def seed_patterns(docs: DataFrame, min_values: int, min_seeds: float) -> DataFrame:
+    """All contexts that introduce at least ``min_values`` different seed entities, with all their ``uses``.
+
+    Contexts that introduce a seed in less than ``min_seeds`` of their uses
+    are ordinary phrases and left out.
+    """
     def seeds(texts: list) -> Iterator[tuple]:
         for text in texts:
             for start, end, _ in find_fixed(text):
                 if context := _context(text, start):
                     yield context, text[start:end]
 
-    found = map_rows(docs.select("text"), seeds, "context string, value string").distinct().groupBy("context").count()
-    return found.where(F.col("count") >= min_values).select("context")
+    found = map_rows(docs.select("text"), seeds, "context string, value string").groupBy("context", "value").count()
+    common = stored(found.groupBy("context").agg(F.count("*").alias("values"), F.sum("count").alias("seeds"))
+                    .where(F.col("values") >= min_values), "seed-contexts")
+    known = context_filter(common)
+
+    def uses(texts: list) -> Iterator[tuple]:
+        total: Counter = Counter()
+        for text in texts:
+            for context, n in _contexts(text).items():
+                if known(context):
+                    total[context] += n
+        return iter(total.items())
+
+    counts = map_rows(docs.select("text"), uses, "context string, n long").groupBy("context").agg(F.sum("n").alias("uses"))
+    return common.join(counts, "context").where(F.col("seeds") >= min_seeds * F.col("uses")).select("context", "uses")
 
 
 def context_filter(contexts: DataFrame) -> Callable[[str | None], bool]:
@@ -118,60 +149,41 @@ def pattern_instances(docs: DataFrame, known: Callable[[str | None], bool]) -> D
 
     One row per instance, an entity of fixed form or a single word:
     ``context``, ``value``, ``seed`` (it has a fixed form), ``doc_id``,
-    ``start`` and ``end``; and per context rows without a value whose ``n``
-    add up to all its uses.
+    ``start`` and ``end``.
     """
-    names = ["context", "value", "seed", "doc_id", "start", "end", "n"]
-    types = [pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
-
-    def instances(doc_id: int, text: str, uses: Counter) -> Iterator[tuple]:
-        lower = [w for _, w in _words(text.lower())]
-        if not any(map(known, set(map(" ".join, zip(lower, lower[1:]))))):
-            return
-        fixed = sorted(find_fixed(text))
-        starts, reach = [s[0] for s in fixed], [*accumulate((s[1] for s in fixed), max)]
-        for start, end, _ in fixed:
-            if known(context := _context(text, start)):
-                uses[context] += 1
-                yield context, text[start:end], True, doc_id, start, end, 0
-        words = _words(text)
-        for (_, a), (_, b), (start, word) in zip(words, words[1:], words[2:]):
-            end = start + len(word)
-            before = bisect_left(starts, end)
-            if known(context := f"{a} {b}".lower()) and not (before and reach[before - 1] > start):
-                uses[context] += 1
-                yield context, word, False, doc_id, start, end, 0
-
-    def table(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), types)], names=names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses: Counter = Counter()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                out = [r for i, t in zip(some.column(0).to_pylist(), some.column(1).to_pylist()) for r in instances(i, t, uses)]
-                if len(uses) > 200_000:  # keeps the counts in memory few
-                    out += [(c, None, None, None, None, None, n) for c, n in uses.items()]
-                    uses.clear()
-                if out:
-                    yield table(out)
-        if uses:
-            yield table([(c, None, None, None, None, None, n) for c, n in uses.items()])
-
-    return docs.mapInArrow(run, "context string, value string, seed boolean, doc_id long, start long, end long, n long")
+    def instances(ids: list, texts: list) -> Iterator[tuple]:
+        for doc_id, text in zip(ids, texts):
+            if not any(map(known, _contexts(text))):
+                continue
+            fixed = sorted(find_fixed(text))
+            starts, reach = [s[0] for s in fixed], [*accumulate((s[1] for s in fixed), max)]
+            for start, end, _ in fixed:
+                if known(context := _context(text, start)):
+                    yield context, text[start:end], True, doc_id, start, end
+            words = _words(text)
+            for (_, a), (_, b), (start, word) in zip(words, words[1:], words[2:]):
+                end = start + len(word)
+                before = bisect_left(starts, end)
+                if known(context := f"{a} {b}".lower()) and not (before and reach[before - 1] > start):
+                    yield context, word, False, doc_id, start, end
+
+    return map_rows(docs.select("doc_id", "text"), instances,
+                    "context string, value string, seed boolean, doc_id long, start long, end long")
 
 
 def value_uses(docs: DataFrame, known: Callable[[str | None], bool]) -> DataFrame:
     """How often the words that pass ``known`` stand anywhere in the texts: value and uses."""
     def count(texts: list) -> Iterator[tuple]:
-        found = Counter(w for text in texts for _, w in _words(text))
+        found: Counter = Counter()
+        for text in texts:
+            found.update(_plain_words(text))
         return ((w, n) for w, n in found.items() if known(w))
 
     return map_rows(docs.select("text"), count, "value string, n long").groupBy("value").agg(F.sum("n").alias("everywhere"))
 
 
-def discover(docs: DataFrame, rounds: int = 3, min_score: float = 0.8, min_values: int = 5, min_share: float = 0.2) -> DataFrame:
+def discover(docs: DataFrame, rounds: int = 3, min_score: float = 0.8, min_values: int = 5, min_seeds: float = 0.1,
+             min_share: float = 0.2) -> DataFrame:
     """Identifiers of no fixed form that stand in contexts of seed entities: doc_id, start and end.
 
     A pattern's score is the share of its uses that introduce identifiers,
@@ -179,15 +191,13 @@ def discover(docs: DataFrame, rounds: int = 3, min_score: float = 0.8, min_value
     pattern, lowered if less than ``min_share`` of all its uses in the corpus
     follow a pattern, as with ordinary words. Seeds keep score 1.
     """
-    patterns = stored(seed_patterns(docs, min_values), "seed-patterns")
+    patterns = stored(seed_patterns(docs, min_values, min_seeds), "seed-patterns")
     # The filters let a few others pass; they end here.
-    found = stored(pattern_instances(docs, context_filter(patterns)).join(patterns, "context", "left_semi"), "pattern-instances")
-    uses = found.where("value is null").groupBy("context").agg(F.sum("n").alias("uses"))
-    after = found.where("value is not null and not seed").groupBy("value").agg(F.count("*").alias("after"))
+    found = stored(pattern_instances(docs, context_filter(patterns)).join(patterns, "context"), "pattern-instances")
+    after = found.where("not seed").groupBy("value").agg(F.count("*").alias("after"))
     everywhere = value_uses(docs, context_filter(after.select(F.col("value").alias("context"))))
     shares = after.join(everywhere, "value").select("value", (F.col("after") / F.col("everywhere") / min_share).alias("share"))
-    edges = stored(found.where("value is not null").groupBy("context", "value", "seed").count().join(uses, "context")
-                   .join(shares, "value", "left"), "pattern-graph")
+    edges = stored(found.groupBy("context", "value", "seed", "uses").count().join(shares, "value", "left"), "pattern-graph")
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(rounds):
         contexts = scored.groupBy("context").agg((F.sum(F.col("count") * F.col("score")) / F.max("uses")).alias("pattern_score"))

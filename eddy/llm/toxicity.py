@@ -84,7 +84,7 @@ class ClassModels:
     def word(self, word: str) -> float:
         """The word's length-normalised log-likelihood ratio."""
         total, ratios, grams = 0.0, self.ratios, windows(word)
-        if len(ratios) > 2_000_000:
+        if len(ratios) > 300_000:
             ratios.clear()
         for g in grams:
             if (r := ratios.get(g)) is None:
@@ -95,7 +95,7 @@ class ClassModels:
     def evidence(self, text: str) -> tuple[float, float]:
         """The mean ratio of the three most toxic different words, missing ones counting as 0, and that of the whole text."""
         words = self.words
-        if len(words) > 1_000_000:
+        if len(words) > 400_000:
             words.clear()
         best, total, size = [0.0, 0.0, 0.0], 0.0, 0
         for w, n in Counter(_WORD.findall(text.lower())).items():
