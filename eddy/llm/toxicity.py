@@ -130,10 +130,14 @@ def character_counts(texts: DataFrame) -> dict[str, tuple[int, int]]:
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
                 words[toxic].update(_WORD.findall(text.lower()))
         for some, out in zip(words, grams):
+            longest: Counter = Counter()
             for word, n in some.items():
                 for w in windows(word):
-                    for at in range(len(w)):
-                        out[w[at:]] += n
+                    longest[w] += n
+            # Words share most of their windows, so the shorter n-grams come from the sums.
+            for w, n in longest.items():
+                for at in range(len(w)):
+                    out[w[at:]] += n
         keys = list(grams[0].keys() | grams[1].keys())
         for at in range(0, len(keys), 50_000):
             part = keys[at:at + 50_000]
