@@ -10,7 +10,7 @@ per occurrence.
 from __future__ import annotations
 
 import math
-from fractions import Fraction
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,19 +79,19 @@ def running_totals(counts: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitters(words: DataFrame, phi: float) -> DataFrame:
+def heavy_hitters(words: DataFrame, phi: float, error: float = 0.001) -> DataFrame:
     """``name, approx_count``: names making up at least ``phi`` of all tokens.
 
-    Counts are exact, from one map-side-combined aggregation that is written
-    to the checkpoint folder; the token total is then a single number read
-    from those counts, and the threshold a plain filter.
+    One pass with a frequent-items sketch per task, which merge into one of
+    bounded size however many different names there are. A count is never too
+    low and at most ``error`` of all tokens too high, so no name that reaches
+    ``phi`` is missed and none below ``phi - error`` is reported.
     """
-    counts = materialize(words.groupBy("name").agg(F.count(F.lit(1)).alias("approx_count")))
-    n = counts.agg(F.sum("approx_count")).first()[0] or 0
-    threshold = math.ceil(Fraction(str(phi)) * n)
-    return counts.where(F.col("approx_count") >= F.lit(threshold)).select(
-        "name", F.col("approx_count").cast("long")
-    )
+    # The sketch is off by at most 3.5 / its size, which is a power of two of at least 4/3 of the tracked items.
+    tracked, most = math.ceil(3.5 / error), math.ceil(1 / (phi - error))
+    sketch = words.agg(F.expr(f"approx_top_k(name, {most}, {tracked})").alias("top"), F.count("name").alias("n"))
+    return sketch.select("n", F.inline("top")).where(F.col("count") >= F.ceil(F.lit(Decimal(str(phi))) * F.col("n"))).select(
+        F.col("item").alias("name"), F.col("count").alias("approx_count"))
 
 
 def collocations(lines: DataFrame, value: str = "value", least: int = 2, least_score: float = 10.83) -> DataFrame:

@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import pytest
 
+from eddy.operators.words import heavy_hitters
 from eddy.plans import words as Wp
 from tests import model
 
@@ -57,3 +58,16 @@ def test_heavy_words_and_distinct_per_batch(spark, case):
     dist = {r.batch_id: r.approx_distinct for r in Wp.approx_distinct_words_per_batch(spark, root).collect()}
     assert set(dist) == set(per_batch)
     assert all(abs(dist[b] - len(s)) <= 0.05 * len(s) for b, s in per_batch.items())
+
+
+def test_heavy_words_among_more_names_than_a_sketch_holds(spark):
+    # Made-up tokens: two frequent names, one just too rare, and 150,000 that come once.
+    n = 160_000
+    frequent = {"": 6_000, "edge": 1_600, "under": 1_400}
+    names = spark.range(0, n, 1, 8).selectExpr(
+        "pmod(id * 7919, 160000) as k").selectExpr(
+        "case when k < 6000 then '' when k < 7600 then 'edge' when k < 9000 then 'under' else concat('w', k) end as name")
+    got = {r.name: r.approx_count for r in heavy_hitters(names, 0.01).collect()}
+    assert set(got) == {"", "edge"}
+    assert all(0 <= c - frequent[name] <= 0.001 * n for name, c in got.items())
+    assert heavy_hitters(names.where("false"), 0.01).collect() == []
