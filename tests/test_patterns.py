@@ -68,6 +68,16 @@ def test_phrase_search(spark, root, lines):
         (p, n, t and t.replace(tzinfo=None)) for p, n, t in want}
 
 
+def test_phrase_index_stores_a_common_word_once(spark):
+    texts = [f"a b  a b a c{i % 3}" for i in range(300)] + ["", " "]
+    lines = spark.createDataFrame([("t", 0, i, i, t) for i, t in enumerate(texts)], "topic string, partition int, offset long, ts long, value string")
+    index = phrases.word_positions(lines.coalesce(1), 3).union(phrases.word_positions(lines.coalesce(1).limit(2), 4))
+    assert index.count() == 2 + 3 + 1 + 2 + 2 + 1  # different words of each micro-batch, and its lines' starts
+    searches = spark.createDataFrame([("b a c1",), ("a b a b a c2",), ("c1 a",), ("a b",)], "value string")
+    got = {(r.phrase, r.lines, r.last_ts) for r in phrases.search(index, searches).collect()}
+    assert got == {("b a c1", 101, 298), ("a b a b a c2", 100, 299), ("c1 a", 0, None), ("a b", 302, 299)}
+
+
 def test_phrases_of_common_words(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choices("abc", k=rng.randint(0, 12))) for _ in range(200)]
