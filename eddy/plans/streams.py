@@ -22,7 +22,7 @@ from eddy.operators import windows as W
 from eddy.session import run_dir, stream_partitions
 from eddy.sources.kafka import KAFKA_SCHEMA, landed_records, parse_topics
 from eddy.sources.socket import SOCKET_SCHEMA
-from eddy.sources.tables import read_table, stream_table
+from eddy.sources.tables import read_table, stream_table, table_bytes
 from eddy.streaming import jobs as J
 from eddy.streaming import orders, phrases
 
@@ -32,16 +32,23 @@ SOCKET_LINES = "socket_lines"
 OFFSET_COMMITS = "offset_commits"
 
 
-def _stream_sized(fn):
-    """Run a replay with streaming state partitions sized to the cluster's cores (see
-    :func:`eddy.session.stream_partitions`)."""
+# Stored bytes of the input for each partition of streaming state. Rows take about five times as much in a shuffle.
+STATE_BYTES = 16 << 20
 
-    @functools.wraps(fn)
-    def run(spark: SparkSession, root: str, *args, **kwargs):
-        with stream_partitions(spark):
-            return fn(spark, root, *args, **kwargs)
 
-    return run
+def _stream_sized(table: str):
+    """Run a replay of ``table`` with streaming state partitions sized to the cluster's cores and the
+    table (see :func:`eddy.session.stream_partitions`): all records arrive in one micro-batch."""
+
+    def sized(fn):
+        @functools.wraps(fn)
+        def run(spark: SparkSession, root: str, *args, **kwargs):
+            with stream_partitions(spark, max(spark.sparkContext.defaultParallelism, -(-table_bytes(spark, root, table) // STATE_BYTES))):
+                return fn(spark, root, *args, **kwargs)
+
+        return run
+
+    return sized
 
 
 def _orders(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +63,7 @@ def _view(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:8]}"
 
 
-@_stream_sized
+@_stream_sized(SOCKET_LINES)
 def source_socket_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every received line, streamed into a Parquet table and read back unchanged."""
     base = run_dir(spark, "source_socket_lines")
@@ -66,7 +73,7 @@ def source_socket_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/lines")
 
 
-@_stream_sized
+@_stream_sized(ORDER_MSGS)
 def source_kafka_topics(spark: SparkSession, root: str, topics: str | None = None) -> DataFrame:
     """The records of the listed topics, each Kafka record once, streamed and read back."""
     base = run_dir(spark, "source_kafka_topics")
@@ -79,7 +86,7 @@ def source_kafka_topics(spark: SparkSession, root: str, topics: str | None = Non
     return spark.read.parquet(f"{base}/records")
 
 
-@_stream_sized
+@_stream_sized(SOCKET_LINES)
 def socket_word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-batch word counts of the received lines, from the live table the job keeps."""
     base = run_dir(spark, "socket_word_count_job")
@@ -89,7 +96,7 @@ def socket_word_count_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(f"global_temp.{view}").select("batch_id", "batch_time", "name", "count")
 
 
-@_stream_sized
+@_stream_sized(LINE_MSGS)
 def kafka_word_count_job(spark: SparkSession, root: str, topics: str = "test,lines") -> DataFrame:
     """Per-batch word counts of the Kafka text lines of ``topics``, from the live table."""
     base = run_dir(spark, "kafka_word_count_job")
@@ -101,7 +108,7 @@ def kafka_word_count_job(spark: SparkSession, root: str, topics: str = "test,lin
     return spark.table(f"global_temp.{view}").select("batch_id", "batch_time", "name", "count")
 
 
-@_stream_sized
+@_stream_sized(LINE_MSGS)
 def live_word_retention_job(spark: SparkSession, root: str, keep_hours: int = 24) -> DataFrame:
     """Word counts of the last ``keep_hours`` before the newest batch, from a live table that forgets older ones."""
     base = run_dir(spark, "live_word_retention_job")
@@ -112,7 +119,7 @@ def live_word_retention_job(spark: SparkSession, root: str, keep_hours: int = 24
     return spark.table(f"global_temp.{view}").select("batch_id", "batch_time", "name", "count")
 
 
-@_stream_sized
+@_stream_sized(LINE_MSGS)
 def kafka_word_count_parquet_job(
     spark: SparkSession, root: str, table_dir: str, run_id: int = 3, table: str | None = None
 ) -> DataFrame:
@@ -141,7 +148,7 @@ def _topic_a_windows(spark: SparkSession, root: str, specs, name: str, full: boo
     return job.sink.result(spark)
 
 
-@_stream_sized
+@_stream_sized(ORDER_MSGS)
 def topic_a_window_job(spark: SparkSession, root: str) -> DataFrame:
     """Totals (zero-filled) and by-type counts of topic-a messages for the three window sizes."""
     counts = _topic_a_windows(spark, root, W.REPORT_SPECS, "topic_a_window_job", full=True)
@@ -156,21 +163,21 @@ def topic_a_window_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-@_stream_sized
+@_stream_sized(ORDER_MSGS)
 def stream_topic_a_last_minute(spark: SparkSession, root: str) -> DataFrame:
     """Topic-a counts by type over the last minute, every 10 seconds, kept current by a stream."""
     counts = _topic_a_windows(spark, root, [W.ONE_MINUTE], "stream_topic_a_last_minute")
     return counts.where(F.col("kind") == "type").select("window_end_s", "messageType", "n")
 
 
-@_stream_sized
+@_stream_sized(ORDER_MSGS)
 def stream_window_totals_zero_fill(spark: SparkSession, root: str) -> DataFrame:
     """Topic-a totals per window for the three sizes, streamed, with 0 for empty windows."""
     counts = _topic_a_windows(spark, root, W.REPORT_SPECS, "stream_window_totals_zero_fill")
     return W.fill_window_totals(spark, counts.where(F.col("kind") == "total"))
 
 
-@_stream_sized
+@_stream_sized(ORDER_MSGS)
 def stream_window_counts_watermark(spark: SparkSession, root: str, delay: str = "2 minutes") -> DataFrame:
     """Topic-a counts by type for the three window sizes, each window emitted once when it closes.
 
@@ -192,7 +199,7 @@ def stream_window_counts_watermark(spark: SparkSession, root: str, delay: str =
     return out
 
 
-@_stream_sized
+@_stream_sized(LINE_MSGS)
 def stream_word_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each word's total over all Kafka text lines, kept in a live table by a stream."""
     base = run_dir(spark, "stream_word_totals")
@@ -203,7 +210,7 @@ def stream_word_totals(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(f"global_temp.{view}").select("name", "total")
 
 
-@_stream_sized
+@_stream_sized(ORDER_MSGS)
 def message_archive_job(spark: SparkSession, root: str) -> DataFrame:
     """All accepted messages, archived by the stream and read back through the catalog table."""
     base = run_dir(spark, "message_archive_job")
@@ -218,7 +225,7 @@ def message_archive_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-@_stream_sized
+@_stream_sized(ORDER_MSGS)
 def windows_from_archive(spark: SparkSession, root: str) -> DataFrame:
     """By-type counts of the three window sizes, each computed by a stream over the archive."""
     base = run_dir(spark, "windows_from_archive")
@@ -240,7 +247,7 @@ def windows_from_archive(spark: SparkSession, root: str) -> DataFrame:
     return out.select("spec", "window_end_s", "messageType", "n")
 
 
-@_stream_sized
+@_stream_sized(ORDER_MSGS)
 def window_sql_group_count_job(spark: SparkSession, root: str, field: str = "topic") -> DataFrame:
     """Per one-second window, counts of accepted messages grouped by ``field``, answered in SQL."""
     base = run_dir(spark, "window_sql_group_count_job")
@@ -251,7 +258,7 @@ def window_sql_group_count_job(spark: SparkSession, root: str, field: str = "top
     return job.sink.result(spark)
 
 
-@_stream_sized
+@_stream_sized(LINE_MSGS)
 def word_count_restart_job(spark: SparkSession, root: str, run_id: int = 3) -> DataFrame:
     """Word counts after a restart: each partition resumes after its last committed batch."""
     base = run_dir(spark, "word_count_restart_job")
@@ -265,7 +272,7 @@ def word_count_restart_job(spark: SparkSession, root: str, run_id: int = 3) -> D
     return spark.table(f"global_temp.{view}").select("batch_id", "batch_time", "name", "count")
 
 
-@_stream_sized
+@_stream_sized(ORDER_MSGS)
 def order_state_job(spark: SparkSession, root: str) -> DataFrame:
     """One current row per order of the topic-a messages, kept by a stream."""
     base = run_dir(spark, "order_state_job")
@@ -273,7 +280,7 @@ def order_state_job(spark: SparkSession, root: str) -> DataFrame:
     return job.run_to_end().sink.result(spark)
 
 
-@_stream_sized
+@_stream_sized(ORDER_MSGS)
 def order_topics_join_job(spark: SparkSession, root: str) -> DataFrame:
     """Every topic-b message with the latest topic-a message of its order, kept by a stream."""
     base = run_dir(spark, "order_topics_join_job")
@@ -288,31 +295,31 @@ def _order_report(spark: SparkSession, root: str, job, name: str, **options) ->
     return run.run_to_end().sink.result(spark)
 
 
-@_stream_sized
+@_stream_sized(ORDER_MSGS)
 def stalled_orders_job(spark: SparkSession, root: str, pause_seconds: int = 1800) -> DataFrame:
     """Orders that went silent for over ``pause_seconds`` before they were deleted."""
     return _order_report(spark, root, orders.stalled_orders_job, "stalled_orders_job", pause_seconds=pause_seconds)
 
 
-@_stream_sized
+@_stream_sized(ORDER_MSGS)
 def active_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """Different orders of the last hour and the last 24 hours, at every full hour."""
     return _order_report(spark, root, orders.active_orders_job, "active_orders_job")
 
 
-@_stream_sized
+@_stream_sized(ORDER_MSGS)
 def order_lifecycle_job(spark: SparkSession, root: str) -> DataFrame:
     """Messages that their order's life cycle doesn't allow where they stand."""
     return _order_report(spark, root, orders.order_lifecycle_job, "order_lifecycle_job")
 
 
-@_stream_sized
+@_stream_sized(ORDER_MSGS)
 def order_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Every state each order has had and the time it held."""
     return _order_report(spark, root, orders.order_history_job, "order_history_job")
 
 
-@_stream_sized
+@_stream_sized(LINE_MSGS)
 def phrase_search_job(spark: SparkSession, root: str) -> DataFrame:
     """How many Kafka text lines contain each received line as a phrase, answered from the index a stream keeps."""
     base = run_dir(spark, "phrase_search_job")

@@ -352,3 +352,13 @@ def test_stream_equals_batch_on_odd_tables(spark, data_dir):
     assert _rows(S.socket_word_count_job(spark, odd)) == _rows(Wp.socket_word_counts(spark, odd))
     assert _rows(S.stream_topic_a_last_minute(spark, odd)) == _rows(M.window_sliding_60s_10s(spark, odd))
     assert _rows(S.source_socket_lines(spark, odd)) == _rows(spark.read.parquet(f"{odd}/socket_lines.parquet"))
+
+
+def test_streaming_state_is_split_by_the_size_of_the_table(spark, scratch_dir, monkeypatch):
+    spark.range(20_000).write.parquet(f"{scratch_dir}/order_msgs.parquet")
+    partitions = S._stream_sized(S.ORDER_MSGS)(lambda spark, root: int(spark.conf.get("spark.sql.shuffle.partitions")))
+    before, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    assert partitions(spark, scratch_dir) == cores
+    monkeypatch.setattr(S, "STATE_BYTES", 500)
+    assert partitions(spark, scratch_dir) > 80_000 // 500 > cores
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
