@@ -116,6 +116,22 @@ def test_a_story_at_two_addresses_and_a_shared_passage_stay(spark):
     assert got == ["\n".join([f"Story {i} alone"] + [plain(quote)] * (i < 2)) for i in range(6)] + [plain(story)] * 2
 
 
+def test_suffix_array_sorts_whole_suffixes():
+    rng = random.Random(5)
+    for n, kinds in ((1, 1), (50, 1), (300, 2), (300, 90)):
+        tokens = [rng.randrange(kinds) for _ in range(n)]
+        assert main_text.suffix_array(np.array(tokens)).tolist() == sorted(range(n), key=lambda i: tokens[i:])
+
+
+def test_shared_runs_decide_about_blocks_beside_an_article(spark):
+    # Made-up pages; each has an article, a block of its own before it and one that all pages of the host have.
+    boiler = "<div>Read all our stories every day and tell your friends about the site</div>"
+    lead = "Number {0} the long summer of the year {0} began with rain in the hills"
+    rows = [(i, f"http://town.example/{i}", f"<p>{lead.format(i)}</p>{boiler}<article>Story {i}</article>{boiler}<p>{i} May</p>") for i in range(5)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.main_texts(table).collect()} == {i: f"{lead.format(i)}\nStory {i}" for i in range(5)}
+
+
 @pytest.mark.parametrize("doc_id", ["if(id % 2 = 0, null, id)", "if(id % 2 = 0, 7, id)"])
 def test_mix_meets_targets_with_missing_and_repeated_ids(spark, doc_id):
     docs = spark.range(4000).selectExpr(f"{doc_id} as doc_id", "repeat('w ', int(1 + id % 37)) || id as text",
