@@ -111,7 +111,7 @@ _AGAIN = np.uint64(0xD6E8FEB86659FD93)  # gives a phrase its second bit
 
 
 class PhraseFilter:
-    """A bitmap that has every phrase and its first 1, 2, 4 ... words, and few others.
+    """A bitmap that has every phrase (``words``, which may repeat) and its first 1, 2, 4 ... words, and few others.
 
     Its size is bounded. If it fills up, searches look at more places in vain,
     but find the same.
@@ -191,9 +191,8 @@ def search(index: DataFrame, searches: DataFrame, value: str = "value") -> DataF
     Each segment of the index counts its lines for the phrases that it has, so
     what is compared grows with the lines and not with the phrases' common words.
     """
-    phrases = searches.select(F.array_join(plain_words(value), " ").alias("phrase")).where("phrase != ''").distinct().withColumn(
-        "id", F.md5("phrase"))  # stands for texts of any length
-    split = phrases.select(F.split("phrase", " ").alias("words"))
+    split = searches.select(plain_words(value).alias("words")).where(F.size("words") > 0)
+    phrases = split.select(F.array_join("words", " ").alias("phrase")).distinct().withColumn("id", F.md5("phrase"))  # stands for texts of any length
     wanted = split.select(F.explode(F.array_append("words", F.lit(GAP))).alias("word")).distinct()
     found = index.join(wanted, "word", "left_semi").select("batch", "segment", "word", F.xxhash64("word").alias("hash"), "places", "times")
     time = index.schema["times"].dataType.elementType.simpleString()
